@@ -1,0 +1,2 @@
+SELECT table_name, check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM custom_check_counts WHERE check_name = 'all_customers_have_clv_record'

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators import history, sampling
 from emporium.operators.merge import merge_upsert
-from emporium.plans import marts, quality
+from emporium.plans import approximate, audits, forecast, identity, marts, quality, reports, segments
 from emporium.plans.warehouse import (
     PINNED_AS_OF,
     Relations,
@@ -22,8 +23,10 @@ from emporium.plans.warehouse import (
     publish_modeled,
     unsold_products_view_sql,
 )
+from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_view
 from emporium.sources.tables import Sources
+from emporium.streaming import changes
 
 NAMES = TableNames()
 
@@ -199,3 +202,215 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nightly job over one snapshot folder."""
     return refresh_warehouse(spark, source_dir)
 
+
+
+# Reports ---------------------------------------------------------------------------------
+
+
+def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.inactive_customers(r.dim_customers, r.fct_orders, PINNED_AS_OF)
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_category(relations(spark, source_dir).product_performance)
+
+
+def lifetime_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.lifetime_value_by_country(relations(spark, source_dir).customer_lifetime_value)
+
+
+def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_status_summary(relations(spark, source_dir).fct_orders)
+
+
+def daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_order_revenue(relations(spark, source_dir).fct_orders)
+
+
+def monthly_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.monthly_customer_cohorts(r.dim_customers, r.fct_orders)
+
+
+def top_customers_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers_by_value(relations(spark, source_dir).customer_lifetime_value)
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_by_category(relations(spark, source_dir).product_performance)
+
+
+def whale_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.whale_orders(r.fct_orders, r.fct_order_items)
+
+
+def multi_price_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.multi_price_products(r.dim_products, r.fct_order_items)
+
+
+def repeat_buyer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_buyer_share(relations(spark, source_dir).customer_lifetime_value)
+
+
+def lines_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.lines_per_order_histogram(r.raw_orders, r.raw_order_items)
+
+
+def country_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.country_category_revenue(r.fct_order_items, r.fct_orders, r.dim_customers, r.dim_products)
+
+
+def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_fulfilment_lead_times(relations(spark, source_dir).raw_orders)
+
+
+def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.order_total_mismatches(r.fct_orders, r.fct_order_items)
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return reports.orphan_order_lines(r.raw_order_items, r.raw_orders, r.raw_products)
+
+
+def duplicate_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_email_customers(relations(spark, source_dir).raw_customers)
+
+
+def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores and a marketing segment per customer."""
+    return segments.customer_value_segments(relations(spark, source_dir).customer_lifetime_value, PINNED_AS_OF)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product expected over the 30 days from the pinned time, from a 90-day trend."""
+    r = relations(spark, source_dir)
+    return forecast.product_demand_forecast(r.dim_products, r.fct_orders, r.fct_order_items, PINNED_AS_OF)
+
+
+# Audits ----------------------------------------------------------------------------------
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.check_primary_keys(Sources(spark, source_dir))
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return audits.check_foreign_keys(r.raw_customers, r.raw_products, r.raw_orders, r.raw_order_items)
+
+
+def latest_change_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.latest_change_versions(Sources(spark, source_dir).order_updates)
+
+
+def stale_change_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.stale_change_rows(Sources(spark, source_dir))
+
+
+def merge_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.merge_outcome_summary(Sources(spark, source_dir))
+
+
+def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate every extract against its declared schema; store passing and quarantined rows."""
+    s = Sources(spark, source_dir)
+    validated = {}
+    for name in SOURCE_SCHEMAS:
+        checked = audits.validate_source(s.table(name), name)
+        passed = materialize_table(
+            checked.where(F.size("broken_rules") == 0).drop("broken_rules"), f"staging.{name}"
+        )
+        quarantined = materialize_table(checked.where(F.size("broken_rules") > 0), f"quarantine.{name}")
+        validated[name] = passed.withColumn("broken_rules", F.array().cast("array<string>")).unionByName(quarantined)
+    return audits.quarantine_summary(validated)
+
+
+# Histories -------------------------------------------------------------------------------
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return history.status_transitions(s.orders, s.order_updates)
+
+
+def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    hist = history.type2_history(
+        s.customers, s.customer_updates, keep=["email", "name", "country", "city", "created_at"]
+    )
+    return hist.select(
+        "id", "version_no", "email", "name", "country", "city", "created_at", "valid_from", "valid_to", "is_current"
+    )
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    periods = history.value_periods(s.products, s.product_updates, "price")
+    return periods.select(F.col("id").alias("product_id"), "period_no", "price", "valid_from", "valid_to")
+
+
+# Sampling, identity, approximations ---------------------------------------------------------
+
+SAMPLE_SEED = 20260101
+
+
+def sample_exact_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exactly 80% of customers, reproducibly (the share eligible to order)."""
+    return sampling.sample_exact(Sources(spark, source_dir).customers, 0.8, SAMPLE_SEED)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(relations(spark, source_dir).raw_customers)
+
+
+def approx_distinct_orders_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return approximate.approx_distinct_orders_per_product(r.dim_products, r.fct_order_items)
+
+
+def approx_buyers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = relations(spark, source_dir)
+    return approximate.approx_buyers_per_product(r.dim_products, r.fct_orders, r.fct_order_items)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(relations(spark, source_dir).fct_orders)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+
+def stream_merge_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order change batch into ``raw.orders``, starting from the order extract."""
+    return changes.stream_merge(spark, source_dir, "customer_orders", "order_updates", NAMES.raw("orders"))
+
+
+def stream_merge_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the customer change batch into ``raw.customers``, starting from the customer extract."""
+    return changes.stream_merge(spark, source_dir, "customers", "customer_updates", NAMES.raw("customers"))
+
+
+def stream_merge_product_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the product change batch into ``raw.products``, starting from the product extract."""
+    return changes.stream_merge(spark, source_dir, "products", "product_updates", NAMES.raw("products"))
+
+
+def stream_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live orders per current status, kept in ``analytics.live_order_status_counts``."""
+    return changes.stream_order_aggregate(
+        spark, source_dir, changes.order_status_counts(NAMES.analytics("live_order_status_counts"))
+    )
+
+
+def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live daily order value, kept in ``analytics.live_daily_order_revenue``."""
+    return changes.stream_order_aggregate(
+        spark, source_dir, changes.daily_order_revenue(NAMES.analytics("live_daily_order_revenue"))
+    )

@@ -1,0 +1,8 @@
+SELECT country,
+       COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE order_count > 0) AS buyers,
+       CAST(SUM(order_count) AS BIGINT) AS orders,
+       CAST(SUM(total_lifetime_value) AS DECIMAL(38,2)) AS total_lifetime_value,
+       CAST(SUM(total_lifetime_value) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE order_count > 0), 0) AS avg_value_per_buyer
+FROM customer_lifetime_value
+GROUP BY country

@@ -1,0 +1,6 @@
+SELECT o.order_id, o.total_amount,
+       CAST(COALESCE(t.calculated_total, 0) AS DECIMAL(30,2)) AS line_total,
+       CAST(COALESCE(t.line_count, 0) AS BIGINT) AS line_count,
+       CAST(o.total_amount - COALESCE(t.calculated_total, 0) AS DECIMAL(31,2)) AS difference
+FROM fct_orders o LEFT JOIN order_line_totals t ON o.order_id = t.order_id
+WHERE ABS(o.total_amount - COALESCE(t.calculated_total, 0)) > 0.01

@@ -1,0 +1 @@
+SELECT order_id, CAST(calculated_total AS DECIMAL(30,2)) AS calculated_total, line_count FROM order_line_totals

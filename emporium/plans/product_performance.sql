@@ -1,0 +1 @@
+SELECT * FROM product_performance

@@ -1,0 +1 @@
+SELECT * FROM quality_report_rows

@@ -1,0 +1,7 @@
+SELECT country,
+       COUNT(*) AS buyers,
+       COUNT(*) FILTER (WHERE order_count >= 2) AS repeat_buyers,
+       CAST(COUNT(*) FILTER (WHERE order_count >= 2) AS DOUBLE) / COUNT(*) AS repeat_share
+FROM customer_lifetime_value
+WHERE order_count > 0
+GROUP BY country

@@ -1,0 +1,8 @@
+SELECT category,
+       COUNT(*) AS products,
+       COUNT(*) FILTER (WHERE order_count > 0) AS sold_products,
+       CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(SUM(units_sold) AS BIGINT) AS units_sold,
+       CAST(SUM(total_revenue) AS DOUBLE) / NULLIF(CAST(SUM(SUM(total_revenue)) OVER () AS DOUBLE), 0) AS revenue_share
+FROM product_performance
+GROUP BY category

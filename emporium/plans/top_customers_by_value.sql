@@ -1,0 +1,5 @@
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_lifetime_value DESC, customer_id ASC) AS INTEGER) AS rank,
+           customer_id, email, name, total_lifetime_value, order_count
+    FROM customer_lifetime_value
+) WHERE rank <= 100

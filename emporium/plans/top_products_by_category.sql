@@ -1,0 +1,4 @@
+SELECT category, rank, product_id, product_name, total_revenue, units_sold FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY total_revenue DESC, product_id ASC) AS INTEGER) AS rank
+    FROM product_performance
+) WHERE rank <= 10

@@ -9,7 +9,8 @@ reports) scans compact stored tables instead of re-running the merges.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,24 +44,50 @@ class TableNames:
         return f"{self.analytics_db}.{name}"
 
 
-@dataclass(frozen=True)
+RELATION_NAMES = (
+    "raw_customers",
+    "raw_products",
+    "raw_orders",
+    "raw_order_items",
+    "dim_customers",
+    "dim_products",
+    "fct_orders",
+    "fct_order_items",
+    "customer_lifetime_value",
+    "product_performance",
+    "unsold_products",
+)
+
+
 class Relations:
-    """The eleven published relations of the warehouse."""
-
-    raw_customers: DataFrame
-    raw_products: DataFrame
-    raw_orders: DataFrame
-    raw_order_items: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fct_orders: DataFrame
-    fct_order_items: DataFrame
-    customer_lifetime_value: DataFrame
-    product_performance: DataFrame
-    unsold_products: DataFrame
+    """The eleven published relations of the warehouse, declared on first use.
+
+    Each relation is given as a DataFrame or as a function of this object that
+    declares it; a job that needs one mart declares only that mart and the
+    relations it reads.
+    """
+
+    def __init__(self, **relations: DataFrame | Callable[[Relations], DataFrame]):
+        unknown = set(relations) - set(RELATION_NAMES)
+        if unknown:
+            raise ValueError(f"unknown relations: {sorted(unknown)}")
+        self._given = relations
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RELATION_NAMES:
+            raise AttributeError(name)
+        if name not in self._built:
+            value = self._given[name]
+            self._built[name] = value if isinstance(value, DataFrame) else value(self)
+        return self._built[name]
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(n, getattr(self, n)) for n in RELATION_NAMES]
+
+    def replaced(self, **changes: DataFrame | Callable[[Relations], DataFrame]) -> Relations:
+        """A copy in which some relations are given anew."""
+        return Relations(**{**self._given, **changes})
 
 
 def load_raw_order_items(source: DataFrame) -> DataFrame:
@@ -107,10 +134,26 @@ def mart_layer(modeled: dict[str, DataFrame], as_of: datetime | str | None) -> d
 
 
 def build_relations(sources: Sources, as_of: datetime | str | None = None, with_batches: bool = True) -> Relations:
-    """Declare all eleven relations lazily; nothing is executed or stored."""
-    raw = raw_layer(sources, with_batches)
-    modeled = modeled_layer(raw)
-    return Relations(**raw, **modeled, **mart_layer(modeled, as_of))
+    """Declare the eleven relations over the sources; each is built on first use, nothing is stored."""
+
+    def merged(base: str, batch: str) -> Callable[[Relations], DataFrame]:
+        if not with_batches:
+            return lambda r: sources.table(base)
+        return lambda r: merge_upsert(sources.table(base), sources.table(batch))
+
+    return Relations(
+        raw_customers=merged("customers", "customer_updates"),
+        raw_products=merged("products", "product_updates"),
+        raw_orders=merged("customer_orders", "order_updates"),
+        raw_order_items=lambda r: load_raw_order_items(sources.order_items),
+        dim_customers=lambda r: star.dim_customers(r.raw_customers),
+        dim_products=lambda r: star.dim_products(r.raw_products),
+        fct_orders=lambda r: star.fct_orders(r.raw_orders),
+        fct_order_items=lambda r: star.fct_order_items(r.raw_order_items),
+        customer_lifetime_value=lambda r: marts.customer_lifetime_value(r.dim_customers, r.fct_orders),
+        product_performance=lambda r: marts.product_performance(r.dim_products, r.fct_order_items),
+        unsold_products=lambda r: marts.unsold_products(r.dim_products, r.fct_order_items, as_of),
+    )
 
 
 RAW_TABLES = {
@@ -192,5 +235,3 @@ def stored_relations(spark: SparkSession, names: TableNames | None = None) -> Re
     return Relations(**out)
 
 
-def with_relation(relations: Relations, **changes: DataFrame) -> Relations:
-    return replace(relations, **changes)

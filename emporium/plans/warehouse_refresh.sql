@@ -1,0 +1,17 @@
+WITH table_rows AS (
+    SELECT 'raw_customers' AS table_name, (SELECT COUNT(*) FROM merged_customers) AS row_count
+    UNION ALL SELECT 'raw_products', (SELECT COUNT(*) FROM merged_products)
+    UNION ALL SELECT 'raw_orders', (SELECT COUNT(*) FROM merged_orders)
+    UNION ALL SELECT 'raw_order_items', (SELECT COUNT(*) FROM merged_order_items)
+    UNION ALL SELECT 'dim_customers', (SELECT COUNT(*) FROM dim_customers)
+    UNION ALL SELECT 'dim_products', (SELECT COUNT(*) FROM dim_products)
+    UNION ALL SELECT 'fct_orders', (SELECT COUNT(*) FROM fct_orders)
+    UNION ALL SELECT 'fct_order_items', (SELECT COUNT(*) FROM fct_order_items)
+    UNION ALL SELECT 'customer_lifetime_value', (SELECT COUNT(*) FROM customer_lifetime_value)
+    UNION ALL SELECT 'product_performance', (SELECT COUNT(*) FROM product_performance)
+    UNION ALL SELECT 'unsold_products', (SELECT COUNT(*) FROM unsold_products)
+)
+SELECT t.table_name, CAST(t.row_count AS BIGINT) AS row_count,
+       CAST((SELECT COUNT(*) FROM quality_report_rows q WHERE q.table_name = t.table_name AND NOT q.passed) AS BIGINT)
+           AS failed_checks
+FROM table_rows t
