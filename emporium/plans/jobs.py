@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import history, sampling
 from emporium.operators.merge import merge_upsert
-from emporium.plans import approximate, audits, forecast, identity, marts, quality, reports, segments
+from emporium.plans import approximate, audits, forecast, identity, incremental, marts, quality, reports, segments
 from emporium.plans.warehouse import (
     PINNED_AS_OF,
     Relations,
@@ -25,6 +25,7 @@ from emporium.plans.warehouse import (
 )
 from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_view
+from emporium.sources import reload
 from emporium.sources.tables import Sources
 from emporium.streaming import changes
 
@@ -168,20 +169,6 @@ def quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 # Whole job -------------------------------------------------------------------------------
 
 
-def table_report(relations_: Relations, report: DataFrame) -> DataFrame:
-    """Rows and failed checks per published relation (11 rows) in one job."""
-    counts = None
-    for name, df in relations_.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    failed = report.where(~F.col("passed")).groupBy("table_name").agg(F.count(F.lit(1)).alias("failed_checks"))
-    return counts.join(failed, "table_name", "left").select(
-        "table_name",
-        F.col("row_count").cast("bigint"),
-        F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint").alias("failed_checks"),
-    )
-
-
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -195,7 +182,20 @@ def refresh_warehouse(
     """
     stored = publish(spark, Sources(spark, source_dir), names, as_of)
     report = materialize_table(quality.quality_report(stored), names.analytics("quality_report"))
-    return table_report(stored, report)
+    incremental.record_full_build(spark, source_dir, names)
+    return quality.table_report(stored, report)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the change batches to the warehouse built from the base extracts, resumably."""
+    return incremental.incremental_refresh(spark, source_dir, NAMES, PINNED_AS_OF)
+
+
+def reload_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop, recreate with declared types and reload the four source tables in database ``source``."""
+    s = Sources(spark, source_dir)
+    tables = {name: s.table(name) for name in reload.LOAD_ORDER}
+    return reload.reload_source_tables(spark, tables)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

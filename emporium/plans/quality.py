@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import more_than_a_cent_apart
 from emporium.operators.checks import (
+    REPORT_SCHEMA,
     TableChecks,
     accepted_values,
     column_check_violations,
@@ -160,16 +161,31 @@ def unsold_products_have_no_sales(unsold: DataFrame, fct_order_items: DataFrame)
     return custom_check(pairs, "unsold_products", "unsold_products_have_no_sales")
 
 
+# Custom check name -> its report row over the warehouse relations.
+CUSTOM_CHECKS = {
+    "created_before_updated": lambda r: created_before_updated(r.dim_customers),
+    "total_amount_calculation_correct": lambda r: total_amount_calculation_correct(r.fct_order_items),
+    "order_total_matches_line_items": lambda r: order_total_matches_line_items(r.fct_orders, r.fct_order_items),
+    "avg_order_value_matches_calculation": lambda r: avg_order_value_matches_calculation(r.customer_lifetime_value),
+    "all_customers_have_clv_record": lambda r: all_customers_have_clv_record(r.dim_customers, r.customer_lifetime_value),
+    "revenue_matches_calculation": lambda r: revenue_matches_calculation(r.product_performance),
+    "unsold_products_have_no_sales": lambda r: unsold_products_have_no_sales(r.unsold_products, r.fct_order_items),
+}
+
+# Custom check name -> the relations it reads.
+CUSTOM_CHECK_INPUTS = {
+    "created_before_updated": ["dim_customers"],
+    "total_amount_calculation_correct": ["fct_order_items"],
+    "order_total_matches_line_items": ["fct_orders", "fct_order_items"],
+    "avg_order_value_matches_calculation": ["customer_lifetime_value"],
+    "all_customers_have_clv_record": ["dim_customers", "customer_lifetime_value"],
+    "revenue_matches_calculation": ["product_performance"],
+    "unsold_products_have_no_sales": ["unsold_products", "fct_order_items"],
+}
+
+
 def custom_checks(r: Relations) -> list[DataFrame]:
-    return [
-        created_before_updated(r.dim_customers),
-        total_amount_calculation_correct(r.fct_order_items),
-        order_total_matches_line_items(r.fct_orders, r.fct_order_items),
-        avg_order_value_matches_calculation(r.customer_lifetime_value),
-        all_customers_have_clv_record(r.dim_customers, r.customer_lifetime_value),
-        revenue_matches_calculation(r.product_performance),
-        unsold_products_have_no_sales(r.unsold_products, r.fct_order_items),
-    ]
+    return [build(r) for build in CUSTOM_CHECKS.values()]
 
 
 def quality_report(r: Relations) -> DataFrame:
@@ -213,3 +229,27 @@ def quality_violations(r: Relations) -> DataFrame:
                 "unsold_products_have_no_sales", "product_id"),
     ]
     return union_all(parts)
+
+
+def quality_report_for(r: Relations, tables: set[str]) -> DataFrame:
+    """Report rows of the column checks on ``tables`` and of the custom checks that read any of them."""
+    parts = [run_column_checks(getattr(r, spec.table_name), spec) for spec in DECLARED_CHECKS
+             if spec.table_name in tables]
+    parts += [CUSTOM_CHECKS[name](r) for name, inputs in CUSTOM_CHECK_INPUTS.items() if set(inputs) & tables]
+    return union_all(parts) if parts else r.dim_customers.sparkSession.createDataFrame([], REPORT_SCHEMA)
+
+
+def table_report(relations: Relations, report: DataFrame) -> DataFrame:
+    """Rows and failed checks per published relation (eleven rows), in one job."""
+    counts = union_all(
+        [
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+            for name, df in relations.items()
+        ]
+    )
+    failed = report.where(~F.col("passed")).groupBy("table_name").agg(F.count(F.lit(1)).alias("failed_checks"))
+    return counts.join(failed, "table_name", "left").select(
+        "table_name",
+        F.col("row_count").cast("bigint"),
+        F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint").alias("failed_checks"),
+    )

@@ -8,6 +8,7 @@ read.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +50,13 @@ def _reads_table(spark: SparkSession, df: DataFrame, name: str) -> bool:
     rows = location.collect()
     if not rows:
         return False
-    target = rows[0][0].rstrip("/")
-    return any(f.rstrip("/").startswith(target) for f in df.inputFiles())
+    target = _uri_path(rows[0][0]).rstrip("/") + "/"
+    return any(_uri_path(f).startswith(target) for f in df.inputFiles())
+
+
+def _uri_path(location: str) -> str:
+    """Path part of a location URI, so ``file:/a`` and ``file:///a`` compare equal."""
+    return urlparse(location).path or location
 
 
 def materialize_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
