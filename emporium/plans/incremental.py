@@ -63,6 +63,12 @@ DEPENDS_ON = {
     "unsold_products": ["dim_products", "fct_order_items"],
 }
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of the files under ``path``: names, sizes and modification times."""
     jvm = spark.sparkContext._jvm
@@ -123,7 +129,8 @@ def record_full_build(spark: SparkSession, source_dir: str, names: TableNames, b
     ledger = Ledger(spark, names.raw("refresh_ledger"))
     entries = {"base": snapshot_id(spark, source_dir), "built:base": "done"}
     for raw, (_, batch_name) in BATCH_FOR.items():
-        entries[f"applied:{raw}"] = fingerprint(spark, source_path(batch_dir, batch_name))
+        if path_exists(spark, source_path(batch_dir, batch_name)):
+            entries[f"applied:{raw}"] = fingerprint(spark, source_path(batch_dir, batch_name))
     ledger.entries = entries
     for t in DEPENDS_ON:
         entries[f"built:{t}"] = _version(ledger, t)
@@ -158,6 +165,8 @@ def incremental_refresh(
 
     changed: set[str] = set()
     for raw, (_, batch_name) in BATCH_FOR.items():
+        if not path_exists(spark, source_path(batch_dir, batch_name)):
+            continue
         fp = fingerprint(spark, source_path(batch_dir, batch_name))
         applied = ledger.get(f"applied:{raw}") or ""
         if fp in applied.split(","):
