@@ -53,12 +53,29 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_over(folder):
     import duckdb
 
     con = duckdb.connect()
     for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_over(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    con = duck_over(odd)
     yield con
     con.close()

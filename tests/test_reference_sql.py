@@ -16,3 +16,12 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, name):
     df = job(spark, sf001)
     want = duck_sf001.execute(reference_sql.reference_sql(name)).fetchall()
     assert_same_rows(df.collect(), want, df.columns)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+    """The same agreement on extracts with nulls, repeated rows and repeated keys."""
+    job = getattr(jobs, name)
+    df = job(spark, odd)
+    want = duck_odd.execute(reference_sql.reference_sql(name)).fetchall()
+    assert_same_rows(df.collect(), want, df.columns)
