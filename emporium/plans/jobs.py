@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 
 from emporium.operators import history, sampling
 from emporium.operators.merge import merge_upsert
-from emporium.plans import approximate, audits, forecast, identity, incremental, marts, quality, reports, segments
+from emporium.plans import (
+    approximate,
+    audits,
+    forecast,
+    identity,
+    incremental,
+    marts,
+    quality,
+    reports,
+    segments,
+    synthetic,
+)
 from emporium.plans.warehouse import (
     PINNED_AS_OF,
     Relations,
@@ -27,7 +38,7 @@ from emporium.plans.warehouse import (
 from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_view
 from emporium.sources import reload
-from emporium.sources.tables import Sources
+from emporium.sources.tables import FrameSources, Sources
 from emporium.streaming import changes
 
 NAMES = TableNames()
@@ -415,3 +426,35 @@ def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return changes.stream_order_aggregate(
         spark, source_dir, changes.daily_order_revenue(NAMES.analytics("live_daily_order_revenue"))
     )
+
+
+# Synthetic data ---------------------------------------------------------------------------
+
+
+def synthetic_shop_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate a shop as large as the snapshot, build its warehouse, report rows and failed checks.
+
+    Sizes come from the snapshot's customer, product and order counts. The
+    generated extracts are stored in database ``synthetic``; the warehouse
+    built from them passes every check except, once a product sells in
+    several quantities, the unweighted mean-price check.
+    """
+    s = Sources(spark, source_dir)
+    counts = (
+        s.customers.select(F.lit("customers").alias("t"))
+        .unionByName(s.products.select(F.lit("products").alias("t")))
+        .unionByName(s.orders.select(F.lit("orders").alias("t")))
+        .groupBy("t").count().collect()
+    )
+    sizes = {r["t"]: r["count"] for r in counts}
+    tables = synthetic.generate_dataset(
+        spark,
+        customers=sizes.get("customers", 0),
+        orders=sizes.get("orders", 0),
+        products=sizes.get("products", 0),
+        seed=SAMPLE_SEED,
+        as_of=PINNED_AS_OF,
+    )
+    stored = {name: materialize_table(df, f"synthetic.{name}") for name, df in tables.items()}
+    generated = build_relations(FrameSources(stored), as_of=PINNED_AS_OF, with_batches=False)
+    return quality.table_report(generated, quality.quality_report(generated))

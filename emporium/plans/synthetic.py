@@ -1,0 +1,200 @@
+"""Reproducible synthetic shop data, generated on the executors.
+
+Every value is drawn from a hash of (seed, purpose, row index), so the
+tables do not depend on partitioning or on the order tasks run in, and any
+size can be produced from ``spark.range`` without a Python UDF. Relative
+times count back from an explicit ``as_of``.
+
+Distributions follow the shop's own generator: customers and products are
+created one to two years before ``as_of`` and 10% of customers and 20% of
+products were edited since; 80% of customers and 90% of products are
+eligible to appear on orders (an exact-size sample); orders are placed in
+the last year, 30% were updated since and then moved to delivered or
+cancelled; an order has 1-5 lines, or 20-50 for 1% of orders; each line
+draws an eligible product with replacement, a quantity of 1-3 and the
+product's price, and carries the order's last update time. Order totals
+are the sums of their lines.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from emporium.operators.sampling import exact_sample_size, sample_exact
+from emporium.plans.marts import as_of_column
+from emporium.schemas import CATEGORIES, STATUSES
+
+# Word lists for names, places and products (illustrative values, not the shop's).
+FIRST_NAMES = ["Ada", "Ben", "Chloe", "Dev", "Elena", "Farid", "Grace", "Hugo", "Ines", "Jonas", "Kenji", "Lina",
+               "Mateo", "Nora", "Omar", "Priya", "Quinn", "Rosa", "Sami", "Tara"]
+LAST_NAMES = ["Adams", "Baker", "Costa", "Dubois", "Eriksen", "Fischer", "Garcia", "Haddad", "Ito", "Jensen",
+              "Kowalski", "Larsen", "Moreau", "Nakamura", "Okafor", "Petrov", "Rossi", "Silva", "Tanaka", "Weber"]
+PLACES = [("France", "Lyon"), ("Germany", "Leipzig"), ("Japan", "Osaka"), ("Brazil", "Recife"), ("Canada", "Halifax"),
+          ("India", "Pune"), ("Kenya", "Mombasa"), ("Norway", "Bergen"), ("Spain", "Valencia"), ("Chile", "Valparaiso")]
+ADJECTIVES = ["Compact", "Classic", "Smart", "Vintage", "Rugged", "Foldable", "Wireless", "Modular", "Deluxe", "Eco"]
+NOUNS = ["Lamp", "Kettle", "Backpack", "Speaker", "Notebook", "Scarf", "Puzzle", "Charger", "Jacket", "Planter"]
+DOMAINS = ["example.com", "example.net", "example.org"]
+
+SECONDS_PER_YEAR = 365 * 24 * 3600
+TWO_POW_53 = float(2 ** 53)
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Uniform draws in [0, 1) keyed by (seed, purpose, row index columns)."""
+
+    seed: int
+
+    def uniform(self, purpose: str, *index: Column) -> Column:
+        h = F.xxhash64(F.lit(self.seed), F.lit(purpose), *index)
+        return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(TWO_POW_53)
+
+    def integer(self, purpose: str, low: int, high: int, *index: Column) -> Column:
+        """Uniform integer in [low, high]."""
+        return (F.lit(low) + F.floor(self.uniform(purpose, *index) * F.lit(high - low + 1))).cast("int")
+
+    def choice(self, purpose: str, values: list[str], *index: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), self.integer(purpose, 1, len(values), *index))
+
+    def uuid(self, table: str, *index: Column) -> Column:
+        """A 36-character key laid out like a UUID, from an md5 of (seed, table, index)."""
+        h = F.md5(F.concat_ws("|", F.lit(str(self.seed)), F.lit(table), *[c.cast("string") for c in index]))
+        return F.concat_ws(
+            "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4),
+            F.substring(h, 21, 12)
+        )
+
+
+def _seconds_before(as_of: Column, seconds: Column) -> Column:
+    return F.timestamp_add("SECOND", (-seconds).cast("bigint"), as_of)
+
+
+def _between(d: Draws, purpose: str, start: Column, end: Column, *index: Column) -> Column:
+    span = F.timestamp_diff("SECOND", start, end)
+    return F.timestamp_add("SECOND", F.floor(d.uniform(purpose, *index) * span).cast("bigint"), start)
+
+
+def mark_updated(d: Draws, purpose: str, created: Column, as_of: Column, fraction: float, *index: Column) -> Column:
+    """``updated_at``: for a ``fraction`` of rows a time between creation and ``as_of``, else the creation time."""
+    return F.when(d.uniform(f"{purpose}:updated?", *index) < F.lit(fraction),
+                  _between(d, f"{purpose}:updated", created, as_of, *index)).otherwise(created)
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int, as_of: datetime | str) -> DataFrame:
+    d, clock, i = Draws(seed), as_of_column(as_of), F.col("id")
+    first = d.choice("customer:first", FIRST_NAMES, i)
+    last = d.choice("customer:last", LAST_NAMES, i)
+    place = F.element_at(
+        F.array(*[F.struct(F.lit(c).alias("country"), F.lit(t).alias("city")) for c, t in PLACES]),
+        d.integer("customer:place", 1, len(PLACES), i),
+    )
+    created = _seconds_before(clock, F.lit(SECONDS_PER_YEAR) * (F.lit(1.0) + d.uniform("customer:created", i)))
+    return spark.range(n).select(
+        d.uuid("customers", i).alias("id"),
+        F.lower(F.concat(first, F.lit("."), last, i.cast("string"), F.lit("@"),
+                         d.choice("customer:domain", DOMAINS, i))).alias("email"),
+        F.concat_ws(" ", first, last).alias("name"),
+        place["country"].alias("country"),
+        place["city"].alias("city"),
+        created.alias("created_at"),
+        mark_updated(d, "customer", created, clock, 0.1, i).alias("updated_at"),
+    )
+
+
+def generate_products(spark: SparkSession, n: int, seed: int, as_of: datetime | str) -> DataFrame:
+    d, clock, i = Draws(seed), as_of_column(as_of), F.col("id")
+    created = _seconds_before(clock, F.lit(SECONDS_PER_YEAR) * (F.lit(1.0) + d.uniform("product:created", i)))
+    price = F.bround(F.lit(10.0) + d.uniform("product:price", i) * F.lit(990.0), 2).cast("decimal(10,2)")
+    return spark.range(n).select(
+        d.uuid("products", i).alias("id"),
+        F.concat_ws(" ", d.choice("product:adjective", ADJECTIVES, i), d.choice("product:noun", NOUNS, i)).alias("name"),
+        d.choice("product:category", CATEGORIES, i).alias("category"),
+        price.alias("price"),
+        created.alias("created_at"),
+        mark_updated(d, "product", created, clock, 0.2, i).alias("updated_at"),
+    )
+
+
+def dense_index(df: DataFrame, seed: int, key: str = "id", bucket_bits: int = 16) -> DataFrame:
+    """Number the rows 0..n-1 in hash order without a global sort.
+
+    Rows are bucketed by the top bits of a keyed hash; bucket sizes (at most
+    ``2**bucket_bits`` rows) give each bucket's offset, and rows are ranked
+    only within their bucket.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.lit("dense"), F.col(key))).withColumn(
+        "_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits)
+    )
+    sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: a bounded table whose running sum is cheap on one task.
+    offsets = sizes.select(
+        "_bucket",
+        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
+            "_offset"),
+    )
+    ranked = hashed.withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", key)))
+    return ranked.join(F.broadcast(offsets), "_bucket").select(
+        *df.columns, (F.col("_offset") + F.col("_r") - 1).alias("_index")
+    )
+
+
+def generate_orders_and_items(
+    customers: DataFrame, products: DataFrame, n: int, seed: int, as_of: datetime | str
+) -> tuple[DataFrame, DataFrame]:
+    spark = customers.sparkSession
+    d, clock = Draws(seed), as_of_column(as_of)
+    buyers = dense_index(sample_exact(customers, 0.8, seed), seed).select(
+        F.col("_index").alias("_ci"), F.col("id").alias("customer_id"))
+    stock = dense_index(sample_exact(products, 0.9, seed), seed).select(
+        F.col("_index").alias("_pi"), F.col("id").alias("product_id"), F.col("price").alias("price_at_purchase"))
+    n_buyers = exact_sample_size(customers.count(), 0.8)
+    n_stock = exact_sample_size(products.count(), 0.9)
+    i = F.col("id")
+    created = _seconds_before(clock, F.lit(SECONDS_PER_YEAR) * d.uniform("order:created", i))
+    updated = d.uniform("order:updated?", i) < F.lit(0.3)
+    headers = spark.range(n).select(
+        i.alias("_oi"),
+        d.uuid("orders", i).alias("id"),
+        F.floor(d.uniform("order:customer", i) * F.lit(n_buyers)).alias("_ci"),
+        F.when(updated, d.choice("order:final", ["delivered", "cancelled"], i)).otherwise(
+            d.choice("order:status", STATUSES, i)).alias("status"),
+        created.alias("created_at"),
+        F.when(updated, _between(d, "order:updated", created, clock, i)).otherwise(created).alias("updated_at"),
+        F.when(d.uniform("order:whale", i) < F.lit(0.01), d.integer("order:lines:whale", 20, 50, i)).otherwise(
+            d.integer("order:lines", 1, 5, i)).alias("_lines"),
+    )
+    line = F.col("_line")
+    lines = headers.select("_oi", F.col("id").alias("order_id"), "updated_at",
+                           F.explode(F.sequence(F.lit(1), F.col("_lines"))).alias("_line"))
+    items = lines.select(
+        d.uuid("order_items", F.col("_oi"), line).alias("id"),
+        "order_id",
+        F.floor(d.uniform("line:product", F.col("_oi"), line) * F.lit(n_stock)).alias("_pi"),
+        d.integer("line:quantity", 1, 3, F.col("_oi"), line).alias("quantity"),
+        "updated_at",
+    ).join(stock, "_pi").select("id", "order_id", "product_id", "quantity", "price_at_purchase", "updated_at")
+    totals = items.groupBy("order_id").agg(
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price_at_purchase")).cast("decimal(10,2)").alias(
+            "total_amount"))
+    orders = headers.join(buyers, "_ci").join(totals, headers["id"] == totals["order_id"]).select(
+        "id", "customer_id", "status", "total_amount", "created_at", "updated_at")
+    return orders, items
+
+
+def generate_dataset(
+    spark: SparkSession,
+    customers: int = 100,
+    orders: int = 500,
+    products: int = 50,
+    seed: int = 42,
+    as_of: datetime | str = "2026-01-01 00:00:00",
+) -> dict[str, DataFrame]:
+    """The four consistent source tables: customers, products, customer_orders, order_items."""
+    c = generate_customers(spark, customers, seed, as_of)
+    p = generate_products(spark, products, seed, as_of)
+    o, i = generate_orders_and_items(c, p, orders, seed, as_of)
+    return {"customers": c, "products": p, "customer_orders": o, "order_items": i}

@@ -19,7 +19,7 @@ from emporium.operators.merge import merge_upsert, reduce_mostly_unique
 from emporium.plans import marts, star
 from emporium.schemas import RAW_ORDER_ITEMS
 from emporium.sources.catalog import materialize_table, materialize_view
-from emporium.sources.tables import Sources, conform_schema
+from emporium.sources.tables import SourceSet, conform_schema
 
 # Reference time at which the published warehouse's ages are evaluated in tests
 # and scheduled runs, unless another is given.
@@ -99,7 +99,7 @@ def load_raw_order_items(source: DataFrame) -> DataFrame:
     return reduce_mostly_unique(conform_schema(source, RAW_ORDER_ITEMS))
 
 
-def raw_layer(sources: Sources, with_batches: bool = True) -> dict[str, DataFrame]:
+def raw_layer(sources: SourceSet, with_batches: bool = True) -> dict[str, DataFrame]:
     """Merged raw tables; without batches, the base extracts as they are."""
     if with_batches:
         customers = merge_upsert(sources.customers, sources.customer_updates)
@@ -133,7 +133,7 @@ def mart_layer(modeled: dict[str, DataFrame], as_of: datetime | str | None) -> d
     }
 
 
-def build_relations(sources: Sources, as_of: datetime | str | None = None, with_batches: bool = True) -> Relations:
+def build_relations(sources: SourceSet, as_of: datetime | str | None = None, with_batches: bool = True) -> Relations:
     """Declare the eleven relations over the sources; each is built on first use, nothing is stored."""
 
     def merged(base: str, batch: str) -> Callable[[Relations], DataFrame]:
@@ -212,7 +212,7 @@ def publish_marts(
 
 def publish(
     spark: SparkSession,
-    sources: Sources,
+    sources: SourceSet,
     names: TableNames | None = None,
     as_of: datetime | str | None = None,
     with_batches: bool = True,

@@ -35,15 +35,11 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform_schema(df, SOURCE_SCHEMAS[name])
 
 
-@dataclass(frozen=True)
-class Sources:
-    """Lazily read extracts of one snapshot folder."""
-
-    spark: SparkSession
-    folder: str
+class SourceSet:
+    """The seven source tables of one snapshot, by name and by role."""
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.folder, name)
+        raise NotImplementedError
 
     @property
     def customers(self) -> DataFrame:
@@ -72,3 +68,24 @@ class Sources:
     @property
     def order_updates(self) -> DataFrame:
         return self.table("order_updates")
+
+
+@dataclass(frozen=True)
+class Sources(SourceSet):
+    """Extracts of one snapshot folder, read lazily with their declared schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.folder, name)
+
+
+@dataclass(frozen=True)
+class FrameSources(SourceSet):
+    """Source tables given as DataFrames, conformed to their declared schemas."""
+
+    frames: dict[str, DataFrame]
+
+    def table(self, name: str) -> DataFrame:
+        return conform_schema(self.frames[name], SOURCE_SCHEMAS[name])

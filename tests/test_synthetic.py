@@ -1,0 +1,60 @@
+"""Properties of the generated shop: exact sizes, valid references, shares near
+their targets, the same rows under any partitioning, and a clean warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from emporium.plans import quality
+from emporium.plans.synthetic import dense_index, generate_dataset
+from emporium.plans.warehouse import build_relations
+from emporium.sources.tables import FrameSources
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple(str(v) for v in row))
+
+
+def test_generated_tables_are_consistent(spark):
+    t = generate_dataset(spark, customers=400, orders=2000, products=150, seed=3)
+    c, p, o, i = t["customers"], t["products"], t["customer_orders"], t["order_items"]
+    assert (c.count(), p.count(), o.count()) == (400, 150, 2000)
+    for df in (c, p, o, i):
+        assert df.select("id").distinct().count() == df.count()
+        assert df.where(F.length("id") != 36).count() == 0
+    assert o.join(c, o.customer_id == c.id, "left_anti").count() == 0
+    assert i.join(o, i.order_id == o.id, "left_anti").count() == 0
+    assert i.join(p, i.product_id == p.id, "left_anti").count() == 0
+    buyers = o.select("customer_id").distinct().count()
+    sold = i.select("product_id").distinct().count()
+    assert buyers <= 320 and sold <= 135
+    lines = i.groupBy("order_id").count()
+    assert lines.where("count > 50").count() == 0
+    assert lines.count() == 2000
+    updated = c.where(F.col("updated_at") > F.col("created_at")).count() / 400
+    assert 0.04 < updated < 0.18
+    assert p.where((F.col("price") < 10) | (F.col("price") > 1000)).count() == 0
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = generate_dataset(spark, customers=120, orders=300, products=40, seed=9)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = generate_dataset(spark, customers=120, orders=300, products=40, seed=9)
+        for name in a:
+            assert _rows(a[name]) == _rows(b[name])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_dense_index_numbers_rows_without_gaps(spark):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("id"))
+    idx = sorted(r._index for r in dense_index(df, seed=1).collect())
+    assert idx == list(range(1000))
+
+
+def test_generated_warehouse_passes_its_checks(spark):
+    t = generate_dataset(spark, customers=200, orders=600, products=80, seed=5)
+    r = build_relations(FrameSources(t), as_of="2026-01-01 00:00:00", with_batches=False)
+    failed = {(x.table_name, x.check_name) for x in quality.quality_report(r).collect() if not x.passed}
+    assert failed <= {("product_performance", "revenue_matches_calculation")}
