@@ -36,7 +36,7 @@ from emporium.plans.warehouse import (
     unsold_products_view_sql,
 )
 from emporium.schemas import SOURCE_SCHEMAS
-from emporium.sources.catalog import materialize_table, materialize_view
+from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view
 from emporium.sources import reload
 from emporium.sources.tables import FrameSources, Sources
 from emporium.streaming import changes
@@ -331,16 +331,25 @@ def merge_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate every extract against its declared schema; store passing and quarantined rows."""
+    """Validate every extract against its declared schema; store passing and quarantined rows.
+
+    Passing rows go to ``staging.<table>``, quarantined rows with their
+    broken rules to ``quarantine.<table>``; the summary counts read, passed
+    and quarantined rows per extract from the stored tables.
+    """
     s = Sources(spark, source_dir)
-    validated = {}
+    outputs = {}
     for name in SOURCE_SCHEMAS:
         checked = audits.validate_source(s.table(name), name)
-        passed = materialize_table(
-            checked.where(F.size("broken_rules") == 0).drop("broken_rules"), f"staging.{name}"
+        outputs[f"passed:{name}"] = (checked.where(F.size("broken_rules") == 0).drop("broken_rules"), f"staging.{name}")
+        outputs[f"quarantined:{name}"] = (checked.where(F.size("broken_rules") > 0), f"quarantine.{name}")
+    stored = materialize_tables(outputs)
+    validated = {
+        name: stored[f"passed:{name}"].withColumn("broken_rules", F.array().cast("array<string>")).unionByName(
+            stored[f"quarantined:{name}"]
         )
-        quarantined = materialize_table(checked.where(F.size("broken_rules") > 0), f"quarantine.{name}")
-        validated[name] = passed.withColumn("broken_rules", F.array().cast("array<string>")).unionByName(quarantined)
+        for name in SOURCE_SCHEMAS
+    }
     return audits.quarantine_summary(validated)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators.merge import merge_upsert, reduce_mostly_unique
 from emporium.plans import marts, star
 from emporium.schemas import RAW_ORDER_ITEMS
-from emporium.sources.catalog import materialize_table, materialize_view
+from emporium.sources.catalog import materialize_tables, materialize_view
 from emporium.sources.tables import SourceSet, conform_schema
 
 # Reference time at which the published warehouse's ages are evaluated in tests
@@ -183,23 +183,22 @@ def unsold_products_view_sql(dim_products: str, fct_order_items: str, as_of: dat
 
 
 def publish_raw(spark: SparkSession, raw: dict[str, DataFrame], names: TableNames) -> dict[str, DataFrame]:
-    return {k: materialize_table(df, names.raw(RAW_TABLES[k])) for k, df in raw.items()}
+    """Store the raw tables; they are independent, so their writes run concurrently."""
+    return materialize_tables({k: (df, names.raw(RAW_TABLES[k])) for k, df in raw.items()})
 
 
 def publish_modeled(spark: SparkSession, modeled: dict[str, DataFrame], names: TableNames) -> dict[str, DataFrame]:
-    return {k: materialize_table(df, names.modeled(spark, k)) for k, df in modeled.items()}
+    """Store the dimensions and facts, concurrently."""
+    return materialize_tables({k: (df, names.modeled(spark, k)) for k, df in modeled.items()})
 
 
 def publish_marts(
     spark: SparkSession, modeled: dict[str, DataFrame], names: TableNames, as_of: datetime | str | None
 ) -> dict[str, DataFrame]:
     built = mart_layer(modeled, as_of)
-    out = {
-        "customer_lifetime_value": materialize_table(
-            built["customer_lifetime_value"], names.analytics("customer_lifetime_value")
-        ),
-        "product_performance": materialize_table(built["product_performance"], names.analytics("product_performance")),
-    }
+    out = materialize_tables(
+        {k: (built[k], names.analytics(k)) for k in ("customer_lifetime_value", "product_performance")}
+    )
     out["unsold_products"] = materialize_view(
         spark,
         names.analytics("unsold_products"),

@@ -8,6 +8,7 @@ read.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,23 @@ def _uri_path(location: str) -> str:
     return urlparse(location).path or location
 
 
+def materialize_tables(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
+    """Store several independent DataFrames at once: ``{key: (df, table_name)}``.
+
+    The writes are separate Spark jobs submitted from parallel driver
+    threads, so small tables share the cluster instead of queueing behind
+    each other. Returns ``{key: stored table}``.
+    """
+    if not tables:
+        return {}
+    first = next(iter(tables.values()))[0]
+    for _, name in tables.values():
+        ensure_database(first.sparkSession, name)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {key: pool.submit(materialize_table, df, name) for key, (df, name) in tables.items()}
+        return {key: f.result() for key, f in futures.items()}
+
+
 def materialize_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     """Publish ``select_sql`` as persistent view ``name``; it is evaluated on every read."""
     ensure_database(spark, name)
