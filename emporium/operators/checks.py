@@ -117,7 +117,7 @@ def run_column_checks(df: DataFrame, spec: TableChecks) -> DataFrame:
     )
 
 
-def custom_check(result: DataFrame, table_name: str, check_name: str, expected: int = 0) -> DataFrame:
+def check_expected_value(result: DataFrame, table_name: str, check_name: str, expected: int = 0) -> DataFrame:
     """Report row for a custom check given a one-row, one-column count ``result``.
 
     ``passed`` compares the count with ``expected`` null-safely.

@@ -23,10 +23,16 @@ def identity_memberships(raw_customers: DataFrame) -> DataFrame:
         text_key("city").alias("city_key"),
     ).where(F.col("node").isNotNull())
     by_email = keys.where(_filled("email_key")).select(
-        "node", F.struct(F.lit("email").alias("kind"), "email_key", F.lit(None).cast("string").alias("city_key")).alias("group")
+        "node",
+        F.struct(
+            F.lit("email").alias("kind"), F.col("email_key").alias("text"), F.lit(None).cast("string").alias("city")
+        ).alias("group"),
     )
     by_name_city = keys.where(_filled("name_key") & _filled("city_key")).select(
-        "node", F.struct(F.lit("name_city").alias("kind"), F.col("name_key").alias("email_key"), "city_key").alias("group")
+        "node",
+        F.struct(
+            F.lit("name_city").alias("kind"), F.col("name_key").alias("text"), F.col("city_key").alias("city")
+        ).alias("group"),
     )
     return by_email.unionByName(by_name_city)
 

@@ -32,7 +32,6 @@ from emporium.plans.warehouse import (
     load_raw_order_items,
     publish,
     publish_modeled,
-    stored_relations,
     unsold_products_view_sql,
 )
 from emporium.schemas import SOURCE_SCHEMAS

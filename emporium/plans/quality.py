@@ -16,7 +16,7 @@ from emporium.operators.checks import (
     TableChecks,
     accepted_values,
     column_check_violations,
-    custom_check,
+    check_expected_value,
     not_null,
     pattern,
     positive,
@@ -121,35 +121,39 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def created_before_updated(dim_customers: DataFrame) -> DataFrame:
-    return custom_check(_count(customers_created_after_update(dim_customers)), "dim_customers", "created_before_updated")
+    return check_expected_value(
+        _count(customers_created_after_update(dim_customers)), "dim_customers", "created_before_updated"
+    )
 
 
 def total_amount_calculation_correct(fct_order_items: DataFrame) -> DataFrame:
-    return custom_check(
+    return check_expected_value(
         _count(lines_with_wrong_amount(fct_order_items)), "fct_order_items", "total_amount_calculation_correct"
     )
 
 
 def order_total_matches_line_items(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFrame:
-    return custom_check(
+    return check_expected_value(
         _count(orders_off_their_lines(fct_orders, fct_order_items)), "fct_orders", "order_total_matches_line_items"
     )
 
 
 def avg_order_value_matches_calculation(clv: DataFrame) -> DataFrame:
-    return custom_check(
+    return check_expected_value(
         _count(buyers_with_wrong_mean(clv)), "customer_lifetime_value", "avg_order_value_matches_calculation"
     )
 
 
 def all_customers_have_clv_record(dim_customers: DataFrame, clv: DataFrame) -> DataFrame:
-    return custom_check(
-        _count(customers_missing_from_clv(dim_customers, clv)), "customer_lifetime_value", "all_customers_have_clv_record"
+    return check_expected_value(
+        _count(customers_missing_from_clv(dim_customers, clv)),
+        "customer_lifetime_value",
+        "all_customers_have_clv_record",
     )
 
 
 def revenue_matches_calculation(performance: DataFrame) -> DataFrame:
-    return custom_check(
+    return check_expected_value(
         _count(products_with_wrong_revenue(performance)), "product_performance", "revenue_matches_calculation"
     )
 
@@ -158,7 +162,7 @@ def unsold_products_have_no_sales(unsold: DataFrame, fct_order_items: DataFrame)
     pairs = unsold_lines_per_product(unsold, fct_order_items).agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("violations")
     )
-    return custom_check(pairs, "unsold_products", "unsold_products_have_no_sales")
+    return check_expected_value(pairs, "unsold_products", "unsold_products_have_no_sales")
 
 
 # Custom check name -> its report row over the warehouse relations.
@@ -167,7 +171,9 @@ CUSTOM_CHECKS = {
     "total_amount_calculation_correct": lambda r: total_amount_calculation_correct(r.fct_order_items),
     "order_total_matches_line_items": lambda r: order_total_matches_line_items(r.fct_orders, r.fct_order_items),
     "avg_order_value_matches_calculation": lambda r: avg_order_value_matches_calculation(r.customer_lifetime_value),
-    "all_customers_have_clv_record": lambda r: all_customers_have_clv_record(r.dim_customers, r.customer_lifetime_value),
+    "all_customers_have_clv_record": lambda r: all_customers_have_clv_record(
+        r.dim_customers, r.customer_lifetime_value
+    ),
     "revenue_matches_calculation": lambda r: revenue_matches_calculation(r.product_performance),
     "unsold_products_have_no_sales": lambda r: unsold_products_have_no_sales(r.unsold_products, r.fct_order_items),
 }

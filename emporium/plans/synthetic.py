@@ -111,7 +111,9 @@ def generate_products(spark: SparkSession, n: int, seed: int, as_of: datetime |
     price = F.bround(F.lit(10.0) + d.uniform("product:price", i) * F.lit(990.0), 2).cast("decimal(10,2)")
     return spark.range(n).select(
         d.uuid("products", i).alias("id"),
-        F.concat_ws(" ", d.choice("product:adjective", ADJECTIVES, i), d.choice("product:noun", NOUNS, i)).alias("name"),
+        F.concat_ws(" ", d.choice("product:adjective", ADJECTIVES, i), d.choice("product:noun", NOUNS, i)).alias(
+            "name"
+        ),
         d.choice("product:category", CATEGORIES, i).alias("category"),
         price.alias("price"),
         created.alias("created_at"),

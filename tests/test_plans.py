@@ -10,7 +10,13 @@ from emporium.plans import approximate, audits, marts, quality, reports
 from emporium.plans.jobs import relations
 from emporium.sources.tables import Sources
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
+FORBIDDEN = (
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "FlatMapGroupsInPandas",
+)
 
 
 def _plans(spark, folder):

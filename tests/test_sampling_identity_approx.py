@@ -83,7 +83,8 @@ def test_identity_clusters_match_union_find(spark, sf001):
         spark,
         [
             ("zz-1", " Chain@Example.com", "Pat Roe", "Oslo", "Oslo", ts("2024-01-01 00:00"), ts("2024-01-01 00:00")),
-            ("zz-2", "chain@example.com\n", "Kim Lee", "Oslo", "Bergen", ts("2024-01-01 00:00"), ts("2024-01-01 00:00")),
+            ("zz-2", "chain@example.com\n", "Kim Lee", "Oslo", "Bergen",
+             ts("2024-01-01 00:00"), ts("2024-01-01 00:00")),
             ("zz-3", "kim@example.com", " kim lee ", "Oslo", "BERGEN", ts("2024-01-01 00:00"), ts("2024-01-01 00:00")),
             ("zz-4", "solo@example.com", "Kim Lee", "Oslo", None, ts("2024-01-01 00:00"), ts("2024-01-01 00:00")),
         ],

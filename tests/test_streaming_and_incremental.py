@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.merge import merge_upsert
 from emporium.plans import incremental, jobs, reports
-from emporium.plans.warehouse import TableNames
+from emporium.plans.warehouse import TableNames, stored_relations
 from emporium.sources.tables import Sources, source_path
 from emporium.streaming import changes
 
@@ -96,7 +96,7 @@ def test_incremental_refresh_resumes_and_matches_full_build(spark, sf001):
     for table in ("customer_lifetime_value", "product_performance", "unsold_products", "quality_report"):
         assert _rows(spark.table(inc.analytics(table))) == _rows(spark.table(full.analytics(table)))
     full_report = jobs.quality.table_report(
-        jobs.stored_relations(spark, full), spark.table(full.analytics("quality_report"))
+        stored_relations(spark, full), spark.table(full.analytics("quality_report"))
     )
     assert _rows(report) == _rows(full_report)
     assert spark.table(inc.analytics("quality_report")).where(F.col("column_name").isNull()).count() == 7
