@@ -7,6 +7,10 @@ global sort-and-limit would funnel it through one task; instead the hashes
 are bucketed by their top bits, bucket sizes are counted (a small aggregate),
 every bucket below the boundary bucket is kept whole and only the boundary
 bucket, about ``n / 2**bits`` rows, is ranked.
+
+Rows sharing a key share a hash, so buckets stay balanced only when keys
+are (nearly) unique, as customer and product ids are. To sample a table
+with repeated keys, sample its distinct keys and join back.
 """
 
 from __future__ import annotations
