@@ -31,6 +31,17 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+VIOLATION_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("row_key", T.StringType()),
+        T.StructField("offending_rows", T.LongType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class ColumnCheck:
     """A declared check on one column: not_null, unique, positive, accepted_values or pattern."""
@@ -136,35 +147,59 @@ def column_check_violations(df: DataFrame, spec: TableChecks) -> DataFrame:
     """Offending rows behind each failing column check, grouped by row key.
 
     Rows: ``table_name, column_name, check_name, row_key, offending_rows``.
-    For ``unique`` every row whose value repeats is listed: repeated values
-    are found with a map-side-combined count, then joined back to the rows.
+    All row-level checks of the table share one pass: each row emits the
+    checks it fails, and the emitted pairs are counted per key (map-side
+    combined). For ``unique`` every row whose value repeats is listed; on the
+    key column that is a count per key, elsewhere repeated values are found
+    first and joined back to the rows.
     """
-    parts = []
     key = F.col(spec.key).cast("string")
+    parts = []
+    row_checks = [c for c in spec.checks if c.name != "unique"]
+    if row_checks:
+        failed = F.filter(
+            F.array(
+                *[
+                    F.when(
+                        c.failing(),
+                        F.struct(F.lit(c.column).alias("column_name"), F.lit(c.name).alias("check_name")),
+                    )
+                    for c in row_checks
+                ]
+            ),
+            lambda x: x.isNotNull(),
+        )
+        emitted = df.select(key.alias("row_key"), F.explode(failed).alias("_f"))
+        parts.append(
+            emitted.groupBy("_f.column_name", "_f.check_name", "row_key").agg(F.count(F.lit(1)).alias("offending_rows"))
+        )
     for c in spec.checks:
-        if c.name == "unique":
-            repeated = (
+        if c.name != "unique":
+            continue
+        if c.column == spec.key:
+            repeated = df.where(F.col(c.column).isNotNull()).groupBy(key.alias("row_key")).agg(
+                F.count(F.lit(1)).alias("offending_rows")
+            ).where("offending_rows > 1")
+        else:
+            values = (
                 df.where(F.col(c.column).isNotNull())
                 .groupBy(c.column)
                 .agg(F.count(F.lit(1)).alias("_n"))
                 .where("_n > 1")
                 .select(F.col(c.column).alias("_value"))
             )
-            rows = df.join(repeated, df[c.column] == repeated["_value"], "left_semi")
-        else:
-            rows = df.where(c.failing())
+            rows = df.join(values, df[c.column] == values["_value"], "left_semi")
+            repeated = rows.groupBy(key.alias("row_key")).agg(F.count(F.lit(1)).alias("offending_rows"))
         parts.append(
-            rows.groupBy(key.alias("row_key"))
-            .agg(F.count(F.lit(1)).alias("offending_rows"))
-            .select(
-                F.lit(spec.table_name).alias("table_name"),
-                F.lit(c.column).alias("column_name"),
-                F.lit(c.name).alias("check_name"),
-                "row_key",
-                "offending_rows",
+            repeated.select(
+                F.lit(c.column).alias("column_name"), F.lit("unique").alias("check_name"), "row_key", "offending_rows"
             )
         )
-    return union_all(parts)
+    if not parts:
+        return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
+    return union_all(parts).select(
+        F.lit(spec.table_name).alias("table_name"), "column_name", "check_name", "row_key", "offending_rows"
+    )
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
