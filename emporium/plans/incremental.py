@@ -137,6 +137,22 @@ def record_full_build(spark: SparkSession, source_dir: str, names: TableNames, b
     ledger.reset(entries)
 
 
+def apply_batch(spark: SparkSession, table: str, fp: str, merge) -> None:
+    """Replace ``table`` by ``merge(table)`` so that a stop at any point can be resumed.
+
+    The merged rows are first stored complete in a staging table named after
+    the batch (a table enters the catalog only once its data is written);
+    only then is the target overwritten from it. A rerun that finds the
+    staging table finishes the overwrite from the staged rows instead of
+    merging again into a target that may be half-written.
+    """
+    staging = f"{table}__next_{fp}"
+    if not spark.catalog.tableExists(staging):
+        merge(spark.table(table)).write.mode("overwrite").format("parquet").saveAsTable(staging)
+    spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(table)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+
 def incremental_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -171,9 +187,7 @@ def incremental_refresh(
         applied = ledger.get(f"applied:{raw}") or ""
         if fp in applied.split(","):
             continue
-        table = names.raw(RAW_TABLES[raw])
-        merged = merge_upsert(spark.table(table), batches.table(batch_name))
-        materialize_table(merged, table)
+        apply_batch(spark, names.raw(RAW_TABLES[raw]), fp, lambda t, b=batch_name: merge_upsert(t, batches.table(b)))
         ledger.set(f"applied:{raw}", ",".join(x for x in [applied, fp] if x))
 
     builders = {
@@ -209,8 +223,12 @@ def incremental_refresh(
     stored = stored_relations(spark, names)
     report_table = names.analytics("quality_report")
     pending = ledger.get("checks:pending")
-    if changed or pending:
-        tables = changed | set(filter(None, (pending or "").split(",")))
+    if pending:
+        # A previous run stopped while replacing the report: rebuild it whole.
+        materialize_table(quality.quality_report(stored), report_table)
+        ledger.set("checks:pending", "")
+    elif changed:
+        tables = changed
         ledger.set("checks:pending", ",".join(sorted(tables)))
         fresh = quality.quality_report_for(stored, tables)
         kept = spark.table(report_table).where(

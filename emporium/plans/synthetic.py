@@ -144,24 +144,26 @@ def dense_index(df: DataFrame, seed: int, key: str = "id", bucket_bits: int = 16
     )
 
 
-def generate_orders_and_items(
-    customers: DataFrame, products: DataFrame, n: int, seed: int, as_of: datetime | str
-) -> tuple[DataFrame, DataFrame]:
+def eligible(df: DataFrame, fraction: float, seed: int) -> tuple[DataFrame, int]:
+    """An exact-size sample of ``df`` numbered 0..k-1 (column ``_index``) and its size k."""
+    return dense_index(sample_exact(df, fraction, seed), seed), exact_sample_size(df.count(), fraction)
+
+
+def generate_orders(customers: DataFrame, n: int, seed: int, as_of: datetime | str) -> DataFrame:
+    """Order headers: an eligible customer, a status, creation and update times and a line count.
+
+    The total is left out; it is the sum of the order's lines (see ``generate_dataset``).
+    Columns ``_oi`` (order index) and ``_lines`` carry what the lines need.
+    """
     spark = customers.sparkSession
-    d, clock = Draws(seed), as_of_column(as_of)
-    buyers = dense_index(sample_exact(customers, 0.8, seed), seed).select(
-        F.col("_index").alias("_ci"), F.col("id").alias("customer_id"))
-    stock = dense_index(sample_exact(products, 0.9, seed), seed).select(
-        F.col("_index").alias("_pi"), F.col("id").alias("product_id"), F.col("price").alias("price_at_purchase"))
-    n_buyers = exact_sample_size(customers.count(), 0.8)
-    n_stock = exact_sample_size(products.count(), 0.9)
-    i = F.col("id")
+    d, clock, i = Draws(seed), as_of_column(as_of), F.col("id")
+    buyers, n_buyers = eligible(customers, 0.8, seed)
     created = _seconds_before(clock, F.lit(SECONDS_PER_YEAR) * d.uniform("order:created", i))
     updated = d.uniform("order:updated?", i) < F.lit(0.3)
     headers = spark.range(n).select(
         i.alias("_oi"),
         d.uuid("orders", i).alias("id"),
-        F.floor(d.uniform("order:customer", i) * F.lit(n_buyers)).alias("_ci"),
+        F.floor(d.uniform("order:customer", i) * F.lit(n_buyers)).alias("_index"),
         F.when(updated, d.choice("order:final", ["delivered", "cancelled"], i)).otherwise(
             d.choice("order:status", STATUSES, i)).alias("status"),
         created.alias("created_at"),
@@ -169,22 +171,24 @@ def generate_orders_and_items(
         F.when(d.uniform("order:whale", i) < F.lit(0.01), d.integer("order:lines:whale", 20, 50, i)).otherwise(
             d.integer("order:lines", 1, 5, i)).alias("_lines"),
     )
-    line = F.col("_line")
-    lines = headers.select("_oi", F.col("id").alias("order_id"), "updated_at",
-                           F.explode(F.sequence(F.lit(1), F.col("_lines"))).alias("_line"))
-    items = lines.select(
-        d.uuid("order_items", F.col("_oi"), line).alias("id"),
+    return headers.join(buyers.select("_index", F.col("id").alias("customer_id")), "_index").drop("_index")
+
+
+def generate_order_items(orders: DataFrame, products: DataFrame, seed: int) -> DataFrame:
+    """Lines of the generated orders: an eligible product with replacement, quantity 1-3, its price."""
+    d = Draws(seed)
+    stock, n_stock = eligible(products, 0.9, seed)
+    line, order = F.col("_line"), F.col("_oi")
+    lines = orders.select("_oi", F.col("id").alias("order_id"), "updated_at",
+                          F.explode(F.sequence(F.lit(1), F.col("_lines"))).alias("_line"))
+    return lines.select(
+        d.uuid("order_items", order, line).alias("id"),
         "order_id",
-        F.floor(d.uniform("line:product", F.col("_oi"), line) * F.lit(n_stock)).alias("_pi"),
-        d.integer("line:quantity", 1, 3, F.col("_oi"), line).alias("quantity"),
+        F.floor(d.uniform("line:product", order, line) * F.lit(n_stock)).alias("_index"),
+        d.integer("line:quantity", 1, 3, order, line).alias("quantity"),
         "updated_at",
-    ).join(stock, "_pi").select("id", "order_id", "product_id", "quantity", "price_at_purchase", "updated_at")
-    totals = items.groupBy("order_id").agg(
-        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price_at_purchase")).cast("decimal(10,2)").alias(
-            "total_amount"))
-    orders = headers.join(buyers, "_ci").join(totals, headers["id"] == totals["order_id"]).select(
-        "id", "customer_id", "status", "total_amount", "created_at", "updated_at")
-    return orders, items
+    ).join(stock.select("_index", F.col("id").alias("product_id"), F.col("price").alias("price_at_purchase")),
+           "_index").select("id", "order_id", "product_id", "quantity", "price_at_purchase", "updated_at")
 
 
 def generate_dataset(
@@ -198,5 +202,11 @@ def generate_dataset(
     """The four consistent source tables: customers, products, customer_orders, order_items."""
     c = generate_customers(spark, customers, seed, as_of)
     p = generate_products(spark, products, seed, as_of)
-    o, i = generate_orders_and_items(c, p, orders, seed, as_of)
-    return {"customers": c, "products": p, "customer_orders": o, "order_items": i}
+    headers = generate_orders(c, orders, seed, as_of)
+    items = generate_order_items(headers, p, seed)
+    totals = items.groupBy("order_id").agg(
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price_at_purchase")).cast("decimal(10,2)").alias(
+            "total_amount"))
+    o = headers.join(totals, headers["id"] == totals["order_id"]).select(
+        "id", "customer_id", "status", "total_amount", "created_at", "updated_at")
+    return {"customers": c, "products": p, "customer_orders": o, "order_items": items}

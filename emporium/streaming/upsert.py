@@ -14,6 +14,10 @@ touched, with their current winning row, to ``foreachBatch``:
    replaced rows' contributions are subtracted and the new rows' added, and
    the delta is committed under the micro-batch id.
 
+The rewritten buckets are staged complete before the target is overwritten;
+a micro-batch replayed after a stop during that overwrite applies the staged
+rows rather than recomputing them from a half-written target.
+
 Replacing a key's row with the state's winner is idempotent, and a delta is
 computed only once per micro-batch id, so a micro-batch replayed after a stop
 changes nothing twice. Progress and state live in the checkpoint location.
@@ -120,26 +124,52 @@ class KeyedStreamUpsert:
         return os.path.join(self.state_dir, "aggregates", agg.table.replace(".", "__"), part)
 
     def _committed(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return self._exists(os.path.join(path, "_SUCCESS"))
 
-    def _publish_aggregate(self, agg: DeltaAggregate) -> None:
+    def _publish_aggregate(self, agg: DeltaAggregate, batch_id: int | None = None) -> None:
+        """Roll the aggregate's totals forward to ``batch_id`` and publish them as its table.
+
+        Totals are kept as one snapshot per micro-batch id: the snapshot of
+        batch N is the latest earlier snapshot plus the delta of N, so each
+        micro-batch reads one small snapshot and one delta whatever the
+        stream's age, and a replayed micro-batch rebuilds the same snapshot.
+        """
         root = os.path.join(self.state_dir, "aggregates", agg.table.replace(".", "__"))
-        contributions = self.spark.read.parquet(os.path.join(root, "base"))
-        deltas_root = os.path.join(root, "deltas")
-        if self._exists(deltas_root):
-            deltas = self.spark.read.option("basePath", deltas_root).parquet(deltas_root).drop("batch_id")
-            contributions = contributions.unionByName(deltas)
+        totals_root = os.path.join(root, "totals")
+        if batch_id is None:
+            contributions = self.spark.read.parquet(os.path.join(root, "base"))
+            snapshot = os.path.join(totals_root, "batch_id=-1")
+        else:
+            previous = self._latest_snapshot(totals_root, before=batch_id)
+            delta = self.spark.read.parquet(os.path.join(root, "deltas", f"batch_id={batch_id}"))
+            contributions = self.spark.read.parquet(previous).unionByName(delta)
+            snapshot = os.path.join(totals_root, f"batch_id={batch_id}")
+        agg.totals(contributions).write.mode("overwrite").parquet(snapshot)
         ensure_database(self.spark, agg.table)
-        agg.totals(contributions).write.mode("overwrite").format("parquet").saveAsTable(agg.table)
-
-    def _exists(self, path: str) -> bool:
+        latest = self._latest_snapshot(totals_root, before=2**62)
+        self.spark.read.parquet(latest).write.mode("overwrite").format("parquet").saveAsTable(agg.table)
+
+    def _latest_snapshot(self, totals_root: str, before: int) -> str:
+        """Path of the committed totals snapshot with the greatest batch id below ``before``."""
+        def listing(fs, p):
+            return [st.getPath().getName() for st in fs.listStatus(p)]
+
+        names = self._fs_call(totals_root, listing)
+        ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")]
+        for i in sorted((x for x in ids if x < before), reverse=True):
+            path = os.path.join(totals_root, f"batch_id={i}")
+            if self._committed(path):
+                return path
+        raise RuntimeError(f"no totals snapshot before micro-batch {before} under {totals_root}")
+
+    def _fs_call(self, path: str, call):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return call(fs, hadoop_path)
+
+    def _exists(self, path: str) -> bool:
+        return self._fs_call(path, lambda fs, p: fs.exists(p))
 
     def reduce_stream(self, stream: DataFrame) -> DataFrame:
         """Per key, the winning row of all stream rows seen so far (stateful, update mode)."""
@@ -167,14 +197,24 @@ class KeyedStreamUpsert:
                     delta.groupBy(*agg.groups).agg(*[F.sum(v).alias(v) for v in agg.values]).write.mode(
                         "overwrite"
                     ).parquet(path)
-            kept = target.join(keys, self.key, "left_anti")
-            rewritten = kept.unionByName(batch.select(*self.columns, BUCKET_COLUMN))
             staging = os.path.join(self.state_dir, "staging", f"batch_id={batch_id}")
-            rewritten.write.mode("overwrite").parquet(staging)
+            applied = os.path.join(staging, "_APPLIED")
+            made_here = False
+            if not self._committed(staging) or self._exists(applied):
+                # A replayed micro-batch whose staged rows are complete but not yet applied
+                # reuses them: the stopped attempt may have half-overwritten the target.
+                kept = target.join(keys, self.key, "left_anti")
+                rewritten = kept.unionByName(batch.select(*self.columns, BUCKET_COLUMN))
+                rewritten.write.mode("overwrite").parquet(staging)
+                made_here = True
             staged = self.spark.read.parquet(staging).select(*self.columns, BUCKET_COLUMN)
             overwrite_partitions(staged, self.table)
+            if made_here:
+                self._fs_call(staging, lambda fs, p: fs.delete(p, True))
+            else:
+                self._fs_call(applied, lambda fs, p: fs.create(p, True).close())
             for agg in self.aggregates:
-                self._publish_aggregate(agg)
+                self._publish_aggregate(agg, batch_id)
         finally:
             batch.unpersist()
 

@@ -66,6 +66,8 @@ def test_stream_merge_survives_restart_and_any_split(spark, sf001):
     batch = upsert.reduce_stream(s.order_updates)
     upsert.apply_batch(batch, 0)
     assert _rows(upsert.current()) == before
+    assert _rows(spark.table("stream_test.status_counts")) == _rows(counts, ["status", "orders"])
+    assert _rows(spark.table("stream_test.daily_revenue")) == _rows(reports.daily_order_revenue(expected))
 
 
 def test_incremental_refresh_resumes_and_matches_full_build(spark, sf001):
@@ -100,3 +102,33 @@ def test_incremental_refresh_resumes_and_matches_full_build(spark, sf001):
     )
     assert _rows(report) == _rows(full_report)
     assert spark.table(inc.analytics("quality_report")).where(F.col("column_name").isNull()).count() == 7
+
+
+def test_incremental_refresh_recovers_a_half_written_raw_table(spark, sf001):
+    full = TableNames(raw_db="full2_raw", analytics_db="full2_analytics", modeled_db="full2_model")
+    inc = TableNames(raw_db="crash_raw", analytics_db="crash_analytics", modeled_db="crash_model")
+    for n in (full, inc):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {n.modeled_db}")
+    as_of = "2026-01-08 00:00:00"
+    jobs.refresh_warehouse(spark, sf001, full, as_of)
+
+    batches = tempfile.mkdtemp(prefix="batches-", dir="/tmp")
+    incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
+    shutil.copy2(source_path(sf001, "order_updates"), batches)
+    # A stop while the raw orders were being overwritten: the merged rows sit complete in
+    # staging, the target holds only part of its rows and the ledger has not recorded the batch.
+    fp = incremental.fingerprint(spark, source_path(batches, "order_updates"))
+    table = inc.raw("orders")
+    merged = merge_upsert(spark.table(table), Sources(spark, batches).order_updates)
+    merged.write.mode("overwrite").format("parquet").saveAsTable(f"{table}__next_{fp}")
+    half = spark.table(table).where(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
+    half.write.mode("overwrite").format("parquet").saveAsTable("crash_raw.orders_half")
+    spark.table("crash_raw.orders_half").write.mode("overwrite").format("parquet").saveAsTable(table)
+    for name in ("customer_updates", "product_updates"):
+        shutil.copy2(source_path(sf001, name), batches)
+
+    incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
+    for raw in ("customers", "products", "orders", "order_items"):
+        assert _rows(spark.table(inc.raw(raw))) == _rows(spark.table(full.raw(raw)))
+    for table_name in ("customer_lifetime_value", "product_performance", "quality_report"):
+        assert _rows(spark.table(inc.analytics(table_name))) == _rows(spark.table(full.analytics(table_name)))
