@@ -1,28 +1,35 @@
 """Incremental refresh: apply change batches to an already built warehouse.
 
 A small ledger table records the base snapshot, the batches applied to each
-raw table and, per derived table, the version of its inputs when it was last
-built. A run:
+raw table, per derived table the version of its inputs when it was last
+built, and per mart the batches it has absorbed. A run:
 
 1. builds the warehouse from the base extracts alone when the ledger is
    missing or names another snapshot;
-2. merges every batch the ledger does not list into its raw table and then
-   records it; a merge replayed after a stop changes nothing, because the
-   source-wins merge of the same batch is idempotent;
-3. rebuilds only the derived tables whose input version changed, in
-   dependency order, recording each one;
+2. for every batch the ledger does not list, stores the keys the batch
+   affects (customers for customer and order batches, products for product
+   batches; for orders both the old and the new customer of a changed
+   order), then merges the batch into its raw table and records it;
+3. rebuilds the dimensions and facts whose input version changed, and
+   updates the two marts by key: rows of affected customers or products are
+   recomputed from the facts of those keys only (semi joins against the
+   affected keys) and replace their old rows; other rows are kept;
 4. re-runs the checks of changed tables only and keeps the stored report
    rows of the others.
 
-Because every step is recorded after it completes and each step is
-idempotent, a stop at any point followed by a rerun reaches the same end
-state as a single full build over all inputs.
+Tables that a step both reads and replaces (raw tables, marts) are replaced
+through a staging table named after the step, which enters the catalog only
+once complete; a rerun after a stop finishes from the staged rows. Every
+step is recorded after it completes and is idempotent, so a stop at any
+point followed by a rerun reaches the same end state as a full build over
+all inputs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +52,7 @@ LEDGER_SCHEMA = T.StructType(
     [T.StructField("entry", T.StringType()), T.StructField("value", T.StringType())]
 )
 
-# Raw table -> the change batch merged into it and the base extract it starts from.
+# Raw table -> the base extract it starts from and the change batch merged into it.
 BATCH_FOR = {
     "raw_customers": ("customers", "customer_updates"),
     "raw_products": ("products", "product_updates"),
@@ -63,6 +70,13 @@ DEPENDS_ON = {
     "unsold_products": ["dim_products", "fct_order_items"],
 }
 
+# Mart -> its key and the raw tables whose batches it absorbs by key.
+KEYED_MARTS = {
+    "customer_lifetime_value": ("customer_id", ["raw_customers", "raw_orders"]),
+    "product_performance": ("product_id", ["raw_products"]),
+}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,6 +123,10 @@ class Ledger:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.table)
 
 
+def _list(value: str | None) -> list[str]:
+    return [x for x in (value or "").split(",") if x]
+
+
 def _version(ledger: Ledger, relation: str) -> str:
     """Input version of a relation: its applied batches, or its inputs' versions."""
     if relation in RAW_TABLES:
@@ -123,6 +141,11 @@ def snapshot_id(spark: SparkSession, source_dir: str) -> str:
     return json.dumps({n: fingerprint(spark, source_path(source_dir, n)) for n in bases}, sort_keys=True)
 
 
+def _absorbed(ledger: Ledger, mart: str) -> list[str]:
+    """Every batch applied to the raw tables a keyed mart absorbs."""
+    return [fp for raw in KEYED_MARTS[mart][1] for fp in _list(ledger.get(f"applied:{raw}"))]
+
+
 def record_full_build(spark: SparkSession, source_dir: str, names: TableNames, batch_dir: str | None = None) -> None:
     """Record in the ledger that the warehouse was just built from the base extracts and all batches."""
     batch_dir = batch_dir or source_dir
@@ -134,25 +157,99 @@ def record_full_build(spark: SparkSession, source_dir: str, names: TableNames, b
     ledger.entries = entries
     for t in DEPENDS_ON:
         entries[f"built:{t}"] = _version(ledger, t)
+    for mart in KEYED_MARTS:
+        entries[f"absorbed:{mart}"] = ",".join(_absorbed(ledger, mart))
     ledger.reset(entries)
 
 
-def apply_batch(spark: SparkSession, table: str, fp: str, merge) -> None:
-    """Replace ``table`` by ``merge(table)`` so that a stop at any point can be resumed.
+def replace_via_staging(spark: SparkSession, table: str, step: str, compute: Callable[[], DataFrame]) -> None:
+    """Replace ``table`` by ``compute()`` so that a stop at any point can be resumed.
 
-    The merged rows are first stored complete in a staging table named after
-    the batch (a table enters the catalog only once its data is written);
-    only then is the target overwritten from it. A rerun that finds the
-    staging table finishes the overwrite from the staged rows instead of
-    merging again into a target that may be half-written.
+    The new rows are first stored complete in a staging table named after the
+    step (a table enters the catalog only once its data is written); only
+    then is the target overwritten from it. A rerun that finds the staging
+    table finishes the overwrite from the staged rows instead of computing
+    again from a target that may be half-written.
     """
-    staging = f"{table}__next_{fp}"
+    staging = f"{table}__next_{step}"
     if not spark.catalog.tableExists(staging):
-        merge(spark.table(table)).write.mode("overwrite").format("parquet").saveAsTable(staging)
+        compute().write.mode("overwrite").format("parquet").saveAsTable(staging)
     spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(table)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
 
+def affected_keys_table(names: TableNames, raw: str, fp: str) -> str:
+    return names.raw(f"affected_{raw}_{fp}")
+
+
+def store_affected_keys(spark: SparkSession, names: TableNames, raw: str, fp: str, batch: DataFrame) -> None:
+    """Store, before the merge, the mart keys a batch affects (one column ``key``).
+
+    Customer and product batches affect their own ids; an order batch
+    affects the customer of each changed order before and after the change.
+    """
+    table = affected_keys_table(names, raw, fp)
+    if spark.catalog.tableExists(table):
+        return
+    ids = batch.select("id").where(F.col("id").isNotNull()).distinct()
+    if raw == "raw_orders":
+        old = spark.table(names.raw("orders")).join(ids, "id", "left_semi").select("customer_id")
+        keys = batch.select("customer_id").unionByName(old).where(F.col("customer_id").isNotNull())
+        keys = keys.select(F.col("customer_id").alias("key")).distinct()
+    else:
+        keys = ids.select(F.col("id").alias("key"))
+    keys.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
+def _mart_for(mart: str, keys: DataFrame | None, stored) -> DataFrame:
+    """The mart's rows for ``keys`` (all rows when ``keys`` is None) from the stored star schema."""
+    if mart == "customer_lifetime_value":
+        dim, fact, key = stored.dim_customers, stored.fct_orders, "customer_id"
+    else:
+        dim, fact, key = stored.dim_products, stored.fct_order_items, "product_id"
+    if keys is not None:
+        k = keys.select(F.col("key").alias(key))
+        dim, fact = dim.join(k, key, "left_semi"), fact.join(k, key, "left_semi")
+    if mart == "customer_lifetime_value":
+        return marts.customer_lifetime_value(dim, fact)
+    return marts.product_performance(dim, fact)
+
+
+def update_keyed_mart(spark: SparkSession, ledger: Ledger, names: TableNames, mart: str) -> bool:
+    """Bring a keyed mart up to date by key; fall back to a full rebuild when its history is unknown."""
+    key = KEYED_MARTS[mart][0]
+    table = names.analytics(mart)
+    wanted = _absorbed(ledger, mart)
+    absorbed = ledger.get(f"absorbed:{mart}")
+    if absorbed is not None and set(_list(absorbed)) == set(wanted):
+        return False
+    stored = stored_relations(spark, names)
+    step = hashlib.sha256(",".join(sorted(wanted)).encode()).hexdigest()[:16]
+    if absorbed is None or not spark.catalog.tableExists(table):
+        replace_via_staging(spark, table, step, lambda: _mart_for(mart, None, stored))
+    else:
+        fresh = [fp for fp in wanted if fp not in set(_list(absorbed))]
+        parts = [
+            spark.table(affected_keys_table(names, raw, fp))
+            for raw in KEYED_MARTS[mart][1]
+            for fp in _list(ledger.get(f"applied:{raw}"))
+            if fp in fresh
+        ]
+        keys = parts[0]
+        for p in parts[1:]:
+            keys = keys.unionByName(p)
+        keys = keys.distinct()
+
+        def compute() -> DataFrame:
+            current = spark.table(table)
+            kept = current.join(keys.select(F.col("key").alias(key)), key, "left_anti")
+            return kept.unionByName(_mart_for(mart, keys, stored))
+
+        replace_via_staging(spark, table, step, compute)
+    ledger.set(f"absorbed:{mart}", ",".join(wanted))
+    return True
+
+
 def incremental_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -163,7 +260,7 @@ def incremental_refresh(
     """Bring the warehouse up to date with the change batches; return the per-table summary.
 
     ``source_dir`` holds the base extracts, ``batch_dir`` (default the same
-    folder) the change batches.
+    folder) the change batches; batches not present yet are skipped.
     """
     names = names or TableNames()
     batch_dir = batch_dir or source_dir
@@ -178,64 +275,62 @@ def incremental_refresh(
         ledger.reset({"base": base_id, "built:base": "done"})
         for t in DEPENDS_ON:
             ledger.set(f"built:{t}", _version(ledger, t))
+        for mart in KEYED_MARTS:
+            ledger.set(f"absorbed:{mart}", "")
 
-    changed: set[str] = set()
     for raw, (_, batch_name) in BATCH_FOR.items():
         if not path_exists(spark, source_path(batch_dir, batch_name)):
             continue
         fp = fingerprint(spark, source_path(batch_dir, batch_name))
-        applied = ledger.get(f"applied:{raw}") or ""
-        if fp in applied.split(","):
+        applied = _list(ledger.get(f"applied:{raw}"))
+        if fp in applied:
             continue
-        apply_batch(spark, names.raw(RAW_TABLES[raw]), fp, lambda t, b=batch_name: merge_upsert(t, batches.table(b)))
-        ledger.set(f"applied:{raw}", ",".join(x for x in [applied, fp] if x))
+        batch = batches.table(batch_name)
+        store_affected_keys(spark, names, raw, fp, batch)
+        table = names.raw(RAW_TABLES[raw])
+        replace_via_staging(spark, table, fp, lambda t=table, b=batch: merge_upsert(spark.table(t), b))
+        ledger.set(f"applied:{raw}", ",".join([*applied, fp]))
 
     builders = {
-        "dim_customers": lambda r: star.dim_customers(r["raw_customers"]),
-        "dim_products": lambda r: star.dim_products(r["raw_products"]),
-        "fct_orders": lambda r: star.fct_orders(r["raw_orders"]),
-        "fct_order_items": lambda r: star.fct_order_items(r["raw_order_items"]),
-        "customer_lifetime_value": lambda r: marts.customer_lifetime_value(r["dim_customers"], r["fct_orders"]),
-        "product_performance": lambda r: marts.product_performance(r["dim_products"], r["fct_order_items"]),
+        "dim_customers": lambda r: star.dim_customers(r.raw_customers),
+        "dim_products": lambda r: star.dim_products(r.raw_products),
+        "fct_orders": lambda r: star.fct_orders(r.raw_orders),
+        "fct_order_items": lambda r: star.fct_order_items(r.raw_order_items),
     }
-    for table, deps in DEPENDS_ON.items():
+    changed: set[str] = set()
+    for table, build in builders.items():
         want = _version(ledger, table)
         if ledger.get(f"built:{table}") == want:
             continue
-        current = stored_relations(spark, names)
-        inputs = {d: getattr(current, d) for d in deps}
-        if table == "unsold_products":
-            materialize_view(
-                spark,
-                names.analytics("unsold_products"),
-                unsold_products_view_sql(
-                    names.modeled(spark, "dim_products"), names.modeled(spark, "fct_order_items"), as_of
-                ),
-            )
-        else:
-            target = names.analytics(table) if table in ("customer_lifetime_value", "product_performance") else (
-                names.modeled(spark, table)
-            )
-            materialize_table(builders[table](inputs), target)
+        materialize_table(build(stored_relations(spark, names)), names.modeled(spark, table))
         changed.add(table)
         ledger.set(f"built:{table}", want)
+    for mart in KEYED_MARTS:
+        if update_keyed_mart(spark, ledger, names, mart):
+            changed.add(mart)
+        ledger.set(f"built:{mart}", _version(ledger, mart))
+    if ledger.get("built:unsold_products") != _version(ledger, "unsold_products"):
+        sql = unsold_products_view_sql(
+            names.modeled(spark, "dim_products"), names.modeled(spark, "fct_order_items"), as_of
+        )
+        materialize_view(spark, names.analytics("unsold_products"), sql)
+        changed.add("unsold_products")
+        ledger.set("built:unsold_products", _version(ledger, "unsold_products"))
 
     stored = stored_relations(spark, names)
     report_table = names.analytics("quality_report")
-    pending = ledger.get("checks:pending")
-    if pending:
+    if ledger.get("checks:pending"):
         # A previous run stopped while replacing the report: rebuild it whole.
         materialize_table(quality.quality_report(stored), report_table)
         ledger.set("checks:pending", "")
     elif changed:
-        tables = changed
-        ledger.set("checks:pending", ",".join(sorted(tables)))
-        fresh = quality.quality_report_for(stored, tables)
+        ledger.set("checks:pending", ",".join(sorted(changed)))
+        fresh = quality.quality_report_for(stored, changed)
+        recomputed_custom = [c for c, ins in quality.CUSTOM_CHECK_INPUTS.items() if set(ins) & changed]
         kept = spark.table(report_table).where(
-            ~F.col("table_name").isin(sorted(tables)) | F.col("column_name").isNull()
+            (~F.col("table_name").isin(sorted(changed)) | F.col("column_name").isNull())
+            & ~(F.col("column_name").isNull() & F.col("check_name").isin(recomputed_custom))
         )
-        recomputed_custom = [c for c, ins in quality.CUSTOM_CHECK_INPUTS.items() if set(ins) & tables]
-        kept = kept.where(~(F.col("column_name").isNull() & F.col("check_name").isin(recomputed_custom)))
         materialize_table(kept.unionByName(fresh), report_table)
         ledger.set("checks:pending", "")
     return quality.table_report(stored, spark.table(report_table))

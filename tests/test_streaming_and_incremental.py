@@ -119,7 +119,9 @@ def test_incremental_refresh_recovers_a_half_written_raw_table(spark, sf001):
     # staging, the target holds only part of its rows and the ledger has not recorded the batch.
     fp = incremental.fingerprint(spark, source_path(batches, "order_updates"))
     table = inc.raw("orders")
-    merged = merge_upsert(spark.table(table), Sources(spark, batches).order_updates)
+    batch = Sources(spark, batches).order_updates
+    incremental.store_affected_keys(spark, inc, "raw_orders", fp, batch)
+    merged = merge_upsert(spark.table(table), batch)
     merged.write.mode("overwrite").format("parquet").saveAsTable(f"{table}__next_{fp}")
     half = spark.table(table).where(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
     half.write.mode("overwrite").format("parquet").saveAsTable("crash_raw.orders_half")
