@@ -36,6 +36,7 @@ from emporium.plans.warehouse import (
 )
 from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view
+from emporium.session import checkpoint_dir
 from emporium.sources import reload
 from emporium.sources.tables import FrameSources, Sources
 from emporium.streaming import changes
@@ -455,14 +456,19 @@ def synthetic_shop_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("t").count().collect()
     )
     sizes = {r["t"]: r["count"] for r in counts}
-    tables = synthetic.generate_dataset(
-        spark,
-        customers=sizes.get("customers", 0),
-        orders=sizes.get("orders", 0),
-        products=sizes.get("products", 0),
-        seed=SAMPLE_SEED,
-        as_of=PINNED_AS_OF,
+    seed, db = SAMPLE_SEED, "synthetic"
+    checkpoint_dir(spark)
+    customers = materialize_table(
+        synthetic.generate_customers(spark, sizes.get("customers", 0), seed, PINNED_AS_OF), f"{db}.customers"
     )
-    stored = {name: materialize_table(df, f"synthetic.{name}") for name, df in tables.items()}
+    products = materialize_table(
+        synthetic.generate_products(spark, sizes.get("products", 0), seed, PINNED_AS_OF), f"{db}.products"
+    )
+    # Order headers feed both the lines and the order totals; checkpointing them once
+    # keeps their sampling and numbering from running twice.
+    headers = synthetic.generate_orders(customers, sizes.get("orders", 0), seed, PINNED_AS_OF).checkpoint()
+    items = materialize_table(synthetic.generate_order_items(headers, products, seed), f"{db}.order_items")
+    orders = materialize_table(synthetic.orders_with_totals(headers, items), f"{db}.customer_orders")
+    stored = {"customers": customers, "products": products, "customer_orders": orders, "order_items": items}
     generated = build_relations(FrameSources(stored), as_of=PINNED_AS_OF, with_batches=False)
     return quality.table_report(generated, quality.quality_report(generated))

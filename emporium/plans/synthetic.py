@@ -204,9 +204,13 @@ def generate_dataset(
     p = generate_products(spark, products, seed, as_of)
     headers = generate_orders(c, orders, seed, as_of)
     items = generate_order_items(headers, p, seed)
+    return {"customers": c, "products": p, "customer_orders": orders_with_totals(headers, items), "order_items": items}
+
+
+def orders_with_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Order rows with ``total_amount`` summed from their lines, in the source column order."""
     totals = items.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price_at_purchase")).cast("decimal(10,2)").alias(
             "total_amount"))
-    o = headers.join(totals, headers["id"] == totals["order_id"]).select(
+    return headers.join(totals, headers["id"] == totals["order_id"]).select(
         "id", "customer_id", "status", "total_amount", "created_at", "updated_at")
-    return {"customers": c, "products": p, "customer_orders": o, "order_items": items}
