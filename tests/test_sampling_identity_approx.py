@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.functions import text_key
@@ -14,8 +15,13 @@ from emporium.sources.tables import Sources
 from tests.builders import customers, d, ts
 
 
-def test_exact_sample_size_and_reproducibility(spark, sf001):
-    people = Sources(spark, sf001).customers
+@pytest.fixture(params=["sf0.01", "odd"])
+def snapshot(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_exact_sample_size_and_reproducibility(spark, snapshot):
+    people = Sources(spark, snapshot).customers
     n = people.count()
     first = sample_exact(people, 0.8, seed=7)
     ids = [r.id for r in first.collect()]
@@ -76,8 +82,8 @@ def _components_brute_force(rows):
     return {cid: (min(m), len(m)) for m in clusters.values() for cid in m}
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
-    raw = jobs.relations(spark, sf001).raw_customers
+def test_identity_clusters_match_union_find(spark, snapshot):
+    raw = jobs.relations(spark, snapshot).raw_customers
     # Made-up accounts chained by a shared email and a shared name and city.
     extra = customers(
         spark,
@@ -103,8 +109,8 @@ def test_text_key_ignores_case_and_surrounding_space(spark):
     assert keys[0] == keys[1] != keys[2]
 
 
-def test_approximate_counts_within_five_percent(spark, sf001):
-    r = jobs.relations(spark, sf001)
+def test_approximate_counts_within_five_percent(spark, snapshot):
+    r = jobs.relations(spark, snapshot)
     exact = {p.product_id: p.order_count for p in r.product_performance.collect()}
     approx = {p.product_id: p.approx_orders for p in
               approximate.approx_distinct_orders_per_product(r.dim_products, r.fct_order_items).collect()}
@@ -122,8 +128,8 @@ def test_approximate_counts_within_five_percent(spark, sf001):
         assert (value == 0) if n == 0 else abs(value - n) <= 0.05 * n
 
 
-def test_quantiles_have_rank_within_one_percent(spark, sf001):
-    orders = jobs.relations(spark, sf001).fct_orders
+def test_quantiles_have_rank_within_one_percent(spark, snapshot):
+    orders = jobs.relations(spark, snapshot).fct_orders
     values = sorted(float(r.total_amount) for r in orders.collect())
     n = len(values)
     for row in approximate.approx_order_value_quantiles(orders).collect():
