@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.operators.merge import merge_upsert
@@ -134,3 +135,36 @@ def test_incremental_refresh_recovers_a_half_written_raw_table(spark, sf001):
         assert _rows(spark.table(inc.raw(raw))) == _rows(spark.table(full.raw(raw)))
     for table_name in ("customer_lifetime_value", "product_performance", "quality_report"):
         assert _rows(spark.table(inc.analytics(table_name))) == _rows(spark.table(full.analytics(table_name)))
+
+
+def test_stream_upsert_recovers_from_a_stop_mid_overwrite(spark, sf001, monkeypatch):
+    import emporium.streaming.upsert as upsert_module
+
+    work = tempfile.mkdtemp(prefix="stream-crash-", dir="/tmp")
+    arriving, staged = os.path.join(work, "arriving"), os.path.join(work, "all")
+    os.makedirs(arriving)
+    os.makedirs(staged)
+    files = _split_batch(sf001, "order_updates", 3, staged)
+    shutil.copy2(files[0], arriving)
+    state = os.path.join(work, "state")
+    kwargs = dict(max_files_per_trigger=1, batch_dir=arriving)
+    changes.stream_changes(spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs)
+
+    original = upsert_module.overwrite_partitions
+
+    def half_then_stop(df, table):
+        # Write half of the staged rows, leaving the touched buckets damaged, then stop.
+        original(df.where(F.pmod(F.xxhash64(F.lit("half"), "id"), F.lit(2)) == 0), table)
+        raise RuntimeError("stopped while overwriting")
+
+    for f in files[1:]:
+        shutil.copy2(f, arriving)
+    monkeypatch.setattr(upsert_module, "overwrite_partitions", half_then_stop)
+    with pytest.raises(Exception, match="stopped while overwriting"):
+        changes.stream_changes(spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs)
+    monkeypatch.setattr(upsert_module, "overwrite_partitions", original)
+    upsert = changes.stream_changes(
+        spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs
+    )
+    s = Sources(spark, sf001)
+    assert _rows(upsert.current()) == _rows(merge_upsert(s.orders, s.order_updates))
