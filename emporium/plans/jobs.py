@@ -167,15 +167,28 @@ def unsold_products_have_no_sales(spark: SparkSession, source_dir: str) -> DataF
     return _check_row(quality.unsold_products_have_no_sales(r.unsold_products, r.fct_order_items))
 
 
+def publish_warehouse(spark: SparkSession, source_dir: str, names: TableNames = NAMES, as_of=PINNED_AS_OF):
+    """Build and store the whole warehouse from one snapshot and record it in the refresh ledger.
+
+    Checks that read every relation run over these stored tables: evaluated
+    lazily, each of their branches would recompute the merges from the
+    extracts.
+    """
+    stored = publish(spark, Sources(spark, source_dir), names, as_of)
+    incremental.record_full_build(spark, source_dir, names)
+    return stored
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 49 checks over the warehouse, stored as ``analytics.quality_report``."""
-    report = quality.quality_report(relations(spark, source_dir))
+    """All 49 checks over the stored warehouse, stored as ``analytics.quality_report``."""
+    report = quality.quality_report(publish_warehouse(spark, source_dir))
     return materialize_table(report, NAMES.analytics("quality_report"))
 
 
 def quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offending rows behind each failing check, for tracing bad records."""
-    return quality.quality_violations(relations(spark, source_dir))
+    """Offending rows behind each failing check, stored as ``analytics.quality_violations`` for tracing."""
+    listing = quality.quality_violations(publish_warehouse(spark, source_dir))
+    return materialize_table(listing, NAMES.analytics("quality_violations"))
 
 
 # Whole job -------------------------------------------------------------------------------
@@ -192,9 +205,8 @@ def refresh_warehouse(
     Every step fully replaces its tables from the same inputs, so a rerun
     after a stop at any point converges to the same stored tables.
     """
-    stored = publish(spark, Sources(spark, source_dir), names, as_of)
+    stored = publish_warehouse(spark, source_dir, names, as_of)
     report = materialize_table(quality.quality_report(stored), names.analytics("quality_report"))
-    incremental.record_full_build(spark, source_dir, names)
     return quality.table_report(stored, report)
 
 
