@@ -299,8 +299,9 @@ def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, as extracted, whose order or product resolves to nothing after merging."""
     r = relations(spark, source_dir)
-    return reports.orphan_order_lines(r.raw_order_items, r.raw_orders, r.raw_products)
+    return reports.orphan_order_lines(Sources(spark, source_dir).order_items, r.raw_orders, r.raw_products)
 
 
 def duplicate_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,8 +309,14 @@ def duplicate_email_customers(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recency, frequency and monetary scores and a marketing segment per customer."""
-    return segments.customer_value_segments(relations(spark, source_dir).customer_lifetime_value, PINNED_AS_OF)
+    """Recency, frequency and monetary scores and a marketing segment per customer.
+
+    The lifetime values are read twice (quintile thresholds, then scores), so
+    they are checkpointed once rather than recomputed from the orders.
+    """
+    checkpoint_dir(spark)
+    clv = relations(spark, source_dir).customer_lifetime_value.checkpoint()
+    return segments.customer_value_segments(clv, PINNED_AS_OF)
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
