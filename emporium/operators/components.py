@@ -5,7 +5,10 @@ the same normalised email). Instead of emitting every pair inside a group, the
 graph is kept bipartite: node -> group memberships. Each round sends every
 node's current label to its groups (min per group, combined map-side) and
 every group's label back to its members (min per node); labels are the
-smallest node id reachable so far. Rounds repeat until no label changes.
+smallest node id reachable so far. Each round then lets every node adopt
+its label's own label (pointer jumping), which is still a node of the same
+component, so labels travel along long chains in logarithmically many
+rounds instead of one link per round. Rounds repeat until no label changes.
 Each round's labels are checkpointed to the session's checkpoint directory,
 so lineage stays one round deep and a lost executor costs at most one round.
 """
@@ -34,11 +37,17 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         updated = labels.join(offered, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_moved"),
         )
-        updated = updated.checkpoint(eager=True)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
+        parents = updated.select(F.col("node").alias("label"), F.col("label").alias("_parent_label"))
+        jumped = updated.join(parents, "label", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+            (F.col("_moved") | F.coalesce(F.col("_parent_label") < F.col("label"), F.lit(False))).alias("_moved"),
+        )
+        jumped = jumped.checkpoint(eager=True)
+        moved = jumped.where("_moved").limit(1).count()
+        labels = jumped.drop("_moved")
         if moved == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge within {max_rounds} rounds")

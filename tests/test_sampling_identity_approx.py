@@ -182,3 +182,16 @@ def test_segments_cover_every_customer_once(spark, sf001):
             assert all(1 <= s <= 5 for s in (r.r_score, r.f_score, r.m_score))
     buyers = sorted((r for r in rows if r.frequency > 0), key=lambda r: r.monetary)
     assert all(a.m_score <= b.m_score for a, b in zip(buyers, buyers[1:]))
+
+
+def test_identity_clusters_converge_on_long_chains(spark):
+    # Made-up accounts: account i shares an email with i+1 when i is even, and a name and
+    # city with i+1 when i is odd, so 300 accounts form one chain.
+    rows = []
+    for i in range(300):
+        email = f"pair{i // 2}@example.com"
+        name = f"Person {(i + 1) // 2}"
+        rows.append((f"acct-{i:04d}", email, name, None, "Springfield", ts("2024-01-01 00:00"), ts("2024-01-01 00:00")))
+    people = customers(spark, rows)
+    got = {(r.cluster_id, r.cluster_size) for r in identity.customer_identity_clusters(people).collect()}
+    assert got == {("acct-0000", 300)}
