@@ -331,6 +331,6 @@ def incremental_refresh(
             (~F.col("table_name").isin(sorted(changed)) | F.col("column_name").isNull())
             & ~(F.col("column_name").isNull() & F.col("check_name").isin(recomputed_custom))
         )
-        materialize_table(kept.unionByName(fresh), report_table)
+        materialize_table(kept.unionByName(fresh), report_table, replaces_input=True)
         ledger.set("checks:pending", "")
     return quality.table_report(stored, spark.table(report_table))

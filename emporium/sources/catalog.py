@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +25,16 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def materialize_table(df: DataFrame, name: str) -> DataFrame:
+def materialize_table(df: DataFrame, name: str, replaces_input: bool = False) -> DataFrame:
     """Store ``df`` as table ``name``, replacing it, and return the stored table.
 
-    If ``df`` reads the table it replaces, the rows are first written to a
-    staging table so that the target is never overwritten while it is read.
+    A table cannot be overwritten while it is read: when ``df`` reads the
+    table it replaces, pass ``replaces_input`` and the rows are first written
+    to a staging table, from which the target is then overwritten.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    if _reads_table(spark, df, name):
+    if replaces_input and spark.catalog.tableExists(name):
         staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").format("parquet").saveAsTable(staging)
         spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
@@ -44,22 +44,6 @@ def materialize_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _reads_table(spark: SparkSession, df: DataFrame, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type")
-    rows = location.collect()
-    if not rows:
-        return False
-    target = _uri_path(rows[0][0]).rstrip("/") + "/"
-    return any(_uri_path(f).startswith(target) for f in df.inputFiles())
-
-
-def _uri_path(location: str) -> str:
-    """Path part of a location URI, so ``file:/a`` and ``file:///a`` compare equal."""
-    return urlparse(location).path or location
-
-
 def materialize_tables(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
     """Store several independent DataFrames at once: ``{key: (df, table_name)}``.
 
