@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint directory of the session.
+    """The session's reliable checkpoint directory.
 
-    ``spark.checkpoint.dir`` names the cluster's shared folder and is used as
-    is. Only when it is unset is one derived under the catalog's warehouse
-    location, which is shared storage as well.
+    ``spark.checkpoint.dir`` names the cluster's shared folder. Where it is
+    unset, a session on one machine gets a temporary folder of its own; on a
+    cluster that would be lost with an executor, so the setting is required.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = os.path.join(warehouse, "_checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="emporium-checkpoints-")
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint directory and read back.
+
+    Later steps read the files instead of computing the rows again, survive
+    lost executors, and plan their joins by the size of the files.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
