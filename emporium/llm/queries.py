@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import simhash
+from emporium.llm import bpe, language, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -15,3 +17,32 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones.
+
+    The third whose id hashes to remainder 1 is held out to measure accuracy.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(remainder(3) == 1, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    found = language.identify_documents(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def remainder(divisor: int):
+    """The remainder of the CRC-32 of an id's decimal text, which splits rows for training and test."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    encoded = bpe.encode_documents(read(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
