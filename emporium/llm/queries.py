@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, language, simhash
+from emporium.llm import bpe, language, quality, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +46,22 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones.
+
+    The quarter whose id hashes to remainder 2 is held out to measure accuracy.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(4) == 2, F.lit(False))
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by its text and by the source and language section it stands in."""
+    docs = read(spark, folder, "documents")
+    model = quality.fit(docs, read(spark, folder, "labels"))
+    return quality.score_documents(docs, model).select("doc_id", "quality_score", "keep")
