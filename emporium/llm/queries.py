@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, language, quality, simhash, toxicity
+from emporium.llm import bpe, language, licenses, packing, privacy, quality, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,3 +65,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = quality.fit(docs, read(spark, folder, "labels"))
     return quality.score_documents(docs, model).select("doc_id", "quality_score", "keep")
+
+
+def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket and batch of every document."""
+    docs = read(spark, folder, "documents")
+    return packing.pack(docs.select("doc_id", packing.token_count("text").alias("length")), F.col("length")).drop("length")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return licenses.scan(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+#: Key of the surrogates in the registered job; keep a secret one for texts that leave the house.
+SURROGATE_KEY = "emporium"
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and the number of replacements."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    counted = docs.withColumn("n_entities", F.coalesce(F.size(privacy.entities("text")), F.lit(0)))
+    return privacy.replace_entities(counted, SURROGATE_KEY)
