@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, language, licenses, packing, privacy, quality, simhash, toxicity
+from emporium.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    licenses,
+    packing,
+    privacy,
+    quality,
+    simhash,
+    topk,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +98,14 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     counted = docs.withColumn("n_entities", F.coalesce(F.size(privacy.entities("text")), F.lit(0)))
     return privacy.replace_entities(counted, SURROGATE_KEY)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate component of every vector."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth one."""
+    vectors = read(spark, folder, "embeddings")
+    return topk.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)

@@ -99,6 +99,22 @@ def near_duplicates(
     )
 
 
+def deduplicate(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate component, that of the smallest ``doc_id``.
+
+    Rows that share an id are one document, of which one row stays. Rows
+    without an id all stay, as nothing tells them apart.
+    """
+    found = near_duplicates(docs, words=words, max_distance=max_distance).where("doc_id is not null")
+    first = F.max(F.col("doc_id") == F.col("component_id"))
+    ids = stored(found.groupBy("doc_id").agg(first.alias("first"), F.count("*").alias("rows")).where("rows > 1 or not first"))
+    repeated = ids.where("first").select("doc_id")
+    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        single = single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return single.select(docs.columns)
+
+
 def close_prints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``print`` values within ``max_distance`` bits.
 
