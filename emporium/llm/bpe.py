@@ -3,11 +3,11 @@
 The merge ranks are compiled into a finite-state transducer whose states are
 made when a text first needs them. It rests on two facts about BPE: the
 encoding of a prefix ends in exactly one token, and a sequence of tokens is an
-encoding exactly if each neighbouring pair encodes to itself. After each byte
-a state therefore holds the encodings of the few latest prefixes at which a
-longer token could still begin. What all of them agree on can no longer
-change and is emitted, so tokens leave after a lookahead of at most the
-longest token.
+encoding exactly if each neighbouring pair encodes to itself. A state therefore
+holds the last tokens of the few latest prefixes after which a longer token
+could still begin, and reading a byte gives the last token of the new prefix.
+What the encodings of all these prefixes share can no longer change and is
+emitted after a bounded lookahead.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Transitions and pieces kept in memory; beyond it they are forgotten and made again.
 CACHE_SIZE = 200_000
 _DECODE_CHUNK = 4096
+#: Bytes after which what is sure of a long piece is emitted.
+_LOOKAHEAD = 1024
+_BYTES = [bytes([i]) for i in range(256)]
 _BORDER = re.compile(r"\S(?= \S)")
 #: Pieces too long to be worth remembering.
 _LONG = re.compile(r".{64}", re.DOTALL).match
@@ -40,63 +43,84 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.names = {rank: token for token, rank in ranks.items()}
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
         self.borders: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
-        #: A state's transitions: byte -> (next state's transitions, emitted ids).
-        self.states: dict[tuple, dict] = {}
-        self.descriptions: dict[int, tuple] = {}
-        self.start = self._state((b"", (((), b""),)))
-        self.made = 0
+        self._forget()
 
-    def encode(self, piece: bytes) -> tuple[int, ...]:
+    def _forget(self) -> None:
+        #: Transitions: state * 256 + byte -> next state.
+        self.steps: dict[int, int] = {}
+        #: A state's number by its description, and by number the description and the last token's id and length.
+        self.numbers: dict[tuple, int] = {(b"", b""): 0}
+        self.descriptions: list[tuple] = [(b"", b"")]
+        self.lasts: list[tuple[int, int]] = [(0, 0)]
+
+    def encode(self, piece: bytes) -> list[int]:
         """The ids of ``piece``, as merging by rank gives them."""
-        if self.made > CACHE_SIZE:
-            self.states.clear()
-            self.descriptions.clear()
-            self.start = self._state((b"", (((), b""),)))
-            self.made = 0
-        state, out = self.start, []
+        if len(self.steps) > CACHE_SIZE:
+            self._forget()
+        steps, state = self.steps, 0
+        out: list[int] = []
+        passed: list[int] = []
         for byte in piece:
-            step = state.get(byte)
-            if step is None:
-                step = state[byte] = self._step(state, byte)
-                self.made += 1
-            state, emitted = step
-            if emitted:
-                out += emitted
-        pending, _ = self.descriptions[id(state)][1][-1]
-        return (*out, *pending)
-
-    def _state(self, description: tuple) -> dict:
-        """The transitions of the state: (recent bytes, encodings of the latest prefixes).
-
-        The recent bytes are the longest suffix that begins some longer token.
-        The encodings, from the prefix before those bytes to the whole, are
-        the ids not yet emitted and the last token.
+            state = steps.get(state << 8 | byte) or self._step(state, byte)
+            passed.append(state)
+            if len(passed) > _LOOKAHEAD:
+                passed = self._emit(passed, len(self.descriptions[state][0]), out)
+        self._emit(passed, 0, out)
+        return out
+
+    def _emit(self, passed: list[int], open_bytes: int, out: list[int]) -> list[int]:
+        """Append the ids that no later byte can change; the states after them are returned.
+
+        A later token begins after one of the latest ``open_bytes`` prefixes
+        or the whole. What the encodings of all these share is sure.
+        """
+        ends = set(range(len(passed) - open_bytes, len(passed) + 1))
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - self.lasts[passed[end - 1]][1])
+        (sure,) = ends
+        ids, end = [], sure
+        while end:
+            token, length = self.lasts[passed[end - 1]]
+            ids.append(token)
+            end -= length
+        ids.reverse()
+        out += ids
+        return passed[sure:]
+
+    def _step(self, state: int, byte: int) -> int:
+        """Make a transition.
+
+        A state is described by its recent bytes, which are the longest suffix
+        that begins some longer token, and by the last tokens of the prefixes
+        before, between and after these bytes. Where no longer token can
+        begin, the last token does not matter and is left out.
         """
-        state = self.states.get(description)
-        if state is None:
-            state = self.states[description] = {}
-            self.descriptions[id(state)] = description
-        return state
-
-    def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        recent, prefixes = self.descriptions[id(state)]
-        recent += bytes([byte])
-        for begin in range(len(recent)):
-            token = recent[begin:]
-            ids, last = prefixes[begin]
-            if token in self.ranks and (not last or self._neighbours(last, token)):
-                prefixes += (((*ids, self.ranks[token]), token),)
-                break
-        while recent and recent not in self.starts:
-            recent, prefixes = recent[1:], prefixes[1:]
-        first, sure = prefixes[0][0], 0
-        while sure < len(first) and all([ids[sure : sure + 1] == first[sure : sure + 1] for ids, _ in prefixes]):
-            sure += 1
-        if sure:
-            prefixes = tuple([(ids[sure:], last) for ids, last in prefixes])
-        return self._state((recent, prefixes)), first[:sure]
+        recent, *before = self.descriptions[state]
+        recent += _BYTES[byte]
+        for begin, last in enumerate(before):
+            if last is not None:
+                token = recent[begin:]
+                rank = self.ranks.get(token)
+                if rank is not None and (not last or self._neighbours(last, token)):
+                    break
+        starts, begin = self.starts, 0
+        while begin < len(recent) and recent[begin:] not in starts:
+            begin += 1
+        recent = recent[begin:]
+        kept = [last if recent[i:] in starts else None for i, last in enumerate(before[begin:])]
+        description = (recent, *kept, self.names[rank])
+        following = self.numbers.get(description)
+        if following is None:
+            following = self.numbers[description] = len(self.descriptions)
+            self.descriptions.append(description)
+            self.lasts.append((rank, len(token)))
+        self.steps[state << 8 | byte] = following
+        return following
 
     def _neighbours(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay as they are when encoded together.
@@ -144,7 +168,7 @@ class Encoder:
     def __init__(self, rank_lines: bytes):
         self.transducer = Transducer(parse_ranks(rank_lines))
         self.pattern = regex.compile(PATTERN)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``."""
