@@ -1,9 +1,8 @@
 """Next-period demand per product from a linear trend over daily sales.
 
-Daily units per product are summed by order creation date over a trailing
-window of ``history_days`` days before ``as_of``. A least-squares line
-y = a + b t is fitted per product over all days of the window, days without
-sales counting as zero. The zero days need no rows: sums over t and t^2 are
+Daily units per product are summed by order creation date, from the shop's
+first sale to the day before ``as_of``. A least-squares line y = a + b t is
+fitted per product over all these days, days without sales counting as zero. The zero days need no rows: sums over t and t^2 are
 closed forms, and only days with sales contribute to the sums of y and t*y,
 so the fit is one map-side-combined aggregation per product. The forecast is
 the line summed over the next ``horizon_days`` days, floored at zero.
@@ -40,11 +39,12 @@ def product_demand_forecast(
     fct_orders: DataFrame,
     fct_order_items: DataFrame,
     as_of: datetime | str | None = None,
-    history_days: int = 90,
     horizon_days: int = 30,
 ) -> DataFrame:
     """Per product: history totals, fitted daily level and trend, and forecast units for the horizon."""
     clock = as_of_column(as_of)
+    first = fct_orders.agg(F.datediff(clock.cast("date"), F.min("created_at").cast("date"))).first()[0]
+    history_days = max(2, first or 0)
     n = float(history_days)
     h = float(horizon_days)
     sum_t = n * (n - 1) / 2

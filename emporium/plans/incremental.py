@@ -1,253 +1,150 @@
-"""Incremental refresh: apply change batches to an already built warehouse.
-
-A small ledger table records the base snapshot, the batches applied to each
-raw table, per derived table the version of its inputs when it was last
-built, and per mart the batches it has absorbed. A run:
-
-1. builds the warehouse from the base extracts alone when the ledger is
-   missing or names another snapshot;
-2. for every batch the ledger does not list, stores the keys the batch
-   affects (customers for customer and order batches, products for product
-   batches; for orders both the old and the new customer of a changed
-   order), then merges the batch into its raw table and records it;
-3. rebuilds the dimensions and facts whose input version changed, and
-   updates the two marts by key: rows of affected customers or products are
-   recomputed from the facts of those keys only (semi joins against the
-   affected keys) and replace their old rows; other rows are kept;
-4. re-runs the checks of changed tables only and keeps the stored report
-   rows of the others.
-
-Tables that a step both reads and replaces (raw tables, marts) are replaced
-through a staging table named after the step, which enters the catalog only
-once complete; a rerun after a stop finishes from the staged rows. Every
-step is recorded after it completes and is idempotent, so a stop at any
-point followed by a rerun reaches the same end state as a full build over
-all inputs.
+"""Incremental refresh: rebuild only the tables whose inputs changed.
+
+Every stored table carries the version of its inputs as a property, published
+in the same step as its rows: for a raw table the identity of its extract and
+change batch, for any other table the versions of the tables it is built from.
+A refresh compares these properties with what the snapshot calls for and
+rebuilds what differs. There is no separate record of progress that could
+disagree with the tables, so a stop at any point, or another job replacing one
+of the tables, only leaves tables whose version is not the wanted one.
+
+A raw table that holds the extract without changes has the batch merged into
+it; any other outdated one is built from the extracts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emporium.operators.merge import merge_upsert
-from emporium.plans import marts, quality, star
+from emporium.plans import quality
 from emporium.plans.warehouse import (
     RAW_TABLES,
+    Relations,
     TableNames,
-    publish,
+    load_raw_order_items,
+    mart_layer,
+    modeled_layer,
     stored_relations,
     unsold_products_view_sql,
 )
-from emporium.sources.catalog import materialize_table, materialize_view
+from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view, table_property
 from emporium.sources.tables import Sources, source_path
 
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("entry", T.StringType()), T.StructField("value", T.StringType())]
-)
+INPUTS, CHECKED = "emporium.inputs", "emporium.checked"
 
-# Raw table -> the base extract it starts from and the change batch merged into it.
-BATCH_FOR = {
+# Raw table -> the extract it starts from and the change batch merged into it.
+EXTRACTS = {
     "raw_customers": ("customers", "customer_updates"),
     "raw_products": ("products", "product_updates"),
     "raw_orders": ("customer_orders", "order_updates"),
+    "raw_order_items": ("order_items", None),
 }
 
-# Derived table -> the relations it is built from, in build order.
-DEPENDS_ON = {
+# Layers after the raw one, in build order: table -> the tables it is built from.
+MODELED = {
     "dim_customers": ["raw_customers"],
     "dim_products": ["raw_products"],
     "fct_orders": ["raw_orders"],
     "fct_order_items": ["raw_order_items"],
+}
+MARTS = {
     "customer_lifetime_value": ["dim_customers", "fct_orders"],
     "product_performance": ["dim_products", "fct_order_items"],
-    "unsold_products": ["dim_products", "fct_order_items"],
-}
-
-# Mart -> its key and the raw tables whose batches it absorbs by key.
-KEYED_MARTS = {
-    "customer_lifetime_value": ("customer_id", ["raw_customers", "raw_orders"]),
-    "product_performance": ("product_id", ["raw_products"]),
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path``: names, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
-
-class Ledger:
-    """Key-value progress records stored as a small catalog table."""
-
-    def __init__(self, spark: SparkSession, table: str):
-        self.spark = spark
-        self.table = table
-        self.entries: dict[str, str] = {}
-        if spark.catalog.tableExists(table):
-            self.entries = {r["entry"]: r["value"] for r in spark.table(table).collect()}
-
-    def get(self, key: str) -> str | None:
-        return self.entries.get(key)
-
-    def set(self, key: str, value: str) -> None:
-        self.entries[key] = value
-        self._store()
-
-    def reset(self, entries: dict[str, str]) -> None:
-        self.entries = dict(entries)
-        self._store()
-
-    def _store(self) -> None:
-        rows = sorted(self.entries.items())
-        df = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.table)
-
-
-def _list(value: str | None) -> list[str]:
-    return [x for x in (value or "").split(",") if x]
-
-
-def _version(ledger: Ledger, relation: str) -> str:
-    """Input version of a relation: its applied batches, or its inputs' versions."""
-    if relation in RAW_TABLES:
-        return ledger.get(f"applied:{relation}") or "base"
-    parts = [f"{d}={_version(ledger, d)}" for d in DEPENDS_ON[relation]]
-    return hashlib.sha256(";".join(parts).encode()).hexdigest()[:16]
-
-
-def snapshot_id(spark: SparkSession, source_dir: str) -> str:
-    """Identity of the four base extracts of a snapshot folder."""
-    bases = ("customers", "products", "customer_orders", "order_items")
-    return json.dumps({n: fingerprint(spark, source_path(source_dir, n)) for n in bases}, sort_keys=True)
-
-
-def _absorbed(ledger: Ledger, mart: str) -> list[str]:
-    """Every batch applied to the raw tables a keyed mart absorbs."""
-    return [fp for raw in KEYED_MARTS[mart][1] for fp in _list(ledger.get(f"applied:{raw}"))]
+def path_version(spark: SparkSession, path: str) -> str | None:
+    """Identity of a file or folder: total size, number of files and time of change; None if it is missing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    summary = fs.getContentSummary(hadoop_path)
+    changed = fs.getFileStatus(hadoop_path).getModificationTime()
+    return f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}"
 
 
-def record_full_build(spark: SparkSession, source_dir: str, names: TableNames, batch_dir: str | None = None) -> None:
-    """Record in the ledger that the warehouse was just built from the base extracts and all batches."""
-    batch_dir = batch_dir or source_dir
-    ledger = Ledger(spark, names.raw("refresh_ledger"))
-    entries = {"base": snapshot_id(spark, source_dir), "built:base": "done"}
-    for raw, (_, batch_name) in BATCH_FOR.items():
-        if path_exists(spark, source_path(batch_dir, batch_name)):
-            entries[f"applied:{raw}"] = fingerprint(spark, source_path(batch_dir, batch_name))
-    ledger.entries = entries
-    for t in DEPENDS_ON:
-        entries[f"built:{t}"] = _version(ledger, t)
-    for mart in KEYED_MARTS:
-        entries[f"absorbed:{mart}"] = ",".join(_absorbed(ledger, mart))
-    ledger.reset(entries)
+def _digest(*parts: str | None) -> str:
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:16]
 
 
-def replace_via_staging(spark: SparkSession, table: str, step: str, compute: Callable[[], DataFrame]) -> None:
-    """Replace ``table`` by ``compute()`` so that a stop at any point can be resumed.
-
-    The new rows are first stored complete in a staging table named after the
-    step (a table enters the catalog only once its data is written); only
-    then is the target overwritten from it. A rerun that finds the staging
-    table finishes the overwrite from the staged rows instead of computing
-    again from a target that may be half-written.
-    """
-    staging = f"{table}__next_{step}"
-    if not spark.catalog.tableExists(staging):
-        compute().write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(table)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-
-
-def affected_keys_table(names: TableNames, raw: str, fp: str) -> str:
-    return names.raw(f"affected_{raw}_{fp}")
-
-
-def store_affected_keys(spark: SparkSession, names: TableNames, raw: str, fp: str, batch: DataFrame) -> None:
-    """Store, before the merge, the mart keys a batch affects (one column ``key``).
+def bring_up_to_date(
+    spark: SparkSession,
+    source_dir: str,
+    names: TableNames,
+    as_of: datetime | str | None,
+    batch_dir: str | None = None,
+    rebuild: bool = False,
+) -> tuple[Relations, dict[str, str]]:
+    """Store every table whose inputs changed (all with ``rebuild``); return the relations and their versions.
 
-    Customer and product batches affect their own ids; an order batch
-    affects the customer of each changed order before and after the change.
+    ``batch_dir`` holds the change batches, by default ``source_dir``; missing
+    batches are left out.
     """
-    table = affected_keys_table(names, raw, fp)
-    if spark.catalog.tableExists(table):
-        return
-    ids = batch.select("id").where(F.col("id").isNotNull()).distinct()
-    if raw == "raw_orders":
-        old = spark.table(names.raw("orders")).join(ids, "id", "left_semi").select("customer_id")
-        keys = batch.select("customer_id").unionByName(old).where(F.col("customer_id").isNotNull())
-        keys = keys.select(F.col("customer_id").alias("key")).distinct()
-    else:
-        keys = ids.select(F.col("id").alias("key"))
-    keys.write.mode("overwrite").format("parquet").saveAsTable(table)
-
-
-def _mart_for(mart: str, keys: DataFrame | None, stored) -> DataFrame:
-    """The mart's rows for ``keys`` (all rows when ``keys`` is None) from the stored star schema."""
-    if mart == "customer_lifetime_value":
-        dim, fact, key = stored.dim_customers, stored.fct_orders, "customer_id"
-    else:
-        dim, fact, key = stored.dim_products, stored.fct_order_items, "product_id"
-    if keys is not None:
-        k = keys.select(F.col("key").alias(key))
-        dim, fact = dim.join(k, key, "left_semi"), fact.join(k, key, "left_semi")
-    if mart == "customer_lifetime_value":
-        return marts.customer_lifetime_value(dim, fact)
-    return marts.product_performance(dim, fact)
-
-
-def update_keyed_mart(spark: SparkSession, ledger: Ledger, names: TableNames, mart: str) -> bool:
-    """Bring a keyed mart up to date by key; fall back to a full rebuild when its history is unknown."""
-    key = KEYED_MARTS[mart][0]
-    table = names.analytics(mart)
-    wanted = _absorbed(ledger, mart)
-    absorbed = ledger.get(f"absorbed:{mart}")
-    if absorbed is not None and set(_list(absorbed)) == set(wanted):
-        return False
-    stored = stored_relations(spark, names)
-    step = hashlib.sha256(",".join(sorted(wanted)).encode()).hexdigest()[:16]
-    if absorbed is None or not spark.catalog.tableExists(table):
-        replace_via_staging(spark, table, step, lambda: _mart_for(mart, None, stored))
+    extracts, batches = Sources(spark, source_dir), Sources(spark, batch_dir or source_dir)
+    versions: dict[str, str] = {}
+
+    def outdated(relation: str, table: str, version: str) -> bool:
+        versions[relation] = version
+        return rebuild or table_property(spark, table, INPUTS) != version
+
+    def store(built: dict[str, tuple[DataFrame, str]]) -> None:
+        materialize_tables({k: (df, table, {INPUTS: versions[k]}) for k, (df, table) in built.items()})
+
+    raw = {}
+    for relation, (base, batch) in EXTRACTS.items():
+        table = names.raw(RAW_TABLES[relation])
+        identity = path_version(spark, source_path(source_dir, base))
+        change = batch and path_version(spark, source_path(batch_dir or source_dir, batch))
+        if outdated(relation, table, _digest(identity, change)):
+            if batch is None:
+                rows = load_raw_order_items(extracts.order_items)
+            elif change is None:
+                rows = extracts.table(base)
+            elif not rebuild and table_property(spark, table, INPUTS) == _digest(identity, None):
+                rows = merge_upsert(spark.table(table), batches.table(batch))
+            else:
+                rows = merge_upsert(extracts.table(base), batches.table(batch))
+            raw[relation] = (rows, table)
+    store(raw)
+
+    stored = {k: spark.table(names.raw(v)) for k, v in RAW_TABLES.items()}
+    layers = [
+        (MODELED, modeled_layer, lambda k: names.modeled(spark, k)),
+        (MARTS, lambda r: mart_layer(r, as_of), names.analytics),
+    ]
+    for layer, build, name_of in layers:
+        built = build(stored)
+        stale = [k for k, of in layer.items() if outdated(k, name_of(k), _digest(*[versions[i] for i in of]))]
+        store({k: (built[k], name_of(k)) for k in stale})
+        stored |= {k: spark.table(name_of(k)) for k in layer}
+    items, products = names.modeled(spark, "fct_order_items"), names.modeled(spark, "dim_products")
+    materialize_view(spark, names.analytics("unsold_products"), unsold_products_view_sql(products, items, as_of))
+    versions["unsold_products"] = _digest(versions["dim_products"], versions["fct_order_items"], str(as_of))
+    return stored_relations(spark, names), versions
+
+
+def refresh_report(spark: SparkSession, stored: Relations, versions: dict[str, str], names: TableNames) -> DataFrame:
+    """Run the checks of tables that changed since the stored report and keep its other rows."""
+    table = names.analytics("quality_report")
+    checked = json.loads(table_property(spark, table, CHECKED) or "{}")
+    changed = {k for k, version in versions.items() if checked.get(k) != version}
+    if not checked:
+        report = quality.quality_report(stored)
+    elif changed:
+        again = [check for check, inputs in quality.CUSTOM_CHECK_INPUTS.items() if set(inputs) & changed]
+        on_column = F.col("column_name").isNotNull()
+        kept = (on_column & ~F.col("table_name").isin(*changed)) | (~on_column & ~F.col("check_name").isin(*again))
+        report = spark.table(table).where(kept).unionByName(quality.quality_report_for(stored, changed))
     else:
-        fresh = [fp for fp in wanted if fp not in set(_list(absorbed))]
-        parts = [
-            spark.table(affected_keys_table(names, raw, fp))
-            for raw in KEYED_MARTS[mart][1]
-            for fp in _list(ledger.get(f"applied:{raw}"))
-            if fp in fresh
-        ]
-        keys = parts[0]
-        for p in parts[1:]:
-            keys = keys.unionByName(p)
-        keys = keys.distinct()
-
-        def compute() -> DataFrame:
-            current = spark.table(table)
-            kept = current.join(keys.select(F.col("key").alias(key)), key, "left_anti")
-            return kept.unionByName(_mart_for(mart, keys, stored))
-
-        replace_via_staging(spark, table, step, compute)
-    ledger.set(f"absorbed:{mart}", ",".join(wanted))
-    return True
+        return spark.table(table)
+    return materialize_table(report, table, {CHECKED: json.dumps(versions)})
 
 
 def incremental_refresh(
@@ -257,80 +154,7 @@ def incremental_refresh(
     as_of: datetime | str | None = None,
     batch_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the warehouse up to date with the change batches; return the per-table summary.
-
-    ``source_dir`` holds the base extracts, ``batch_dir`` (default the same
-    folder) the change batches; batches not present yet are skipped.
-    """
+    """Bring the warehouse up to date with the extracts and change batches; return the per-table summary."""
     names = names or TableNames()
-    batch_dir = batch_dir or source_dir
-    sources = Sources(spark, source_dir)
-    batches = Sources(spark, batch_dir)
-    ledger = Ledger(spark, names.raw("refresh_ledger"))
-    base_id = snapshot_id(spark, source_dir)
-    if ledger.get("base") != base_id or ledger.get("built:base") != "done":
-        publish(spark, sources, names, as_of, with_batches=False)
-        report = quality.quality_report(stored_relations(spark, names))
-        materialize_table(report, names.analytics("quality_report"))
-        ledger.reset({"base": base_id, "built:base": "done"})
-        for t in DEPENDS_ON:
-            ledger.set(f"built:{t}", _version(ledger, t))
-        for mart in KEYED_MARTS:
-            ledger.set(f"absorbed:{mart}", "")
-
-    for raw, (_, batch_name) in BATCH_FOR.items():
-        if not path_exists(spark, source_path(batch_dir, batch_name)):
-            continue
-        fp = fingerprint(spark, source_path(batch_dir, batch_name))
-        applied = _list(ledger.get(f"applied:{raw}"))
-        if fp in applied:
-            continue
-        batch = batches.table(batch_name)
-        store_affected_keys(spark, names, raw, fp, batch)
-        table = names.raw(RAW_TABLES[raw])
-        replace_via_staging(spark, table, fp, lambda t=table, b=batch: merge_upsert(spark.table(t), b))
-        ledger.set(f"applied:{raw}", ",".join([*applied, fp]))
-
-    builders = {
-        "dim_customers": lambda r: star.dim_customers(r.raw_customers),
-        "dim_products": lambda r: star.dim_products(r.raw_products),
-        "fct_orders": lambda r: star.fct_orders(r.raw_orders),
-        "fct_order_items": lambda r: star.fct_order_items(r.raw_order_items),
-    }
-    changed: set[str] = set()
-    for table, build in builders.items():
-        want = _version(ledger, table)
-        if ledger.get(f"built:{table}") == want:
-            continue
-        materialize_table(build(stored_relations(spark, names)), names.modeled(spark, table))
-        changed.add(table)
-        ledger.set(f"built:{table}", want)
-    for mart in KEYED_MARTS:
-        if update_keyed_mart(spark, ledger, names, mart):
-            changed.add(mart)
-        ledger.set(f"built:{mart}", _version(ledger, mart))
-    if ledger.get("built:unsold_products") != _version(ledger, "unsold_products"):
-        sql = unsold_products_view_sql(
-            names.modeled(spark, "dim_products"), names.modeled(spark, "fct_order_items"), as_of
-        )
-        materialize_view(spark, names.analytics("unsold_products"), sql)
-        changed.add("unsold_products")
-        ledger.set("built:unsold_products", _version(ledger, "unsold_products"))
-
-    stored = stored_relations(spark, names)
-    report_table = names.analytics("quality_report")
-    if ledger.get("checks:pending"):
-        # A previous run stopped while replacing the report: rebuild it whole.
-        materialize_table(quality.quality_report(stored), report_table)
-        ledger.set("checks:pending", "")
-    elif changed:
-        ledger.set("checks:pending", ",".join(sorted(changed)))
-        fresh = quality.quality_report_for(stored, changed)
-        recomputed_custom = [c for c, ins in quality.CUSTOM_CHECK_INPUTS.items() if set(ins) & changed]
-        kept = spark.table(report_table).where(
-            (~F.col("table_name").isin(sorted(changed)) | F.col("column_name").isNull())
-            & ~(F.col("column_name").isNull() & F.col("check_name").isin(recomputed_custom))
-        )
-        materialize_table(kept.unionByName(fresh), report_table, replaces_input=True)
-        ledger.set("checks:pending", "")
-    return quality.table_report(stored, spark.table(report_table))
+    stored, versions = bring_up_to_date(spark, source_dir, names, as_of, batch_dir)
+    return quality.table_report(stored, refresh_report(spark, stored, versions, names))

@@ -22,7 +22,6 @@ from emporium.plans import (
     quality,
     reports,
     segments,
-    synthetic,
 )
 from emporium.plans.warehouse import (
     PINNED_AS_OF,
@@ -30,15 +29,14 @@ from emporium.plans.warehouse import (
     TableNames,
     build_relations,
     load_raw_order_items,
-    publish,
     publish_modeled,
     unsold_products_view_sql,
 )
 from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view
-from emporium.session import checkpoint_dir
+from emporium.session import stored
 from emporium.sources import reload
-from emporium.sources.tables import FrameSources, Sources
+from emporium.sources.tables import Sources
 from emporium.streaming import changes
 
 NAMES = TableNames()
@@ -167,27 +165,16 @@ def unsold_products_have_no_sales(spark: SparkSession, source_dir: str) -> DataF
     return _check_row(quality.unsold_products_have_no_sales(r.unsold_products, r.fct_order_items))
 
 
-def publish_warehouse(spark: SparkSession, source_dir: str, names: TableNames = NAMES, as_of=PINNED_AS_OF):
-    """Build and store the whole warehouse from one snapshot and record it in the refresh ledger.
-
-    Checks that read every relation run over these stored tables: evaluated
-    lazily, each of their branches would recompute the merges from the
-    extracts.
-    """
-    stored = publish(spark, Sources(spark, source_dir), names, as_of)
-    incremental.record_full_build(spark, source_dir, names)
-    return stored
-
-
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 49 checks over the stored warehouse, stored as ``analytics.quality_report``."""
-    report = quality.quality_report(publish_warehouse(spark, source_dir))
-    return materialize_table(report, NAMES.analytics("quality_report"))
+    stored, versions = incremental.bring_up_to_date(spark, source_dir, NAMES, PINNED_AS_OF)
+    return incremental.refresh_report(spark, stored, versions, NAMES)
 
 
 def quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offending rows behind each failing check, stored as ``analytics.quality_violations`` for tracing."""
-    listing = quality.quality_violations(publish_warehouse(spark, source_dir))
+    stored, _ = incremental.bring_up_to_date(spark, source_dir, NAMES, PINNED_AS_OF)
+    listing = quality.quality_violations(stored)
     return materialize_table(listing, NAMES.analytics("quality_violations"))
 
 
@@ -205,9 +192,8 @@ def refresh_warehouse(
     Every step fully replaces its tables from the same inputs, so a rerun
     after a stop at any point converges to the same stored tables.
     """
-    stored = publish_warehouse(spark, source_dir, names, as_of)
-    report = materialize_table(quality.quality_report(stored), names.analytics("quality_report"))
-    return quality.table_report(stored, report)
+    stored, versions = incremental.bring_up_to_date(spark, source_dir, names, as_of, rebuild=True)
+    return quality.table_report(stored, incremental.refresh_report(spark, stored, versions, names))
 
 
 def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,15 +298,14 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores and a marketing segment per customer.
 
     The lifetime values are read twice (quintile thresholds, then scores), so
-    they are checkpointed once rather than recomputed from the orders.
+    they are stored once rather than recomputed from the orders.
     """
-    checkpoint_dir(spark)
-    clv = relations(spark, source_dir).customer_lifetime_value.checkpoint()
+    clv = stored(relations(spark, source_dir).customer_lifetime_value)
     return segments.customer_value_segments(clv, PINNED_AS_OF)
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units per product expected over the 30 days from the pinned time, from a 90-day trend."""
+    """Units per product expected over the 30 days from the pinned time, from the whole sales history."""
     r = relations(spark, source_dir)
     return forecast.product_demand_forecast(r.dim_products, r.fct_orders, r.fct_order_items, PINNED_AS_OF)
 
@@ -444,50 +429,14 @@ def stream_merge_product_updates(spark: SparkSession, source_dir: str) -> DataFr
 
 def stream_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live orders per current status, kept in ``analytics.live_order_status_counts``."""
-    return changes.stream_order_aggregate(
-        spark, source_dir, changes.order_status_counts(NAMES.analytics("live_order_status_counts"))
-    )
-
-
-def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live daily order value, kept in ``analytics.live_daily_order_revenue``."""
-    return changes.stream_order_aggregate(
-        spark, source_dir, changes.daily_order_revenue(NAMES.analytics("live_daily_order_revenue"))
-    )
-
 
-# Synthetic data ---------------------------------------------------------------------------
+    def counts(orders: DataFrame) -> DataFrame:
+        return orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
 
+    return changes.stream_order_aggregate(spark, source_dir, counts, NAMES.analytics("live_order_status_counts"))
 
-def synthetic_shop_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Generate a shop as large as the snapshot, build its warehouse, report rows and failed checks.
 
-    Sizes come from the snapshot's customer, product and order counts. The
-    generated extracts are stored in database ``synthetic``; the warehouse
-    built from them passes every check except, once a product sells in
-    several quantities, the unweighted mean-price check.
-    """
-    s = Sources(spark, source_dir)
-    counts = (
-        s.customers.select(F.lit("customers").alias("t"))
-        .unionByName(s.products.select(F.lit("products").alias("t")))
-        .unionByName(s.orders.select(F.lit("orders").alias("t")))
-        .groupBy("t").count().collect()
-    )
-    sizes = {r["t"]: r["count"] for r in counts}
-    seed, db = SAMPLE_SEED, "synthetic"
-    checkpoint_dir(spark)
-    customers = materialize_table(
-        synthetic.generate_customers(spark, sizes.get("customers", 0), seed, PINNED_AS_OF), f"{db}.customers"
-    )
-    products = materialize_table(
-        synthetic.generate_products(spark, sizes.get("products", 0), seed, PINNED_AS_OF), f"{db}.products"
-    )
-    # Order headers feed both the lines and the order totals; checkpointing them once
-    # keeps their sampling and numbering from running twice.
-    headers = synthetic.generate_orders(customers, sizes.get("orders", 0), seed, PINNED_AS_OF).checkpoint()
-    items = materialize_table(synthetic.generate_order_items(headers, products, seed), f"{db}.order_items")
-    orders = materialize_table(synthetic.orders_with_totals(headers, items), f"{db}.customer_orders")
-    stored = {"customers": customers, "products": products, "customer_orders": orders, "order_items": items}
-    generated = build_relations(FrameSources(stored), as_of=PINNED_AS_OF, with_batches=False)
-    return quality.table_report(generated, quality.quality_report(generated))
+def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live daily order value, kept in ``analytics.live_daily_order_revenue``."""
+    table = NAMES.analytics("live_daily_order_revenue")
+    return changes.stream_order_aggregate(spark, source_dir, reports.daily_order_revenue, table)

@@ -231,6 +231,7 @@ def quality_violations(r: Relations) -> DataFrame:
                 "all_customers_have_clv_record", "customer_id"),
         _listed(products_with_wrong_revenue(r.product_performance), "product_performance",
                 "revenue_matches_calculation", "product_id"),
+        # One row per product with a value of 1, however many lines it has.
         _listed(unsold_lines_per_product(r.unsold_products, r.fct_order_items), "unsold_products",
                 "unsold_products_have_no_sales", "product_id"),
     ]

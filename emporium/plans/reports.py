@@ -316,7 +316,7 @@ def orphan_order_lines(raw_order_items: DataFrame, raw_orders: DataFrame, raw_pr
 
 def duplicate_email_customers(raw_customers: DataFrame) -> DataFrame:
     """Email keys (trimmed, lower-cased) held by two or more customers, with their sorted ids."""
-    keyed = raw_customers.select(text_key("email").alias("email_key"), "id").where(
+    keyed = raw_customers.select(text_key(F.translate("email", "İΣ", "iσ")).alias("email_key"), "id").where(
         F.col("email_key").isNotNull() & (F.col("email_key") != "")
     )
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators.merge import merge_upsert, reduce_mostly_unique
 from emporium.plans import marts, star
 from emporium.schemas import RAW_ORDER_ITEMS
-from emporium.sources.catalog import materialize_tables, materialize_view
+from emporium.sources.catalog import materialize_tables
 from emporium.sources.tables import SourceSet, conform_schema
 
 # Reference time at which the published warehouse's ages are evaluated in tests
@@ -99,23 +99,6 @@ def load_raw_order_items(source: DataFrame) -> DataFrame:
     return reduce_mostly_unique(conform_schema(source, RAW_ORDER_ITEMS))
 
 
-def raw_layer(sources: SourceSet, with_batches: bool = True) -> dict[str, DataFrame]:
-    """Merged raw tables; without batches, the base extracts as they are."""
-    if with_batches:
-        customers = merge_upsert(sources.customers, sources.customer_updates)
-        products = merge_upsert(sources.products, sources.product_updates)
-        orders = merge_upsert(sources.orders, sources.order_updates)
-    else:
-        customers, products, orders = sources.customers, sources.products, sources.orders
-    order_items = load_raw_order_items(sources.order_items)
-    return {
-        "raw_customers": customers,
-        "raw_products": products,
-        "raw_orders": orders,
-        "raw_order_items": order_items,
-    }
-
-
 def modeled_layer(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "dim_customers": star.dim_customers(raw["raw_customers"]),
@@ -182,47 +165,11 @@ def unsold_products_view_sql(dim_products: str, fct_order_items: str, as_of: dat
     """
 
 
-def publish_raw(spark: SparkSession, raw: dict[str, DataFrame], names: TableNames) -> dict[str, DataFrame]:
-    """Store the raw tables; they are independent, so their writes run concurrently."""
-    return materialize_tables({k: (df, names.raw(RAW_TABLES[k])) for k, df in raw.items()})
-
-
 def publish_modeled(spark: SparkSession, modeled: dict[str, DataFrame], names: TableNames) -> dict[str, DataFrame]:
     """Store the dimensions and facts, concurrently."""
     return materialize_tables({k: (df, names.modeled(spark, k)) for k, df in modeled.items()})
 
 
-def publish_marts(
-    spark: SparkSession, modeled: dict[str, DataFrame], names: TableNames, as_of: datetime | str | None
-) -> dict[str, DataFrame]:
-    built = mart_layer(modeled, as_of)
-    out = materialize_tables(
-        {k: (built[k], names.analytics(k)) for k in ("customer_lifetime_value", "product_performance")}
-    )
-    out["unsold_products"] = materialize_view(
-        spark,
-        names.analytics("unsold_products"),
-        unsold_products_view_sql(
-            names.modeled(spark, "dim_products"), names.modeled(spark, "fct_order_items"), as_of
-        ),
-    )
-    return out
-
-
-def publish(
-    spark: SparkSession,
-    sources: SourceSet,
-    names: TableNames | None = None,
-    as_of: datetime | str | None = None,
-    with_batches: bool = True,
-) -> Relations:
-    """Store the raw layer, the star schema and the marts; return the stored relations."""
-    names = names or TableNames()
-    raw = publish_raw(spark, raw_layer(sources, with_batches), names)
-    modeled = publish_modeled(spark, modeled_layer(raw), names)
-    return Relations(**raw, **modeled, **publish_marts(spark, modeled, names, as_of))
-
-
 def stored_relations(spark: SparkSession, names: TableNames | None = None) -> Relations:
     """The published relations, read from the catalog."""
     names = names or TableNames()
@@ -232,5 +179,3 @@ def stored_relations(spark: SparkSession, names: TableNames | None = None) -> Re
     for k in ("customer_lifetime_value", "product_performance", "unsold_products"):
         out[k] = spark.table(names.analytics(k))
     return Relations(**out)
-
-

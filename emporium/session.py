@@ -26,6 +26,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_root(spark: SparkSession) -> str:
+    """The folder for state that outlives the session: ``spark.checkpoint.dir``, or else beside the checkpoints."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rsplit("/", 1)[0]).rstrip("/")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint directory and read back.
 

@@ -1,8 +1,10 @@
 """Publishing results to the session catalog.
 
-Tables are stored as Parquet in the catalog's warehouse location, which on a
-cluster is shared storage; views are persistent catalog views, evaluated on
-read.
+Every write goes to a new folder, and only when it is complete does the
+catalog's table point to it. So a stopped write leaves the old table in place,
+files that another session left never stand in the way, and a table can be
+replaced by rows computed from itself. Folders of replaced versions stay for
+readers that still use them; expire them as the warehouse's retention demands.
 """
 
 from __future__ import annotations
@@ -25,27 +27,33 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def materialize_table(df: DataFrame, name: str, replaces_input: bool = False) -> DataFrame:
+def materialize_table(df: DataFrame, name: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Store ``df`` as table ``name``, replacing it, and return the stored table.
 
-    A table cannot be overwritten while it is read: when ``df`` reads the
-    table it replaces, pass ``replaces_input`` and the rows are first written
-    to a staging table, from which the target is then overwritten.
+    ``properties`` become visible together with the rows.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    if replaces_input and spark.catalog.tableExists(name):
-        staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-        spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/_published/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in (properties or {}).items())
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'" + (f" TBLPROPERTIES ({listed})" if listed else ""))
     return spark.table(name)
 
 
-def materialize_tables(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
-    """Store several independent DataFrames at once: ``{key: (df, table_name)}``.
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property of a stored table; None if it or the table is missing."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
+
+
+def materialize_tables(tables: dict[str, tuple]) -> dict[str, DataFrame]:
+    """Store several independent DataFrames at once: ``{key: (df, table_name[, properties])}``.
 
     The writes are separate Spark jobs submitted from parallel driver
     threads, so small tables share the cluster instead of queueing behind
@@ -53,11 +61,10 @@ def materialize_tables(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, Da
     """
     if not tables:
         return {}
-    first = next(iter(tables.values()))[0]
-    for _, name in tables.values():
-        ensure_database(first.sparkSession, name)
+    for df, name, *_ in tables.values():
+        ensure_database(df.sparkSession, name)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {key: pool.submit(materialize_table, df, name) for key, (df, name) in tables.items()}
+        futures = {key: pool.submit(materialize_table, *args) for key, args in tables.items()}
         return {key: f.result() for key, f in futures.items()}
 
 

@@ -1,98 +1,55 @@
-"""Streaming jobs over the change batches: raw-table upserts and live order aggregates."""
+"""Streaming jobs over the change batches: raw tables and live order aggregates."""
 
 from __future__ import annotations
 
-import os
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from emporium.plans.incremental import path_version
 from emporium.schemas import SOURCE_SCHEMAS
-from emporium.session import checkpoint_dir
-from emporium.sources.tables import read_source
-from emporium.streaming.upsert import DeltaAggregate, KeyedStreamUpsert
+from emporium.session import state_root
+from emporium.sources.catalog import materialize_table
+from emporium.sources.tables import read_source, source_path
+from emporium.streaming.upsert import ChangeLog
 
-CANCELLED = "cancelled"
 
+def state_dir(spark: SparkSession, source_dir: str, base: str, batch: str) -> str:
+    """The lasting folder for the changes streamed on top of one extract; a new extract starts anew."""
+    identity = f"{path_version(spark, source_path(source_dir, base))}|{source_path(source_dir, batch)}"
+    return f"{state_root(spark)}/streams/{batch}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
-def order_status_counts(table: str) -> DeltaAggregate:
-    """Orders per current status; statuses that empty out disappear."""
-    return DeltaAggregate(
-        table=table,
-        groups={"status": F.col("status")},
-        values={"orders": F.lit(1).cast("bigint")},
-        keep_when=F.col("orders") != 0,
-        casts={"orders": "bigint"},
-    )
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
 
-def daily_order_revenue(table: str) -> DeltaAggregate:
-    """Orders, gross value and cancelled orders and value per creation date."""
-    cancelled = F.col("status") == F.lit(CANCELLED)
-    return DeltaAggregate(
-        table=table,
-        groups={"order_date": F.col("created_at").cast("date")},
-        values={
-            "orders": F.lit(1).cast("bigint"),
-            "gross_amount": F.col("total_amount"),
-            "cancelled_orders": F.when(cancelled, F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-            "cancelled_amount": F.when(cancelled, F.col("total_amount")).otherwise(F.lit(0)).cast("decimal(10,2)"),
-        },
-        keep_when=F.col("orders") != 0,
-        casts={
-            "orders": "bigint",
-            "gross_amount": "decimal(38,2)",
-            "cancelled_orders": "bigint",
-            "cancelled_amount": "decimal(38,2)",
-        },
-    )
 
+def streamed(
+    spark: SparkSession, source_dir: str, base: str, batch: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The extract ``base`` with the changes of ``batch``, read as a stream, applied.
 
-def new_state_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream's checkpoint and staging, under the session's checkpoint directory."""
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
-
-
-def stream_changes(
-    spark: SparkSession,
-    source_dir: str,
-    base_name: str,
-    batch_name: str,
-    table: str,
-    state_dir: str,
-    aggregates: tuple[DeltaAggregate, ...] = (),
-    max_files_per_trigger: int | None = None,
-    batch_dir: str | None = None,
-) -> KeyedStreamUpsert:
-    """Start ``table`` from the base extract (first run only) and stream the batch's files into it.
-
-    ``batch_dir`` holds the batch's files (default: ``source_dir``, filtered
-    to ``<batch_name>.parquet``; any ``*.parquet`` when given). A second call
-    with the same ``state_dir`` resumes from the recorded progress.
+    ``batch`` is one file or a folder of files. A later call goes on where an
+    earlier one stopped, in this or another session.
     """
-    schema = SOURCE_SCHEMAS[base_name]
-    upsert = KeyedStreamUpsert(spark, table, schema, state_dir, aggregates=aggregates)
-    if not os.path.exists(os.path.join(state_dir, "checkpoint")) or not spark.catalog.tableExists(table):
-        upsert.initialize(read_source(spark, source_dir, base_name))
-    folder, glob = (batch_dir, "*.parquet") if batch_dir else (source_dir, f"{batch_name}.parquet")
-    upsert.run(folder, glob, max_files_per_trigger=max_files_per_trigger)
-    return upsert
+    log = ChangeLog(spark, SOURCE_SCHEMAS[base], state_dir(spark, source_dir, base, batch))
+    path = source_path(source_dir, batch)
+    if is_folder(spark, path):
+        log.collect(path, max_files_per_trigger=max_files_per_trigger)
+    else:
+        folder, name = path.rsplit("/", 1)
+        log.collect(folder, name, max_files_per_trigger)
+    return log.current(read_source(spark, source_dir, base))
 
 
-def stream_merge(spark: SparkSession, source_dir: str, base_name: str, batch_name: str, table: str) -> DataFrame:
-    upsert = stream_changes(spark, source_dir, base_name, batch_name, table, new_state_dir(spark, table))
-    return upsert.current()
+def stream_merge(spark: SparkSession, source_dir: str, base: str, batch: str, table: str) -> DataFrame:
+    """Stream a change batch and publish the merged rows as ``table``."""
+    return materialize_table(streamed(spark, source_dir, base, batch), table)
 
 
-def stream_order_aggregate(spark: SparkSession, source_dir: str, aggregate: DeltaAggregate) -> DataFrame:
-    stream_changes(
-        spark,
-        source_dir,
-        "customer_orders",
-        "order_updates",
-        "raw.orders_streamed",
-        new_state_dir(spark, aggregate.table),
-        aggregates=(aggregate,),
-    )
-    return spark.table(aggregate.table)
+def stream_order_aggregate(spark: SparkSession, source_dir: str, aggregate, table: str) -> DataFrame:
+    """Stream the order changes and publish ``aggregate`` of the current orders as ``table``."""
+    orders = streamed(spark, source_dir, "customer_orders", "order_updates")
+    return materialize_table(aggregate(orders), table)

@@ -1,242 +1,51 @@
-"""Exactly-once keyed upserts from a file stream of change rows.
+"""Keyed tables kept current from a stream of change rows.
 
-The stream is reduced per key by a stateful aggregation: the state keeps, per
-key, the greatest (``updated_at``, remaining columns) row seen so far, so a
-later-arriving older row never displaces it and repeats change nothing.
-The aggregation runs in update mode and every micro-batch hands the keys it
-touched, with their current winning row, to ``foreachBatch``:
-
-1. the target table is partitioned by a hash bucket of the key; only the
-   buckets the micro-batch touches are read, have their rows for the touched
-   keys replaced, and are written back by dynamic partition overwrite
-   (through a staging copy, as a table cannot be overwritten while read);
-2. optional aggregates are maintained by deltas: before the upsert, the
-   replaced rows' contributions are subtracted and the new rows' added, and
-   the delta is committed under the micro-batch id.
-
-The rewritten buckets are staged complete before the target is overwritten;
-a micro-batch replayed after a stop during that overwrite applies the staged
-rows rather than recomputing them from a half-written target.
-
-Replacing a key's row with the state's winner is idempotent, and a delta is
-computed only once per micro-batch id, so a micro-batch replayed after a stop
-changes nothing twice. Progress and state live in the checkpoint location.
+The stream appends each micro-batch to a change log, whose file sink writes
+every row exactly once, whatever stops and restarts. The current rows are the
+base table with the log merged into it on read, so a small micro-batch writes
+small files and never rewrites the table. Publishing the merged rows as a
+table is a step of its own, for as often as readers need it.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from emporium.operators.merge import latest_struct
-from emporium.sources.catalog import ensure_database
-
-BUCKET_COLUMN = "key_bucket"
-
-
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` holds rows for."""
-    conf = df.sparkSession.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = conf.get(key)
-    conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").insertInto(table)
-    finally:
-        conf.set(key, previous)
-
-
-@dataclass(frozen=True)
-class DeltaAggregate:
-    """An aggregate kept current by signed contributions of replaced and new rows.
-
-    ``groups`` are the grouping expressions and ``values`` the per-row
-    contributions (1 for a count); ``keep_when`` filters result rows (for
-    example groups whose count fell to zero); ``casts`` gives result types.
-    """
-
-    table: str
-    groups: dict[str, Column]
-    values: dict[str, Column]
-    keep_when: Column | None = None
-    casts: dict[str, str] = field(default_factory=dict)
-
-    def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(
-            *[expr.alias(name) for name, expr in self.groups.items()],
-            *[(expr * F.lit(sign)).alias(name) for name, expr in self.values.items()],
-        )
-
-    def totals(self, contributions: DataFrame) -> DataFrame:
-        summed = contributions.groupBy(*self.groups).agg(*[F.sum(v).alias(v) for v in self.values])
-        if self.keep_when is not None:
-            summed = summed.where(self.keep_when)
-        return summed.select(
-            *self.groups,
-            *[F.col(v).cast(self.casts[v]).alias(v) if v in self.casts else F.col(v) for v in self.values],
-        )
+from emporium.operators.merge import merge_upsert
 
 
 @dataclass
-class KeyedStreamUpsert:
-    """Upsert a stream of change rows into a catalog table by key, exactly once."""
+class ChangeLog:
+    """Change rows collected from a stream under ``state_dir``, which also holds the progress."""
 
     spark: SparkSession
-    table: str
     schema: T.StructType
     state_dir: str
-    key: str = "id"
-    order_by: str = "updated_at"
-    buckets: int = 64
-    aggregates: Sequence[DeltaAggregate] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def initialize(self, base: DataFrame) -> None:
-        """Create the target from the base snapshot and record each aggregate's base totals."""
-        ensure_database(self.spark, self.table)
-        rows = self._conform(base)
-        rows.withColumn(BUCKET_COLUMN, self._bucket()).write.mode("overwrite").format("parquet").partitionBy(
-            BUCKET_COLUMN
-        ).saveAsTable(self.table)
-        for agg in self.aggregates:
-            agg.contributions(rows, 1).write.mode("overwrite").parquet(self._agg_path(agg, "base"))
-            self._publish_aggregate(agg)
+    def collect(self, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+        """Append all files of ``folder`` that were not read before, then return.
 
-    def current(self) -> DataFrame:
-        """The target table with its declared columns only."""
-        return self.spark.table(self.table).select(*self.columns)
-
-    def _agg_path(self, agg: DataFrame | DeltaAggregate, part: str) -> str:
-        return os.path.join(self.state_dir, "aggregates", agg.table.replace(".", "__"), part)
-
-    def _committed(self, path: str) -> bool:
-        return self._exists(os.path.join(path, "_SUCCESS"))
-
-    def _publish_aggregate(self, agg: DeltaAggregate, batch_id: int | None = None) -> None:
-        """Roll the aggregate's totals forward to ``batch_id`` and publish them as its table.
-
-        Totals are kept as one snapshot per micro-batch id: the snapshot of
-        batch N is the latest earlier snapshot plus the delta of N, so each
-        micro-batch reads one small snapshot and one delta whatever the
-        stream's age, and a replayed micro-batch rebuilds the same snapshot.
-        """
-        root = os.path.join(self.state_dir, "aggregates", agg.table.replace(".", "__"))
-        totals_root = os.path.join(root, "totals")
-        if batch_id is None:
-            contributions = self.spark.read.parquet(os.path.join(root, "base"))
-            snapshot = os.path.join(totals_root, "batch_id=-1")
-        else:
-            previous = self._latest_snapshot(totals_root, before=batch_id)
-            delta = self.spark.read.parquet(os.path.join(root, "deltas", f"batch_id={batch_id}"))
-            contributions = self.spark.read.parquet(previous).unionByName(delta)
-            snapshot = os.path.join(totals_root, f"batch_id={batch_id}")
-        agg.totals(contributions).write.mode("overwrite").parquet(snapshot)
-        ensure_database(self.spark, agg.table)
-        latest = self._latest_snapshot(totals_root, before=2**62)
-        self.spark.read.parquet(latest).write.mode("overwrite").format("parquet").saveAsTable(agg.table)
-
-    def _latest_snapshot(self, totals_root: str, before: int) -> str:
-        """Path of the committed totals snapshot with the greatest batch id below ``before``."""
-        def listing(fs, p):
-            return [st.getPath().getName() for st in fs.listStatus(p)]
-
-        names = self._fs_call(totals_root, listing)
-        ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")]
-        for i in sorted((x for x in ids if x < before), reverse=True):
-            path = os.path.join(totals_root, f"batch_id={i}")
-            if self._committed(path):
-                return path
-        raise RuntimeError(f"no totals snapshot before micro-batch {before} under {totals_root}")
-
-    def _fs_call(self, path: str, call):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return call(fs, hadoop_path)
-
-    def _exists(self, path: str) -> bool:
-        return self._fs_call(path, lambda fs, p: fs.exists(p))
-
-    def reduce_stream(self, stream: DataFrame) -> DataFrame:
-        """Per key, the winning row of all stream rows seen so far (stateful, update mode)."""
-        stream = self._conform(stream)
-        winner = latest_struct(stream, [self.key], [self.order_by])
-        reduced = stream.groupBy(self.key).agg(F.max(winner).alias("_latest"))
-        return reduced.select(
-            *[F.col(c) if c == self.key else F.col(f"_latest.{c}").alias(c) for c in self.columns]
-        )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the touched keys with the micro-batch's winners; update aggregates."""
-        batch = batch.withColumn(BUCKET_COLUMN, self._bucket()).persist()
-        try:
-            touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-            if not touched:
-                return
-            target = self.spark.table(self.table).where(F.col(BUCKET_COLUMN).isin(touched))
-            keys = batch.select(self.key)
-            for agg in self.aggregates:
-                path = os.path.join(self._agg_path(agg, "deltas"), f"batch_id={batch_id}")
-                if not self._committed(path):
-                    old = target.join(keys, self.key, "left_semi")
-                    delta = agg.contributions(batch, 1).unionByName(agg.contributions(old, -1))
-                    delta.groupBy(*agg.groups).agg(*[F.sum(v).alias(v) for v in agg.values]).write.mode(
-                        "overwrite"
-                    ).parquet(path)
-            staging = os.path.join(self.state_dir, "staging", f"batch_id={batch_id}")
-            applied = os.path.join(staging, "_APPLIED")
-            made_here = False
-            if not self._committed(staging) or self._exists(applied):
-                # A replayed micro-batch whose staged rows are complete but not yet applied
-                # reuses them: the stopped attempt may have half-overwritten the target.
-                kept = target.join(keys, self.key, "left_anti")
-                rewritten = kept.unionByName(batch.select(*self.columns, BUCKET_COLUMN))
-                rewritten.write.mode("overwrite").parquet(staging)
-                made_here = True
-            staged = self.spark.read.parquet(staging).select(*self.columns, BUCKET_COLUMN)
-            overwrite_partitions(staged, self.table)
-            if made_here:
-                self._fs_call(staging, lambda fs, p: fs.delete(p, True))
-            else:
-                self._fs_call(applied, lambda fs, p: fs.create(p, True).close())
-            for agg in self.aggregates:
-                self._publish_aggregate(agg, batch_id)
-        finally:
-            batch.unpersist()
-
-    def run(self, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None,
-            available_now: bool = True):
-        """Start the stream over ``source_dir`` files matching ``file_glob``.
-
-        With ``available_now`` the query processes what is there and stops;
-        otherwise it keeps running and the caller owns the returned query.
+        Files must be complete when they appear and must not change later.
         """
         reader = self.spark.readStream.schema(self.schema).option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source_dir)
-        writer = (
-            self.reduce_stream(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", os.path.join(self.state_dir, "checkpoint"))
+        query = (
+            reader.parquet(folder)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
+            .option("path", f"{self.state_dir}/changes")
+            .trigger(availableNow=True)
+            .start()
         )
-        if available_now:
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-            return query
-        return writer.start()
+        query.awaitTermination()
+
+    def changes(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.state_dir}/changes")
+
+    def current(self, base: DataFrame) -> DataFrame:
+        """``base`` with the latest collected version of each key in place of its row."""
+        return merge_upsert(base, self.changes())

@@ -1,5 +1,5 @@
 """Streamed and incremental maintenance reach the same state as one batch build,
-whatever the micro-batch split, and survive a stop and restart."""
+however the changes arrive, and survive stops and restarts."""
 
 from __future__ import annotations
 
@@ -9,162 +9,117 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from emporium.operators.merge import merge_upsert
 from emporium.plans import incremental, jobs, reports
 from emporium.plans.warehouse import TableNames, stored_relations
+from emporium.sources import catalog
 from emporium.sources.tables import Sources, source_path
 from emporium.streaming import changes
 
+AS_OF = "2026-01-08 00:00:00"
+
 
 def _rows(df, columns=None):
     rows = (df.select(*columns) if columns else df).collect()
     return sorted((tuple(r) for r in rows), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
-def _split_batch(sf_dir: str, name: str, parts: int, folder: str) -> list[str]:
-    """Copy a change batch into ``parts`` files of consecutive rows, in arrival order."""
-    table = pq.read_table(source_path(sf_dir, name))
+def _folder_with_split_batch(sf_dir: str, parts: int) -> tuple[str, list[str]]:
+    """A copy of the order extract, and files of consecutive change rows that can be moved into the batch folder."""
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    shutil.copy2(source_path(sf_dir, "customer_orders"), folder)
+    os.makedirs(os.path.join(folder, "order_updates.parquet"))
+    os.makedirs(os.path.join(folder, "later"))
+    table = pq.read_table(source_path(sf_dir, "order_updates"))
     size = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
+    files = [os.path.join(folder, "later", f"part-{i}.parquet") for i in range(parts)]
+    for i, path in enumerate(files):
         pq.write_table(table.slice(i * size, size), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        paths.append(path)
-    return paths
-
-
-def test_stream_merge_survives_restart_and_any_split(spark, sf001):
-    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    staged = os.path.join(work, "all")
-    os.makedirs(staged)
-    files = _split_batch(sf001, "order_updates", 4, staged)
-    arriving = os.path.join(work, "arriving")
-    os.makedirs(arriving)
-    for f in files[:2]:
-        shutil.copy2(f, arriving)
-    state = os.path.join(work, "state")
-    status = changes.order_status_counts("stream_test.status_counts")
-    daily = changes.daily_order_revenue("stream_test.daily_revenue")
-    kwargs = dict(aggregates=(status, daily), max_files_per_trigger=1, batch_dir=arriving)
-    changes.stream_changes(spark, sf001, "customer_orders", "order_updates", "stream_test.orders", state, **kwargs)
-    for f in files[2:]:
-        shutil.copy2(f, arriving)
-    upsert = changes.stream_changes(
-        spark, sf001, "customer_orders", "order_updates", "stream_test.orders", state, **kwargs
-    )
+    return folder, files
+
+
+def test_stream_resumes_over_a_batch_of_several_files(spark, sf001):
+    folder, files = _folder_with_split_batch(sf001, 4)
     s = Sources(spark, sf001)
     expected = merge_upsert(s.orders, s.order_updates)
-    assert _rows(upsert.current()) == _rows(expected)
-    counts = reports.order_status_summary(expected.withColumnRenamed("id", "order_id"))
-    assert _rows(spark.table("stream_test.status_counts")) == _rows(counts, ["status", "orders"])
-    assert _rows(spark.table("stream_test.daily_revenue")) == _rows(reports.daily_order_revenue(expected))
-
-    # Replaying an already processed micro-batch changes nothing.
-    before = _rows(upsert.current())
-    batch = upsert.reduce_stream(s.order_updates)
-    upsert.apply_batch(batch, 0)
-    assert _rows(upsert.current()) == before
-    assert _rows(spark.table("stream_test.status_counts")) == _rows(counts, ["status", "orders"])
-    assert _rows(spark.table("stream_test.daily_revenue")) == _rows(reports.daily_order_revenue(expected))
-
-
-def test_incremental_refresh_resumes_and_matches_full_build(spark, sf001):
-    full = TableNames(raw_db="full_raw", analytics_db="full_analytics", modeled_db="full_model")
-    inc = TableNames(raw_db="inc_raw", analytics_db="inc_analytics", modeled_db="inc_model")
-    for n in (full, inc):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {n.modeled_db}")
-    as_of = "2026-01-08 00:00:00"
-    jobs.refresh_warehouse(spark, sf001, full, as_of)
 
-    batches = tempfile.mkdtemp(prefix="batches-", dir="/tmp")
-    shutil.copy2(source_path(sf001, "customer_updates"), batches)
-    first = incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
-    assert dict((r.table_name, r.row_count) for r in first.collect())["raw_customers"] > 0
-    for name in ("product_updates", "order_updates"):
-        shutil.copy2(source_path(sf001, name), batches)
-    # A stop after a rebuild but before it was recorded: the ledger forgets the mart.
-    ledger = incremental.Ledger(spark, inc.raw("refresh_ledger"))
-    ledger.set("built:customer_lifetime_value", "stale")
-    report = incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
-    again = incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
-    assert _rows(report) == _rows(again)
-
-    for raw in ("customers", "products", "orders", "order_items"):
-        assert _rows(spark.table(inc.raw(raw))) == _rows(spark.table(full.raw(raw)))
-    for table in ("dim_customers", "dim_products", "fct_orders", "fct_order_items"):
-        assert _rows(spark.table(inc.modeled(spark, table))) == _rows(spark.table(full.modeled(spark, table)))
-    for table in ("customer_lifetime_value", "product_performance", "unsold_products", "quality_report"):
-        assert _rows(spark.table(inc.analytics(table))) == _rows(spark.table(full.analytics(table)))
-    full_report = jobs.quality.table_report(
-        stored_relations(spark, full), spark.table(full.analytics("quality_report"))
+    def run():
+        return changes.streamed(spark, folder, "customer_orders", "order_updates", max_files_per_trigger=1)
+
+    for path in files[:2]:
+        shutil.copy2(path, os.path.join(folder, "order_updates.parquet"))
+    assert _rows(run()) != _rows(expected)
+    for path in files[2:]:
+        shutil.copy2(path, os.path.join(folder, "order_updates.parquet"))
+    assert _rows(run()) == _rows(expected)
+    log = changes.ChangeLog(
+        spark, expected.schema, changes.state_dir(spark, folder, "customer_orders", "order_updates")
     )
-    assert _rows(report) == _rows(full_report)
-    assert spark.table(inc.analytics("quality_report")).where(F.col("column_name").isNull()).count() == 7
+    collected = log.changes().count()
+    assert _rows(run()) == _rows(expected)
+    assert log.changes().count() == collected == s.order_updates.count()
+
+
+def test_stream_jobs_equal_the_batch_jobs(spark, sf001):
+    s = Sources(spark, sf001)
+    orders = merge_upsert(s.orders, s.order_updates)
+    assert _rows(jobs.stream_merge_order_updates(spark, sf001)) == _rows(orders)
+    assert _rows(jobs.stream_merge_customer_updates(spark, sf001)) == _rows(jobs.merge_raw_customers(spark, sf001))
+    assert _rows(jobs.stream_merge_product_updates(spark, sf001)) == _rows(jobs.merge_raw_products(spark, sf001))
+    assert _rows(jobs.stream_daily_order_revenue(spark, sf001)) == _rows(reports.daily_order_revenue(orders))
+    counts = reports.order_status_summary(orders.withColumnRenamed("id", "order_id"))
+    assert _rows(jobs.stream_order_status_counts(spark, sf001)) == _rows(counts, ["status", "orders"])
+
+
+def _everything(spark, names):
+    stored = {name: _rows(df) for name, df in stored_relations(spark, names).items()}
+    return stored | {"quality_report": _rows(spark.table(names.analytics("quality_report")))}
 
 
-def test_incremental_refresh_recovers_a_half_written_raw_table(spark, sf001):
-    full = TableNames(raw_db="full2_raw", analytics_db="full2_analytics", modeled_db="full2_model")
-    inc = TableNames(raw_db="crash_raw", analytics_db="crash_analytics", modeled_db="crash_model")
-    for n in (full, inc):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {n.modeled_db}")
-    as_of = "2026-01-08 00:00:00"
-    jobs.refresh_warehouse(spark, sf001, full, as_of)
+def _names(spark, prefix):
+    names = TableNames(raw_db=f"{prefix}_raw", analytics_db=f"{prefix}_analytics", modeled_db=f"{prefix}_model")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {names.modeled_db}")
+    return names
 
+
+def test_incremental_refresh_equals_a_full_build_after_stops(spark, sf001, monkeypatch):
+    full, steps = _names(spark, "full"), _names(spark, "steps")
+    summary = _rows(jobs.refresh_warehouse(spark, sf001, full, AS_OF))
     batches = tempfile.mkdtemp(prefix="batches-", dir="/tmp")
-    incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
-    shutil.copy2(source_path(sf001, "order_updates"), batches)
-    # A stop while the raw orders were being overwritten: the merged rows sit complete in
-    # staging, the target holds only part of its rows and the ledger has not recorded the batch.
-    fp = incremental.fingerprint(spark, source_path(batches, "order_updates"))
-    table = inc.raw("orders")
-    batch = Sources(spark, batches).order_updates
-    incremental.store_affected_keys(spark, inc, "raw_orders", fp, batch)
-    merged = merge_upsert(spark.table(table), batch)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(f"{table}__next_{fp}")
-    half = spark.table(table).where(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
-    half.write.mode("overwrite").format("parquet").saveAsTable("crash_raw.orders_half")
-    spark.table("crash_raw.orders_half").write.mode("overwrite").format("parquet").saveAsTable(table)
-    for name in ("customer_updates", "product_updates"):
+    incremental.incremental_refresh(spark, sf001, steps, AS_OF, batch_dir=batches)
+    for name in ("customer_updates", "product_updates", "order_updates"):
         shutil.copy2(source_path(sf001, name), batches)
 
-    incremental.incremental_refresh(spark, sf001, inc, as_of, batch_dir=batches)
-    for raw in ("customers", "products", "orders", "order_items"):
-        assert _rows(spark.table(inc.raw(raw))) == _rows(spark.table(full.raw(raw)))
-    for table_name in ("customer_lifetime_value", "product_performance", "quality_report"):
-        assert _rows(spark.table(inc.analytics(table_name))) == _rows(spark.table(full.analytics(table_name)))
-
-
-def test_stream_upsert_recovers_from_a_stop_mid_overwrite(spark, sf001, monkeypatch):
-    import emporium.streaming.upsert as upsert_module
-
-    work = tempfile.mkdtemp(prefix="stream-crash-", dir="/tmp")
-    arriving, staged = os.path.join(work, "arriving"), os.path.join(work, "all")
-    os.makedirs(arriving)
-    os.makedirs(staged)
-    files = _split_batch(sf001, "order_updates", 3, staged)
-    shutil.copy2(files[0], arriving)
-    state = os.path.join(work, "state")
-    kwargs = dict(max_files_per_trigger=1, batch_dir=arriving)
-    changes.stream_changes(spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs)
-
-    original = upsert_module.overwrite_partitions
-
-    def half_then_stop(df, table):
-        # Write half of the staged rows, leaving the touched buckets damaged, then stop.
-        original(df.where(F.pmod(F.xxhash64(F.lit("half"), "id"), F.lit(2)) == 0), table)
-        raise RuntimeError("stopped while overwriting")
-
-    for f in files[1:]:
-        shutil.copy2(f, arriving)
-    monkeypatch.setattr(upsert_module, "overwrite_partitions", half_then_stop)
-    with pytest.raises(Exception, match="stopped while overwriting"):
-        changes.stream_changes(spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs)
-    monkeypatch.setattr(upsert_module, "overwrite_partitions", original)
-    upsert = changes.stream_changes(
-        spark, sf001, "customer_orders", "order_updates", "crash_test.orders", state, **kwargs
-    )
-    s = Sources(spark, sf001)
-    assert _rows(upsert.current()) == _rows(merge_upsert(s.orders, s.order_updates))
+    store = catalog.materialize_table
+    for allowed in (1, 2):  # stop after one and after two more tables
+        left = [allowed]
+
+        def stopping(df, name, properties=None, left=left):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            return store(df, name, properties)
+
+        monkeypatch.setattr(catalog, "materialize_table", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_refresh(spark, sf001, steps, AS_OF, batch_dir=batches)
+        monkeypatch.setattr(catalog, "materialize_table", store)
+    # Another job replaces a table meanwhile.
+    catalog.materialize_table(spark.table(steps.raw("orders")).limit(5), steps.raw("orders"))
+    assert _rows(incremental.incremental_refresh(spark, sf001, steps, AS_OF, batch_dir=batches)) == summary
+    assert _everything(spark, steps) == _everything(spark, full)
+
+    version = catalog.table_property(spark, steps.raw("orders"), incremental.INPUTS)
+    monkeypatch.setattr(catalog, "materialize_table", None)  # a further run stores nothing
+    assert _rows(incremental.incremental_refresh(spark, sf001, steps, AS_OF, batch_dir=batches)) == summary
+    assert catalog.table_property(spark, steps.raw("orders"), incremental.INPUTS) == version
+
+
+def test_a_table_replaces_files_the_catalog_does_not_know(spark):
+    name = "publish_test.numbers"
+    catalog.materialize_table(spark.range(3), name)
+    spark.sql(f"DROP TABLE {name}")  # leaves the files, as another session would
+    spark.range(4).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/publish_test.db/numbers")
+    assert catalog.materialize_table(spark.range(5), name).count() == 5
+    assert catalog.materialize_table(spark.table(name).where("id > 1"), name).count() == 3
