@@ -34,7 +34,7 @@ class QualityModel:
     weights: tuple[float, ...]
 
 
-def evidence(text: Column | str) -> Column:
+def evidence(text: Column | str) -> list[Column]:
     """Numbers that describe a text's form; null counts as empty."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     size = F.length(text)
@@ -46,7 +46,7 @@ def evidence(text: Column | str) -> Column:
     count = F.size(words)
     # A text in its usual vocabulary repeats words about as often as a power of its length.
     variety = F.log(F.size(F.array_distinct(words)).cast("double")) / F.log(count + F.lit(1.0))
-    return F.array(
+    return [
         F.log1p(size.cast("double")),
         variety,
         F.size(F.array_distinct(words)) / count,
@@ -55,13 +55,13 @@ def evidence(text: Column | str) -> Column:
         F.sqrt(share(_DIGITS)),
         F.sqrt(share(".,;:?")),
         size / count / 10,
-    )
+    ]
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
     """Fit the text classifier on a bounded sample of labelled documents."""
     sample = logistic.sampled_documents(docs.select("doc_id", "text"), logistic.sample_labels(labels, label))
-    rows = sample.select(evidence("text").alias("x"), "label").toPandas()
+    rows = sample.select(F.array(*evidence("text")).alias("x"), "label").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
     if not len(rows):
         return QualityModel(0.0, ())
@@ -71,11 +71,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityMo
 
 def text_log_odds(text: Column | str, model: QualityModel) -> Column:
     """Log odds that a text is good, by its form alone."""
-    total = F.lit(model.intercept)
-    if not model.weights:
-        return total
-    pairs = F.arrays_zip(evidence(text).alias("x"), F.array(*map(F.lit, model.weights)).alias("w"))
-    return F.aggregate(pairs, total, lambda sum_, pair: sum_ + pair["x"] * pair["w"])
+    # Plain arithmetic, so that generated code splits each text only once.
+    return sum((weight * x for weight, x in zip(model.weights, evidence(text))), F.lit(model.intercept))
 
 
 def site_posteriors(scored: DataFrame) -> DataFrame:
