@@ -16,6 +16,7 @@ import base64
 import codecs
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -225,8 +226,17 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-_encoders: dict[int, Encoder] = {}
-_tokens: dict[int, list[bytes]] = {}
+@lru_cache(maxsize=2)
+def encoder(rank_lines: bytes) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that they share its states."""
+    return Encoder(rank_lines)
+
+
+@lru_cache(maxsize=2)
+def token_bytes(rank_lines: bytes) -> list[bytes]:
+    """The tokens by id."""
+    ranks = parse_ranks(rank_lines)
+    return sorted(ranks, key=ranks.get)
 
 
 def encode(spark: SparkSession, text: Column | str, rank_lines: bytes) -> Column:
@@ -235,10 +245,8 @@ def encode(spark: SparkSession, text: Column | str, rank_lines: bytes) -> Column
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        key = hash(shared.value)
-        if key not in _encoders:
-            _encoders[key] = Encoder(shared.value)
-        return pd.Series([_encoders[key].encode(t) for t in texts], dtype=object)
+        known = encoder(shared.value)
+        return pd.Series([known.encode(t) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -249,11 +257,8 @@ def decode(spark: SparkSession, ids: Column | str, rank_lines: bytes) -> Column:
 
     @F.pandas_udf("string")
     def texts(arrays: pd.Series) -> pd.Series:
-        key = hash(shared.value)
-        if key not in _tokens:
-            ranks = parse_ranks(shared.value)
-            _tokens[key] = sorted(ranks, key=ranks.get)
-        return pd.Series([None if a is None else "".join(decode_stream(a, _tokens[key])) for a in arrays], dtype=object)
+        tokens = token_bytes(shared.value)
+        return pd.Series([None if a is None else "".join(decode_stream(a.tolist(), tokens)) for a in arrays], dtype=object)
 
     return texts(ids)
 
