@@ -15,9 +15,10 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Transitions and pieces kept in memory; beyond it they are forgotten and made again.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 400_000
 _DECODE_CHUNK = 4096
 #: Bytes after which what is sure of a long piece is emitted.
 _LOOKAHEAD = 1024
+#: Most tokens that are tried out to find last tokens with the same effect.
+_COMPARED = 32
 _BYTES = [bytes([i]) for i in range(256)]
 _BORDER = re.compile(r"\S(?= \S)")
 #: Pieces too long to be worth remembering.
@@ -45,7 +48,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.names = {rank: token for token, rank in ranks.items()}
-        self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: The longer tokens that begin with some bytes.
+        self.longer: dict[bytes, list[bytes]] = {}
+        for token in ranks:
+            for n in range(1, len(token)):
+                self.longer.setdefault(token[:n], []).append(token)
         self.borders: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self._forget()
 
@@ -56,6 +63,9 @@ class Transducer:
         self.numbers: dict[tuple, int] = {(b"", b""): 0}
         self.descriptions: list[tuple] = [(b"", b"")]
         self.lasts: list[tuple[int, int]] = [(0, 0)]
+        #: By last token and the bytes since: the token that stands for it in descriptions.
+        self.stands: dict[tuple[bytes, bytes], bytes | None] = {}
+        self.alike: dict[tuple[bytes, tuple], bytes] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of ``piece``, as merging by rank gives them."""
@@ -97,9 +107,10 @@ class Transducer:
         """Make a transition.
 
         A state is described by its recent bytes, which are the longest suffix
-        that begins some longer token, and by the last tokens of the prefixes
-        before, between and after these bytes. Where no longer token can
-        begin, the last token does not matter and is left out.
+        that may still begin a longer token, and by the last tokens of the
+        prefixes before, between and after these bytes. Last tokens that allow
+        the same longer tokens count as one, and those that allow none are
+        left out, so that few states cover many texts.
         """
         recent, *before = self.descriptions[state]
         recent += _BYTES[byte]
@@ -109,12 +120,9 @@ class Transducer:
                 rank = self.ranks.get(token)
                 if rank is not None and (not last or self._neighbours(last, token)):
                     break
-        starts, begin = self.starts, 0
-        while begin < len(recent) and recent[begin:] not in starts:
-            begin += 1
-        recent = recent[begin:]
-        kept = [last if recent[i:] in starts else None for i, last in enumerate(before[begin:])]
-        description = (recent, *kept, self.names[rank])
+        kept = [None if last is None else self._stand_in(last, recent[i:]) for i, last in enumerate(before)]
+        begin = next((i for i, last in enumerate(kept) if last is not None), len(kept))
+        description = (recent[begin:], *kept[begin:], self.names[rank])
         following = self.numbers.get(description)
         if following is None:
             following = self.numbers[description] = len(self.descriptions)
@@ -123,6 +131,22 @@ class Transducer:
         self.steps[state << 8 | byte] = following
         return following
 
+    def _stand_in(self, last: bytes, since: bytes) -> bytes | None:
+        """A token after which the same tokens beginning with ``since`` can follow as after ``last``.
+
+        None if none can. Where many tokens begin so, comparing them all would
+        cost more than it saves, and each last token stands for itself.
+        """
+        longer = self.longer.get(since)
+        if longer is None:
+            return None
+        if not last or len(longer) > _COMPARED:
+            return last
+        if (last, since) not in self.stands:
+            possible = tuple(token for token in longer if self._neighbours(last, token))
+            self.stands[last, since] = self.alike.setdefault((since, possible), last) if possible else None
+        return self.stands[last, since]
+
     def _neighbours(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay as they are when encoded together.
 
@@ -169,7 +193,8 @@ class Encoder:
     def __init__(self, rank_lines: bytes):
         self.transducer = Transducer(parse_ranks(rank_lines))
         self.pattern = regex.compile(PATTERN)
-        self.pieces: dict[str, list[int]] = {}
+        #: Ids of pieces as the bytes of 32-bit integers.
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``."""
@@ -180,8 +205,8 @@ class Encoder:
         if len(self.pieces) > CACHE_SIZE:
             self.pieces.clear()
         for piece in set(found).difference(self.pieces):
-            self.pieces[piece] = self.transducer.encode(piece.encode())
-        ids = np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, found)), np.int32)
+            self.pieces[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), np.int32)
         for piece in filter(_LONG, found):
             self.pieces.pop(piece, None)
         return ids
@@ -211,13 +236,10 @@ def decode_stream(ids: Iterable[int], tokens: list[bytes]) -> Iterator[str]:
     Bytes that are no UTF-8 become U+FFFD.
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    held: list[bytes] = []
-    for i in ids:
-        held.append(tokens[i])
-        if len(held) == _DECODE_CHUNK:
-            yield decoder.decode(b"".join(held))
-            held.clear()
-    yield decoder.decode(b"".join(held), final=True)
+    found = map(tokens.__getitem__, ids)
+    while chunk := list(islice(found, _DECODE_CHUNK)):
+        yield decoder.decode(b"".join(chunk))
+    yield decoder.decode(b"", final=True)
 
 
 def read_ranks(path: str) -> bytes:
@@ -269,6 +291,13 @@ def encode_documents(docs: DataFrame, rank_lines: bytes, text_column: str = "tex
     Null texts encode as empty ones. Columns of these names are replaced, all
     others and repeated rows stay.
     """
-    spark = docs.sparkSession
-    encoded = docs.withColumn("ids", encode(spark, text_column, rank_lines))
-    return encoded.withColumn("decoded", decode(spark, "ids", rank_lines))
+    shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        known, tokens = encoder(shared.value), token_bytes(shared.value)
+        ids = [known.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(i.tolist(), tokens)) for i in ids]})
+
+    both = round_trip(text_column)
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
