@@ -31,6 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Transitions and pieces kept in memory; beyond it they are forgotten and made again.
 CACHE_SIZE = 400_000
+PIECES_KEPT = 200_000
+#: Texts whose results are held at once.
+_TEXTS = 256
 _DECODE_CHUNK = 4096
 #: Bytes after which what is sure of a long piece is emitted.
 _LOOKAHEAD = 1024
@@ -202,7 +205,7 @@ class Encoder:
 
     def _encode(self, text: str) -> np.ndarray:
         found = self.pattern.findall(text)
-        if len(self.pieces) > CACHE_SIZE:
+        if len(self.pieces) > PIECES_KEPT:
             self.pieces.clear()
         for piece in set(found).difference(self.pieces):
             self.pieces[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
@@ -294,10 +297,13 @@ def encode_documents(docs: DataFrame, rank_lines: bytes, text_column: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     @F.pandas_udf("ids array<int>, decoded string")
-    def round_trip(texts: pd.Series) -> pd.DataFrame:
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, tokens = encoder(shared.value), token_bytes(shared.value)
-        ids = [known.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(i.tolist(), tokens)) for i in ids]})
+        for texts in batches:
+            for start in range(0, len(texts), _TEXTS):
+                ids = [known.encode(t) for t in texts[start : start + _TEXTS]]
+                decoded = ["".join(decode_stream(i.tolist(), tokens)) for i in ids]
+                yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     both = round_trip(text_column)
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
