@@ -5,6 +5,10 @@ direction. Vectors close to a split go down both sides, so that neighbours
 seldom part, and several trees make up for those that do. Only vectors that
 share a leaf are compared, each such pair by its exact cosine.
 
+Splits cut through any group of near copies that is larger than a leaf. Such
+groups are therefore looked for in a sample first, and each has a leaf of its
+own, with all vectors close to the group's centre.
+
 Equal vectors are compared once, as a class with a count. A leaf reports how
 many links each vector has and one link to its smallest neighbour's group, not
 the pairs themselves; a pair that meets in several leaves counts in the first.
@@ -31,18 +35,25 @@ LEAF_ROWS = 800
 SAMPLE_VALUES = 2_000_000
 #: Rows that are compared in one piece; larger leaves are compared block by block.
 BLOCK_ROWS = 2_000
+#: Sampled vectors among which large groups are looked for.
+GROUP_SAMPLE = 10_000
 #: Fewest sampled vectors in a leaf.
 _LEAST_SAMPLE = 12
 
 
 class Forest:
-    """Random directions with the borders of each split, in arrays indexed by node."""
+    """Random directions with the borders of each split, in arrays indexed by node.
+
+    The first nodes are the leaves of large groups, one for each row of ``centres``.
+    """
 
-    def __init__(self, sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 7):
+    def __init__(self, sample: np.ndarray, rows: int, min_cosine: float, trees: int = TREES, seed: int = 7):
+        self.min_cosine = min_cosine
+        self.centres = large_groups(sample[:GROUP_SAMPLE], rows, min_cosine)
         self.draw = np.random.default_rng(seed)
-        self.directions: list[np.ndarray] = []
-        self.borders: list[tuple[float, float, float]] = []
-        self.children: list[tuple[int, int]] = []
+        self.directions: list[np.ndarray] = list(self.centres)
+        self.borders: list[tuple[float, float, float]] = [(0.0, 0.0, 0.0)] * len(self.centres)
+        self.children: list[tuple[int, int]] = [(-1, -1)] * len(self.centres)
         self.roots = [self._grow(sample, rows) for _ in range(trees)]
 
     def _grow(self, sample: np.ndarray, rows: float) -> int:
@@ -63,7 +74,7 @@ class Forest:
 
     def leaves(self, vectors: np.ndarray) -> list[list[int]]:
         """The leaves, rising, that each vector falls into."""
-        found: list[list[int]] = [[] for _ in vectors]
+        found = [np.flatnonzero(near).tolist() for near in vectors @ self.centres.T >= self.min_cosine]
         todo = [(root, np.arange(len(vectors))) for root in self.roots]
         while todo:
             node, rows = todo.pop()
@@ -78,6 +89,26 @@ class Forest:
         return [sorted(leaves) for leaves in found]
 
 
+def large_groups(sample: np.ndarray, rows: int, min_cosine: float) -> np.ndarray:
+    """Centres of the groups of near copies that hold more of all ``rows`` than a leaf should.
+
+    Two vectors of a group have a cosine of ``min_cosine`` or more, and so has
+    each with the mean of all.
+    """
+    least = max(_LEAST_SAMPLE, LEAF_ROWS * len(sample) / rows)
+    near = np.concatenate([(part @ sample.T >= min_cosine).sum(axis=1) for part in np.array_split(sample, 20)])
+    open_, centres = np.ones(len(sample), bool), []
+    for seed in np.argsort(-near, kind="stable")[: (near >= least).sum()]:
+        if open_[seed]:
+            group = open_ & (sample @ sample[seed] >= min_cosine)
+            open_[seed] = False
+            if group.sum() >= least:
+                centre = sample[group].mean(axis=0)
+                centres.append(centre / np.linalg.norm(centre))
+                open_ &= sample @ centres[-1] < min_cosine
+    return np.array(centres).reshape(-1, sample.shape[1])
+
+
 def near_duplicates(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -114,7 +145,7 @@ def _compare(classes: DataFrame, min_cosine: float) -> DataFrame:
     if not size:
         return classes.select("key", F.lit(0).cast("long").alias("links"), F.col("key").alias("neighbour")).limit(0)
     sample = classes.orderBy(F.xxhash64("key")).limit(max(1000, SAMPLE_VALUES // length)).select("vector").toPandas()
-    forest = Forest(_unit(sample["vector"]), size)
+    forest = Forest(_unit(sample["vector"]), size, min_cosine)
 
     def descend(batches):
         for batch in batches:
@@ -155,29 +186,49 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 def _links(batch: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links between the two blocks of a leaf (or inside one) that no earlier leaf holds."""
     leaf, low, high = (int(batch[c].iloc[0]) for c in ("leaf", "low", "high"))
-    unit = np.array(batch["unit"].tolist())
-    block = batch["block"].to_numpy()
-    first, second = np.nonzero(np.triu(unit @ unit.T >= min_cosine, 1))
-    across = (block[first] != block[second]) if low != high else slice(None)
-    first, second = first[across], second[across]
-    key = batch["key"].to_numpy()
-    width = max(map(len, batch["leaves"]))
-    leaves = np.array([[*x, *[-1] * (width - len(x))] for x in batch["leaves"]])
-    earlier = np.where((leaves >= 0) & (leaves < leaf), leaves, -1)
-    fresh = np.ones(len(first), bool)
-    for column in range(width):
-        ours = earlier[first, column]
-        fresh &= (ours < 0) | ~(earlier[second] == ours[:, None]).any(axis=1)
-    first, second = first[fresh], second[fresh]
-    copies = batch["copies"].to_numpy()
-    links = np.zeros(len(batch), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    smallest = key.copy()
-    while True:
-        before = smallest.copy()
-        np.minimum.at(smallest, first, smallest[second])
-        np.minimum.at(smallest, second, smallest[first])
-        if (before == smallest).all():
+    sides = [batch[batch["block"] == block] for block in (low, high)]
+    if not all(map(len, sides)):
+        return pd.DataFrame({"key": [], "links": [], "neighbour": []}, dtype=np.int64)
+    unit = [np.array(side["unit"].tolist()) for side in sides]
+    close = unit[0] @ unit[1].T >= min_cosine
+    if low == high:
+        close = np.triu(close, 1)
+    _drop_met(close, *[[[x for x in leaves if x < leaf] for leaves in side["leaves"]] for side in sides])
+    if low == high:
+        close |= close.T
+    linked = [close.any(axis=1), close.any(axis=0)]
+    close = close[linked[0]][:, linked[1]]
+    key, copies = ([side[c].to_numpy()[rows] for side, rows in zip(sides, linked)] for c in ("key", "copies"))
+    links = [close @ copies[1], copies[0] @ close]
+    smallest = list(key)
+    while close.size:
+        before = smallest
+        first = np.minimum(before[0], _smallest(close, before[1]))
+        smallest = [first, np.minimum(before[1], _smallest(close.T, first))]
+        if all(map(np.array_equal, before, smallest)):
             break
-    return pd.DataFrame({"key": key, "links": links, "neighbour": smallest})[links > 0]
+    found = [pd.DataFrame({"key": k, "links": n, "neighbour": s}) for k, n, s in zip(key, links, smallest)]
+    return found[0] if low == high else pd.concat(found)
+
+
+def _smallest(close: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """For each row of ``close``, the smallest label among its links."""
+    order = np.argsort(label, kind="stable")
+    return label[order][close[:, order].argmax(axis=1)]
+
+
+def _drop_met(close: np.ndarray, first_leaves: list[list[int]], second_leaves: list[list[int]]) -> None:
+    """Clear the pairs of ``close`` whose vectors share one of the given leaves."""
+    width = max(map(len, first_leaves)), max(map(len, second_leaves))
+    ours, theirs = (
+        np.array([[*x, *[none] * (n - len(x))] for x in leaves], np.int64).reshape(len(leaves), n)
+        for leaves, n, none in zip((first_leaves, second_leaves), width, (-1, -2))
+    )
+    # Leaves of large groups come first and settle most pairs of a crowded leaf.
+    first, second = np.nonzero(close)
+    for column in range(width[0]):
+        for other in range(width[1]) if len(first) else ():
+            met = ours[first, column] == theirs[second, other]
+            if met.any():
+                close[first[met], second[met]] = False
+                first, second = first[~met], second[~met]

@@ -39,6 +39,19 @@ def test_links_are_found_by_the_forest(spark, rows, monkeypatch):
     assert embedding_dedup.near_duplicates(vectors(spark, [])).count() == 0
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 300)
+    draw = np.random.default_rng(8)
+    group = draw.normal(size=16) + draw.normal(size=(1000, 16)) * 0.2
+    table = np.concatenate([group, draw.normal(size=(2000, 16))])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = embedding_dedup.near_duplicates(vectors(spark, [(i, v.tolist()) for i, v in enumerate(table)])).collect()
+    got = np.array([r["n_links"] for r in sorted(found)])
+    assert (got <= links).all() and got.sum() >= 0.98 * links.sum()
+
+
 def test_top_k_is_exact(spark, rows, monkeypatch):
     monkeypatch.setattr(topk, "PIVOTS", 12)
     monkeypatch.setattr(topk, "GROUP_QUERIES", 5)
