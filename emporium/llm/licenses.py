@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts without any of these speak of no licence. Every sentence below contains one.
-CUES = r"(?i)licen[cs]|copyright|permi(?:ssion|tted)|redistribut|warrant|rights\W+reserved|public\W+domain|\bcc0|\bcc\W+by|creative\W+commons|endorse|later\W+version|obtain\W+a\W+copy"
+CUES = (
+    r"(?i)licen[cs]|copyright|permi(?:ssion|tted)|redistribut|warrant|rights[^a-z0-9.]+reserved|public[^a-z0-9.]+domain"
+    r"|cc0|cc[^a-z0-9.]+by|creative[^a-z0-9.]+commons|endorse|later[^a-z0-9.]+version|obtain[^a-z0-9.]+a[^a-z0-9.]+copy"
+    r"|apache|gpl|bsd|attribution"
+)
 
 #: Identifier of a licence sentence -> what the normalised sentence contains.
 SENTENCES = {

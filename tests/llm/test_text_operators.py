@@ -203,6 +203,35 @@ def test_license_rules(spark):
     assert found == [["MIT"], ["GPL-3.0-or-later"], ["CC-BY-NC"], []] + [[]] * len(ODD)
 
 
+@pytest.mark.parametrize(
+    "notice, licence",
+    [
+        ("Released under GPLv3.", "GPL-3.0"),
+        ("GPL v2", "GPL-2.0"),
+        ("AGPL v3", "AGPL-3.0"),
+        ("LGPL", "LGPL"),
+        ("Apache 2.0", "Apache-2.0"),
+        ("BSD 3-Clause", "BSD-3-Clause"),
+        ("3-Clause BSD", "BSD-3-Clause"),
+        ("new BSD", "BSD-3-Clause"),
+        ("modified BSD", "BSD-3-Clause"),
+        ("BSD 2-Clause", "BSD-2-Clause"),
+        ("2-Clause BSD", "BSD-2-Clause"),
+        ("simplified BSD", "BSD-2-Clause"),
+        ("Attribution-ShareAlike", "CC-BY-SA"),
+        ("Attribution-NonCommercial", "CC-BY-NC"),
+        ("Attribution-NonCommercial-ShareAlike", "CC-BY-NC-SA"),
+        ("Attribution-NonCommercial-NoDerivatives", "CC-BY-NC-ND"),
+        ("Attribution-NoDerivatives", "CC-BY-ND"),
+        ("CC_BY 4.0", "CC-BY"),
+        ("Creative Commons Zero", "CC0-1.0"),
+        ("placed in the public domain", "Public-Domain"),
+    ],
+)
+def test_short_notices_are_found(spark, notice, licence):
+    assert licenses.scan(documents(spark, [notice])).first()["licenses"] == [licence]
+
+
 # Personal data
 
 
