@@ -46,6 +46,8 @@ PATTERNS = {
     "name": rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} )?{_NAME}|(?:{_GIVEN}) {_NAME})(?!\p{{L}})",
 }
 _ENTITY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
+#: What tells a name from the other kinds, except for secrets and addresses with an @.
+_NAME_ONLY = r"^\p{Lu}[\p{L} .'’-]*$"
 #: Hex digits of a keyed hash that a first try uses; each further try adds two.
 _FIRST_WIDTH = 6
 
@@ -61,7 +63,7 @@ def surrogate(entity: Column, key: str, width: int = _FIRST_WIDTH) -> Column:
         F.when(entity.contains("@"), _email(entity, key, width))
         .when(entity.rlike(rf"^{PATTERNS['secret']}$"), _secret(entity, key))
         .when(entity.rlike(rf"^{PATTERNS['ip']}$"), _address(entity, key))
-        .when(entity.rlike(r"^[\p{L} .'’-]+$"), _name(entity, key, width))
+        .when(entity.rlike(_NAME_ONLY), _name(entity, key, width))
         .otherwise(_number(entity, key))
     )
 
@@ -98,6 +100,7 @@ def _feistel(left: Column, right: Column, left_size: Column, right_size: Column,
 
 
 def _address(entity: Column, key: str) -> Column:
+    """Another address; spellings with and without leading zeros have the same one."""
     octets = F.split(entity, r"\.").cast("array<long>")
     size = F.lit(65536).cast("long")
     high, low = _feistel(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], size, size, key)
@@ -144,12 +147,14 @@ def _name(entity: Column, key: str, width: int) -> Column:
 
 def collision_free_width(docs: DataFrame, key: str, text_column: str = "text") -> int:
     """The shortest width at which no two distinct entities of ``docs`` share a surrogate."""
-    found = stored(docs.select(F.explode(entities(text_column)).alias("entity")).distinct())
+    entity = F.col("entity")
+    found = docs.select(F.explode(entities(text_column)).alias("entity"))
+    # Only these surrogates depend on the width; the others are one-to-one or as long as the entity.
+    found = found.where(entity.contains("@") | entity.rlike(_NAME_ONLY))
     # Spellings of one address in upper and lower case are one entity.
-    found = found.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity"))
-    found = found.distinct()
+    found = stored(found.select(F.when(entity.contains("@"), F.lower(entity)).otherwise(entity).alias("entity")).distinct())
     for width in count(_FIRST_WIDTH, 2):
-        made = found.groupBy(surrogate(F.col("entity"), key, width).alias("made")).count()
+        made = found.groupBy(surrogate(entity, key, width).alias("made")).count()
         if made.where("count > 1").isEmpty():
             return width
 

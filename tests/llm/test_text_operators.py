@@ -257,3 +257,10 @@ def test_numbers_map_one_to_one(spark):
     numbers = [f"+1 (555) 010-{i:04d}" for i in range(2000)] + [f"10.0.{i // 250}.{i % 250}" for i in range(2000)]
     made = documents(spark, numbers).select(privacy.surrogate(F.col("text"), "k").alias("s"))
     assert made.distinct().count() == len(numbers)
+
+
+def test_spellings_of_one_address_are_one_entity(spark):
+    texts = ["from 1.2.3.4 to 1.2.3.04", "8.8.8.8 08.08.08.08"]
+    for row in privacy.replace_entities(documents(spark, texts), "k").collect():
+        words = [w for w in row["text"].split() if "." in w]
+        assert words[0] == words[1] and words[0] not in ("1.2.3.4", "8.8.8.8")
