@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from emporium.operators.merge import merge_upsert
 
+#: Files older than the newest one by more than this are skipped; a hundred years, so that none is.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass
 class ChangeLog:
@@ -29,8 +32,10 @@ class ChangeLog:
         """Append all files of ``folder`` that were not read before, then return.
 
         Files must be complete when they appear and must not change later.
+        How old they are does not matter.
         """
         reader = self.spark.readStream.schema(self.schema).option("pathGlobFilter", file_glob)
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -61,6 +62,18 @@ def test_stream_resumes_over_a_batch_of_several_files(spark, sf001):
     assert log.changes().count() == collected == s.order_updates.count()
 
 
+def test_a_late_file_with_an_old_time_is_read(spark):
+    folder, state = (tempfile.mkdtemp(prefix="emporium-test-", dir="/tmp") for _ in range(2))
+    log = changes.ChangeLog(spark, spark.range(1).schema, state)
+    for part, age_days in enumerate((0, 400)):
+        path = os.path.join(folder, f"{part}.parquet")
+        pq.write_table(pa.table({"id": [part]}), path)
+        written = os.stat(path).st_mtime - age_days * 86_400
+        os.utime(path, (written, written))
+        log.collect(folder)
+    assert sorted(r["id"] for r in log.changes().collect()) == [0, 1]
+
+
 def test_stream_jobs_equal_the_batch_jobs(spark, sf001):
     s = Sources(spark, sf001)
     orders = merge_upsert(s.orders, s.order_updates)
