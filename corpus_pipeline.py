@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import packing, privacy, quality, simhash, toxicity
-from emporium.llm.queries import SURROGATE_KEY, read
+from emporium.llm import bpe, packing, privacy, quality, simhash, toxicity
+from emporium.llm.queries import SURROGATE_KEY, read, token_ranks
 from emporium.session import stored
 
 
@@ -39,8 +39,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their bucket and batch."""
-    return packing.pack(docs)
+    """All documents with their bucket and batch, by their number of BPE tokens."""
+    counted = stored(docs.withColumn("n_tokens", bpe.token_count(spark, "text", token_ranks())))
+    return packing.pack(counted, F.col("n_tokens"))
 
 
 STAGES = [

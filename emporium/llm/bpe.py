@@ -276,6 +276,18 @@ def encode(spark: SparkSession, text: Column | str, rank_lines: bytes) -> Column
     return ids(text)
 
 
+def token_count(spark: SparkSession, text: Column | str, rank_lines: bytes) -> Column:
+    """Number of tokens of each text; null and empty texts have none."""
+    shared = spark.sparkContext.broadcast(rank_lines)
+
+    @F.pandas_udf("long")
+    def lengths(texts: pd.Series) -> pd.Series:
+        known = encoder(shared.value)
+        return pd.Series([len(known.encode(t)) for t in texts], dtype="int64")
+
+    return lengths(text)
+
+
 def decode(spark: SparkSession, ids: Column | str, rank_lines: bytes) -> Column:
     """Text of each array of token ids; null for null."""
     shared = spark.sparkContext.broadcast(rank_lines)

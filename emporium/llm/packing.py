@@ -23,8 +23,13 @@ _STEPS = 128
 
 
 def token_count(text: Column | str) -> Column:
-    """Words, digits and signs of a text; null and blank texts have none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]")), F.lit(0)).cast("long")
+    """An estimate without a vocabulary; null and blank texts have no tokens.
+
+    Four Latin, Greek or Cyrillic letters count as one token, and so does each digit, sign and
+    letter of another script.
+    """
+    pieces = r"[\p{IsLatin}\p{IsGreek}\p{IsCyrillic}]{1,4}|[^\s\p{IsLatin}\p{IsGreek}\p{IsCyrillic}]"
+    return F.coalesce(F.regexp_count(text, F.lit(pieces)), F.lit(0)).cast("long")
 
 
 def bucket_lengths(lengths: DataFrame, buckets: int = BUCKETS) -> list[tuple[int, int]]:
@@ -72,7 +77,8 @@ def pack(
 ) -> DataFrame:
     """``docs`` with ``n_tokens``, ``bucket``, ``padded_length`` and ``batch``.
 
-    ``length`` defaults to the ``token_count`` of ``text``; null counts as 0.
+    ``length`` is the number of tokens by the vocabulary that training uses; null
+    counts as 0. It defaults to the estimate ``token_count`` of ``text``.
     Every row lands in one batch, repeated rows too. A batch holds as many
     documents as fit ``token_budget`` when padded, and one document at least,
     so a text above the budget is a batch of its own. Columns of the new names

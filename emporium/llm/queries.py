@@ -19,6 +19,7 @@ from emporium.llm import (
     topk,
     toxicity,
 )
+from emporium.session import stored
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,10 +48,14 @@ def remainder(divisor: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
+def token_ranks() -> bytes:
+    """The vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
-    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    encoded = bpe.encode_documents(read(spark, folder, "documents").select("doc_id", "text"), ranks)
+    encoded = bpe.encode_documents(read(spark, folder, "documents").select("doc_id", "text"), token_ranks())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -79,9 +84,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket and batch of every document."""
+    """Bucket and batch of every document, by its number of BPE tokens."""
     docs = read(spark, folder, "documents")
-    return packing.pack(docs.select("doc_id", packing.token_count("text").alias("length")), F.col("length")).drop("length")
+    # Stored, since both the bucket borders and the batches need every length.
+    lengths = stored(docs.select("doc_id", bpe.token_count(spark, "text", token_ranks()).alias("length")))
+    return packing.pack(lengths, F.col("length")).drop("length")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

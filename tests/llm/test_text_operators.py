@@ -15,7 +15,8 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, language, licenses, packing, privacy, quality, simhash, toxicity
+import corpus_pipeline
+from emporium.llm import bpe, language, licenses, packing, privacy, quality, queries, simhash, toxicity
 
 ODD = [None, "", "   \n", "x", "a b", "A  B", "é漢字😀", "word " * 3000]
 
@@ -189,6 +190,19 @@ def test_every_row_is_packed_within_the_budget(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_batches_are_filled_by_bpe_tokens(spark, tmp_path):
+    texts = ["漢字" * 5000, "internationalisation " * 400, "a b", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_batches(spark, str(tmp_path)).orderBy("doc_id").collect()
+    staged = corpus_pipeline.pack_batches(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    ranks = bpe.parse_ranks(queries.token_ranks())
+    public = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = [len(public.encode_ordinary(t or "")) for t in texts]
+    assert [r["n_tokens"] for r in rows] == [r["n_tokens"] for r in staged] == want
+    estimated = packing.pack(documents(spark, texts)).orderBy("doc_id").first()
+    assert estimated["n_tokens"] == 10_000
+
+
 # Licences
 
 
