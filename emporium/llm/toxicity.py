@@ -2,7 +2,7 @@
 
 A disguised word ("1d10t", "s-t-u-p-i-d", "looooser") is a letter sequence
 sent through a noisy channel that swaps letters for look-alikes, repeats them
-or puts signs between them. For each suspicious token, a lattice holds the
+or puts signs or spaces between them. For each suspicious token, a lattice holds the
 letters that each character may stand for, and a Viterbi search finds the most
 probable word under a character language model counted over the whole corpus.
 The restored text is then scored by the words and word beginnings that set
@@ -27,6 +27,9 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "¡": "i",
 }
+#: The same for words in Cyrillic and in Greek letters.
+CYRILLIC_LOOK_ALIKES = {"0": "о", "1": "и", "3": "зе", "4": "ч", "6": "б", "8": "в", "9": "я", "@": "а", "$": "с", "!": "и", "(": "с"}
+GREEK_LOOK_ALIKES = {"0": "οθ", "1": "ι", "3": "ε", "4": "α", "7": "τ", "8": "β", "9": "ρ", "@": "α", "$": "σ", "!": "ι", "+": "τ", "€": "ε"}
 #: Signs put between the letters of a word.
 SEPARATORS = "-._*~^'"
 #: From this predicted probability on a document is rejected.
@@ -34,18 +37,26 @@ THRESHOLD = 0.3
 
 #: Costs, in natural-log units, of the channel's changes.
 _SWAP, _DROP, _DROP_LOOK_ALIKE = 0.7, 0.3, 8.0
-_LETTER = "a-zà-öø-ÿœß"
+#: Latin, Greek and Cyrillic letters in lower case.
+_LETTER = "a-zß-öø-ɏͰ-ԯḀ-ỿ"
 _WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 #: Tokens that may be disguised: a look-alike or separator between letters, or a letter three times in a row.
 _SUSPECT = re.compile(
     rf"(?<![\w@$])(?=[{_SIGNS}]?[{_LETTER}]*(?:[{_SIGNS}{re.escape(SEPARATORS)}]+[{_LETTER}]|([{_LETTER}])\1\1))"
-    rf"[{_LETTER}{_SIGNS}{re.escape(SEPARATORS)}]{{3,40}}(?![\w@$])"
+    rf"[{_LETTER}{_SIGNS}{re.escape(SEPARATORS)}]{{3,}}+"
 )
+#: No word has a letter more than three times in a row.
+_REPEATED = re.compile(r"(.)\1{3,}")
 #: Single letters set apart by spaces.
-_SPACED = re.compile(rf"(?<!\w)[{_LETTER}](?: [{_LETTER}{_SIGNS}]){{2,40}}(?!\w)")
-#: Classes of characters in the language model: space, a to z, any other letter.
-_CLASSES = 28
+_SPACED = re.compile(rf"(?<!\w)[{_LETTER}](?: +[{_LETTER}{_SIGNS}](?!\w)){{2,}}+")
+#: Characters that the language model tells apart; all others are one class more.
+_ALPHABET = " abcdefghijklmnopqrstuvwxyzабвгдежзийклмнопрстуфхцчшщъыьэюяαβγδεζηθικλμνξοπρςστυφχψω"
+_CLASSES = len(_ALPHABET) + 1
+_CLASS_OF = np.full(0x500, _CLASSES - 1)
+_CLASS_OF[[ord(x) for x in _ALPHABET]] = range(len(_ALPHABET))
+#: Texts whose characters are counted at once.
+_TEXTS = 100
 _BEGINNINGS = (4, 5, 6)
 #: A telling feature occurs in so many toxic sample documents at least, with such log odds.
 _LEAST_DOCUMENTS, _LEAST_ODDS = 5, 2.0
@@ -74,54 +85,68 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 def _count_trigrams(batches):
     totals = np.zeros(_CLASSES**3, np.int64)
     for batch in batches:
-        for text in batch["text"].dropna():
-            codes = _class_codes(f"  {' '.join(_WORD.findall(text))} ".lower())
+        texts = batch["text"].dropna()
+        for start in range(0, len(texts), _TEXTS):
+            codes = _class_codes("".join(f"  {' '.join(_WORD.findall(t))} " for t in texts[start : start + _TEXTS]).lower())
             totals += np.bincount((codes[:-2] * _CLASSES + codes[1:-1]) * _CLASSES + codes[2:], minlength=len(totals))
+    totals[:: _CLASSES**2] = 0  # Two spaces in a row only part the texts.
     codes = np.flatnonzero(totals)
     yield pd.DataFrame({"code": codes, "n": totals[codes]})
 
 
 def _class_codes(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    letter = codes - 96
-    return np.where(codes == 32, 0, np.where((letter > 0) & (letter < 27), letter, 27))
+    return _CLASS_OF[np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), len(_CLASS_OF) - 1)]
 
 
 def restore(text: str, trigrams: np.ndarray) -> str:
     """``text`` in lower case with its disguised words spelled out."""
-    text = _SPACED.sub(lambda match: match[0].replace(" ", ""), text.lower())
+    text = _SPACED.sub(lambda match: decode(" ".join(match[0].split()), trigrams), text.lower())
     return _SUSPECT.sub(lambda match: decode(match[0], trigrams), text)
 
 
 def decode(token: str, trigrams: np.ndarray) -> str:
-    """The most probable word behind ``token``.
+    """The most probable word or words behind ``token``.
 
     Characters stand for themselves, for a look-alike, or for nothing if they
-    separate or repeat; exclamation marks at the end are none. The search keeps the best spelling for each pair of
-    last letters.
+    separate or repeat; exclamation marks at the end are none. A space parts
+    two words or stands for nothing. The search keeps the best spelling for
+    each pair of last letters, as its last letter and the spelling before it.
     """
-    tails: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for character in token.rstrip("!"):
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        letters = [(character, 0.0)] if character.isalpha() else [(x, _SWAP) for x in LOOK_ALIKES.get(character, "")]
+    token = _REPEATED.sub(r"\1\1\1", token.rstrip("!"))
+    look_alikes = _look_alikes(token)
+    tails: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ("", None))}
+    for character in token:
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
+        itself = character.isalpha() or character == " "
+        letters = [(character, 0.0)] if itself else [(x, _SWAP) for x in look_alikes.get(character, "")]
+        coded = [(letter, change, _class_code(letter)) for letter, change in letters]
+        dropped = 0.0 if character == " " else _DROP_LOOK_ALIKE if character in LOOK_ALIKES else _DROP
         for (before, last), (cost, word) in tails.items():
             steps = [
-                ((last, code), cost + change - trigrams[before, last, code], word + letter)
-                for letter, change in letters
-                for code in (_class_code(letter),)
+                ((last, code), cost + change - trigrams[before, last, code], (letter, word)) for letter, change, code in coded
             ]
-            if not character.isalpha() or word.endswith(character):
-                dropped = _DROP_LOOK_ALIKE if character in LOOK_ALIKES else _DROP
+            if not character.isalpha() or word[0] == character:
                 steps.append(((before, last), cost + dropped, word))
             for tail, total, spelled in steps:
                 if tail not in following or total < following[tail][0]:
                     following[tail] = (total, spelled)
         tails = following or tails
-    return min((cost - trigrams[before, last, 0], word) for (before, last), (cost, word) in tails.items())[1]
+    _, word = min(((cost - trigrams[before, last, 0], word) for (before, last), (cost, word) in tails.items()), key=lambda x: x[0])
+    letters = []
+    while word[1]:
+        letters.append(word[0])
+        word = word[1]
+    return "".join(reversed(letters))
+
+
+def _look_alikes(token: str) -> dict[str, str]:
+    """What signs may stand for in the script of the token's first Greek or Cyrillic letter, else in Latin."""
+    other = next((x for x in token if "Ͱ" <= x <= "ԯ"), "")
+    return LOOK_ALIKES if not other else GREEK_LOOK_ALIKES if other < "Ѐ" else CYRILLIC_LOOK_ALIKES
 
 
 def _class_code(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else 27
+    return int(_CLASS_OF[min(ord(letter), len(_CLASS_OF) - 1)])
 
 
 def features(words: set[str]) -> set[str]:

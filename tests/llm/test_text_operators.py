@@ -146,6 +146,24 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert 0 <= toxicity.score_documents(documents(spark, ["x"]), untrained).first()["score"] <= 1
 
 
+def test_spaced_long_and_other_scripts_are_restored(spark):
+    draw = random.Random(5)
+    words = "you are a man the idiot stupid garden light and what under идиот дурак сад свет ηλίθιος κήπος φως".split()
+    texts = [" ".join(draw.choices(words, k=40)) for _ in range(50)]
+    trigrams = toxicity.character_model(documents(spark, texts))
+    for disguised, plain in [
+        ("you are a s t u p i d man", "you are a stupid man"),
+        ("y o u i d i o t", "you idiot"),
+        ("the " + "i" * 50 + "diot", "the idiot"),
+        ("и-д-и-о-т", "идиот"),
+        ("иди0т", "идиот"),
+        ("дурааааак", "дурак"),
+        ("φφφ-ω-ς", "φως"),
+        ("a-b" * 30_000, None),
+    ]:
+        assert toxicity.restore(disguised, trigrams) == plain or plain is None
+
+
 def test_sparse_sites_are_shrunk_toward_the_rest(spark):
     rows = [("good", "a", 0.9)] * 200 + [("bad", "a", 0.1)] * 200 + [("new", "a", 0.1)]
     found = quality.site_posteriors(spark.createDataFrame(rows, "host string, section string, p double"))
