@@ -8,6 +8,12 @@ another name of the same gender and script, surnames become invented ones in
 their script, and addresses, hosts and secrets are drawn from a keyed hash.
 Where a hash decides, all distinct entities of the corpus are checked for
 collisions first, and the surrogates are made longer until none is left.
+
+A name is found after a form of address or from a common given name on. Each
+part of it is then replaced wherever it stands alone in the same text. Names
+that never occur in either way stay, as do names in other scripts than Latin
+and Cyrillic, names in capitals only, postal addresses, dates of birth, and
+national telephone numbers written without any separator.
 """
 
 from __future__ import annotations
@@ -21,10 +27,54 @@ from emporium.session import stored
 
 #: Common given names of one gender and script each; a surrogate comes from the same line.
 GIVEN_NAMES = [
-    ["Alice", "Barbara", "Catherine", "Elizabeth", "Emma", "Jennifer", "Julia", "Laura", "Margaret", "Sophie", "Susan"],
-    ["Andrew", "Charles", "Daniel", "David", "George", "James", "Michael", "Peter", "Richard", "Robert", "Thomas"],
-    ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна", "Юлия"],
-    ["Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
+    (
+        "Abigail Adriana Agnes Agnieszka Aisha Alejandra Alexandra Alice Alicia Alison Amanda Amelia Amy Amélie Ana "
+        "Andrea Angela Angelika Anita Anja Ann Anna Anne Annette Antonia Ashley Audrey Ava Barbara Beatrice Beatriz "
+        "Bernadette Bettina Beverly Birgit Brenda Brigitte Camille Carla Carmen Carol Carolina Caroline Carolyn "
+        "Catherine Cecilia Chantal Charlotte Cheryl Chiara Chloé Christina Christine Cindy Claire Clara Claudia "
+        "Cristina Cynthia Céline Daniela Danielle Deborah Debra Denise Diana Diane Donna Dorothy Edith Eleanor Elena "
+        "Elisabeth Elizabeth Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fernanda Fiona Frances Franziska "
+        "Françoise Gabriela Gabriele Gisela Giulia Gloria Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid "
+        "Irene Isabel Isabella Isabelle Jacqueline Jane Janet Janice Jasmin Jean Jennifer Jessica Joan Joanna "
+        "Josephine Joyce Juana Judith Judy Julia Julie Juliette Karen Karin Katarzyna Katherine Kathleen Kathryn "
+        "Katja Kelly Kimberly Laura Lauren Lena Leonie Linda Lisa Lucia Lucy Lucía Luisa Magdalena Manon Margaret "
+        "Margarita Maria Marie Marilyn Marion Marta Martha Martina Martine Mary María Megan Melanie Melissa Mia "
+        "Michelle Monica Monika Monique Mónica Nancy Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela "
+        "Patricia Paula Petra Pilar Priya Rachel Raquel Rebecca Renate Rita Rosa Rosemary Ruth Sabine Samantha Sandra "
+        "Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonia Sophia Sophie Stefanie Stephanie Susan Susanne "
+        "Sylvia Sylvie Tanja Teresa Theresa Ursula Valentina Valérie Vanessa Veronica Victoria Virginie Wendy Yolanda "
+        "Yvonne Zoe Zoé"
+    ).split(),
+    (
+        "Aaron Abdul Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre Alfred "
+        "Ali Andreas Andrew André Andrés Anthony Antoine Antonio Arthur Arturo Benjamin Bernard Bernd Bill Björn Bob "
+        "Brandon Brian Bruce Bruno Carl Carlos Charles Christian Christoph Christopher Craig Daniel Dave David Dennis "
+        "Diego Dieter Dietmar Dirk Donald Douglas Dylan Eduardo Edward Emmanuel Enrique Eric Erik Ernst Ethan Eugene "
+        "Felix Fernando Florian Francesco Francis Francisco Frank Franz François Fred Frederick Friedrich Fritz "
+        "Gabriel Gary Georg George Gerald Gerard Gerhard Giovanni Giuseppe Gonzalo Greg Gregory Guillaume Gérard "
+        "Günter Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry Herbert Hermann Horst Howard Hugo Ian "
+        "Ibrahim Isaac Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jeff Jeffrey Jeremy Jerry Jesse Jim "
+        "Joachim Joe Johann Johannes John Johnny Jonathan Jorge Joseph Joshua José João Juan Julien Justin Jürgen "
+        "Karl Keith Kenneth Kevin Klaus Kurt Larry Lars Laurent Lawrence Leonard Louis Luca Lucas Luigi Luis Lukas "
+        "Manfred Manuel Marc Marco Marcus Mario Mark Markus Martin Matthew Matthias Michael Michel Miguel Mike "
+        "Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah Olaf Oliver Olivier Oscar Otto Pablo Pascal Patrick "
+        "Paul Pedro Peter Philip Philippe Pierre Rafael Ralf Ralph Raymond Ricardo Richard Robert Roberto Roger "
+        "Roland Ronald Roy Russell Ryan Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steve Steven Stéphane "
+        "Sven Terry Theodore Thierry Thomas Thorsten Tim Timothy Tobias Todd Tom Tony Uwe Victor Vincent Walter "
+        "Werner William Wolfgang Xavier Yves Zachary Álvaro Ángel"
+    ).split(),
+    (
+        "Александра Алина Алла Анастасия Ангелина Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Диана "
+        "Екатерина Елена Елизавета Жанна Зинаида Зоя Инна Ирина Кристина Ксения Лариса Лидия Любовь Людмила Маргарита "
+        "Марина Мария Надежда Наталия Наталья Нина Оксана Олеся Ольга Полина Раиса Светлана София Софья Тамара "
+        "Татьяна Ульяна Юлия Яна"
+    ).split(),
+    (
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий "
+        "Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья "
+        "Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Руслан Святослав Семён Сергей "
+        "Станислав Степан Тимур Фёдор Юрий Яков Ярослав"
+    ).split(),
 ]
 #: Forms of address that a name follows; they stay, and with them the gender they tell.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra"]
@@ -34,18 +84,31 @@ SYLLABLES = {
     "cyrillic": "ба во га до за ки ла мо на по ра се ту фи ха че".split(),
 }
 
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
-_GIVEN = "|".join(name for line in GIVEN_NAMES for name in line)
+#: A capitalised word, with hyphens and apostrophes inside but without a possessive s.
+_NAME = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))*\p{Ll}"
+
+
+def _one_of(words: set[str]) -> str:
+    """A pattern for any of ``words`` that reads common beginnings once."""
+    rest = {first: {w[1:] for w in words if w[:1] == first} for first in sorted({w[0] for w in words if w})}
+    branches = "|".join(first + _one_of(ends) for first, ends in rest.items())
+    return f"(?:{branches}){'?' if '' in words else ''}" if branches else ""
+
+
+_GIVEN = _one_of({name for line in GIVEN_NAMES for name in line})
 #: Kinds of entities and their patterns; where two begin at one place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,})(?![\p{L}\p{N}])",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
+    r"|(?<!\d[.,/-])(?:\d{3}\.\d{3}\.\d{4}|\d{3} \d{3} \d{4}|0\d(?:[ .-]\d{2}){4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}))(?!\d)",
     "account": r"(?:[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?|\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "name": rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} )?{_NAME}|(?:{_GIVEN}) {_NAME})(?!\p{{L}})",
+    "name": rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} )?{_NAME}|{_GIVEN}(?: {_GIVEN}(?!\p{{L}})| \p{{Lu}}\.)* {_NAME})(?!\p{{L}})",
 }
 _ENTITY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
+#: A capitalised word, which may be part of a name found elsewhere in the text.
+_WORD = rf"(?<![\p{{L}}\p{{N}}_]){_NAME.replace('-', '')}(?!\p{{L}})"
 #: What tells a name from the other kinds, except for secrets and addresses with an @.
 _NAME_ONLY = r"^\p{Lu}[\p{L} .'’-]*$"
 #: Hex digits of a keyed hash that a first try uses; each further try adds two.
@@ -133,6 +196,8 @@ def _name(entity: Column, key: str, width: int) -> Column:
         for line in GIVEN_NAMES
         for i, name in enumerate(line)
     }
+    letters = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
+    turned = [line[n:] + line[:n] for line in letters for n in (1 + sum(map(ord, key)) % (len(line) - 1),)]
     known = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
 
     def word(part: Column) -> Column:
@@ -140,9 +205,23 @@ def _name(entity: Column, key: str, width: int) -> Column:
         syllables = F.when(part.rlike(r"\p{IsCyrillic}"), F.lit(SYLLABLES["cyrillic"])).otherwise(F.lit(SYLLABLES["latin"]))
         made = F.array_join(F.transform(digits, lambda digit: syllables[F.conv(digit, 16, 10).cast("int")]), "")
         title = F.regexp_replace(part, r"\.$", "").isin(TITLES)
-        return F.when(title, part).otherwise(F.coalesce(F.try_element_at(known, part), F.initcap(made)))
+        initial = F.translate(part, "".join(letters), "".join(turned))
+        return F.when(title, part).when(part.rlike(r"^\p{Lu}\.$"), initial).otherwise(F.coalesce(F.try_element_at(known, part), F.initcap(made)))
+
+    return F.array_join(F.transform(F.split(entity, " "), lambda x: F.array_join(F.transform(F.split(x, "-"), word), "-")), " ")
+
+
+def _replace_mentions(text: Column, names: Column, key: str, width: int) -> Column:
+    """``text`` with the words that are in ``names`` replaced as they are inside a name."""
+    made = F.transform(
+        F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)),
+        lambda word: F.when(F.array_contains(names, word), _name(word, key, width)).otherwise(word),
+    )
+    return _interleave(F.split(text, _WORD, -1), made)
+
 
-    return F.array_join(F.transform(F.split(entity, " "), word), " ")
+def _interleave(between: Column, made: Column) -> Column:
+    return F.array_join(F.zip_with(between, made, lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")
 
 
 def collision_free_width(docs: DataFrame, key: str, text_column: str = "text") -> int:
@@ -151,8 +230,9 @@ def collision_free_width(docs: DataFrame, key: str, text_column: str = "text") -
     found = docs.select(F.explode(entities(text_column)).alias("entity"))
     # Only these surrogates depend on the width; the others are one-to-one or as long as the entity.
     found = found.where(entity.contains("@") | entity.rlike(_NAME_ONLY))
-    # Spellings of one address in upper and lower case are one entity.
-    found = stored(found.select(F.when(entity.contains("@"), F.lower(entity)).otherwise(entity).alias("entity")).distinct())
+    # Spellings of one address in upper and lower case are one entity. Names are replaced part by part.
+    parts = F.when(entity.contains("@"), F.array(F.lower(entity))).otherwise(F.split(entity, "[ -]"))
+    found = stored(found.select(F.explode(parts).alias("entity")).distinct())
     for width in count(_FIRST_WIDTH, 2):
         made = found.groupBy(surrogate(entity, key, width).alias("made")).count()
         if made.where("count > 1").isEmpty():
@@ -163,11 +243,21 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> Da
     """``docs`` with every entity in ``text_column`` replaced; all else stays as it is.
 
     Texts without entities, empty and null ones are unchanged. Equal entities
-    have equal surrogates in all rows, distinct ones distinct surrogates.
+    have equal surrogates in all rows, distinct ones distinct surrogates. Parts
+    of a name are also replaced where they stand alone in the same text.
     """
     width = collision_free_width(docs, key, text_column)
     text = F.col(text_column)
     between = F.split(text, _ENTITY, -1)
-    made = F.transform(entities(text), lambda entity: surrogate(entity, key, width))
-    pieces = F.zip_with(between, made, lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))))
-    return docs.withColumn(text_column, F.when(text.rlike(_ENTITY), F.array_join(pieces, "")).otherwise(text))
+    found = entities(text)
+    made = F.transform(found, lambda entity: surrogate(entity, key, width))
+    parts = F.flatten(F.transform(F.filter(found, lambda x: x.rlike(_NAME_ONLY) & ~x.contains("@")), lambda x: F.split(x, "[ -]")))
+    names = F.array_distinct(F.filter(parts, lambda part: ~part.isin(TITLES)))
+    # As the variable of a function, the names are gathered once a text and not once a word.
+    rest = F.transform(
+        F.array(names),
+        lambda known: F.when(F.size(known) == 0, between).otherwise(
+            F.transform(between, lambda piece: _replace_mentions(piece, known, key, width))
+        ),
+    )[0]
+    return docs.withColumn(text_column, F.when(text.rlike(_ENTITY), _interleave(rest, made)).otherwise(text))

@@ -101,7 +101,7 @@ SURROGATE_KEY = "emporium"
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced, and the number of replacements."""
+    """Every document with its personal data replaced, and its number of entities, lone parts of names not counted."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     counted = docs.withColumn("n_entities", F.coalesce(F.size(privacy.entities("text")), F.lit(0)))
     return privacy.replace_entities(counted, SURROGATE_KEY)

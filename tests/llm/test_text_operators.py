@@ -296,3 +296,19 @@ def test_spellings_of_one_address_are_one_entity(spark):
     for row in privacy.replace_entities(documents(spark, texts), "k").collect():
         words = [w for w in row["text"].split() if "." in w]
         assert words[0] == words[1] and words[0] not in ("1.2.3.4", "8.8.8.8")
+
+
+def test_common_names_later_mentions_and_national_numbers_are_replaced(spark):
+    texts = [
+        "John Smith, William Brown and Maria Garcia came. Then Smith's car broke and Maria left Brown.",
+        "John F. Kennedy, Anna Maria Weber-Lang. Lang slept. Иван Петров ушёл, Петров устал.",
+        "Call 555.123.4567, 020 7946 0958, 01 23 45 67 89 or 555 123 4567.",
+        "Brown bread and Smith machines in 10.5 or 2020-01-02 and 1,010 2000 3000.",
+    ]
+    new = [r["text"] for r in privacy.replace_entities(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    names = "John Smith William Brown Maria Garcia Kennedy Anna Weber Lang Иван Петров".split()
+    for old in [*names, "555.123.4567", "020 7946 0958", "01 23 45 67 89", "555 123 4567"]:
+        assert not any(old in t for t in new[:3]), old
+    words = new[0].replace(",", "").split()
+    assert words[9] == f"{words[1]}'s" and words[13] == words[5] and words[15] == f"{words[3]}."
+    assert new[3] == texts[3]
