@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from emporium.llm import (
     bpe,
     embedding_dedup,
+    exact_dedup,
+    infilling,
     language,
     licenses,
     packing,
@@ -116,3 +118,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth one."""
     vectors = read(spark, folder, "embeddings")
     return topk.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, the document that stays of it, and the text's digest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    found = exact_dedup.exact_duplicates(docs.withColumn("text_sha256", digest))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in the middle, and digests of the result and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infilling.restore("output", "form").cast("binary"), 256).alias("restored_sha256"),
+    )
