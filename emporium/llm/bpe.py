@@ -23,6 +23,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ _LOOKAHEAD = 1024
 _COMPARED = 32
 _BYTES = [bytes([i]) for i in range(256)]
 _BORDER = re.compile(r"\S(?= \S)")
+#: White space too long for tiktoken's stack.
+_BLANKS = re.compile(r"\s{50000}")
 #: Pieces too long to be worth remembering.
 _LONG = re.compile(r".{64}", re.DOTALL).match
 
@@ -257,6 +260,12 @@ def encoder(rank_lines: bytes) -> Encoder:
     return Encoder(rank_lines)
 
 
+@lru_cache(maxsize=2)
+def library_encoding(rank_lines: bytes) -> tiktoken.Encoding:
+    """The same encoding by the tiktoken library, which is faster where only the number of tokens counts."""
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=parse_ranks(rank_lines), special_tokens={})
+
+
 @lru_cache(maxsize=2)
 def token_bytes(rank_lines: bytes) -> list[bytes]:
     """The tokens by id."""
@@ -280,10 +289,14 @@ def token_count(spark: SparkSession, text: Column | str, rank_lines: bytes) -> C
     """Number of tokens of each text; null and empty texts have none."""
     shared = spark.sparkContext.broadcast(rank_lines)
 
+    def count(part: str) -> int:
+        if _BLANKS.search(part):
+            return len(encoder(shared.value).encode(part))
+        return len(library_encoding(shared.value).encode_ordinary(part))
+
     @F.pandas_udf("long")
     def lengths(texts: pd.Series) -> pd.Series:
-        known = encoder(shared.value)
-        return pd.Series([len(known.encode(t)) for t in texts], dtype="int64")
+        return pd.Series([sum(map(count, cut(t or ""))) for t in texts], dtype="int64")
 
     return lengths(text)
 
