@@ -18,6 +18,8 @@ national telephone numbers written without any separator.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from hashlib import sha256
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +37,7 @@ GIVEN_NAMES = [
         "Cristina Cynthia Céline Daniela Danielle Deborah Debra Denise Diana Diane Donna Dorothy Edith Eleanor Elena "
         "Elisabeth Elizabeth Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fernanda Fiona Frances Franziska "
         "Françoise Gabriela Gabriele Gisela Giulia Gloria Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid "
-        "Irene Isabel Isabella Isabelle Jacqueline Jane Janet Janice Jasmin Jean Jennifer Jessica Joan Joanna "
+        "Irene Isabel Isabella Isabelle Jacqueline Jane Janet Janice Jasmin Jennifer Jessica Joan Joanna "
         "Josephine Joyce Juana Judith Judy Julia Julie Juliette Karen Karin Katarzyna Katherine Kathleen Kathryn "
         "Katja Kelly Kimberly Laura Lauren Lena Leonie Linda Lisa Lucia Lucy Lucía Luisa Magdalena Manon Margaret "
         "Margarita Maria Marie Marilyn Marion Marta Martha Martina Martine Mary María Megan Melanie Melissa Mia "
@@ -53,7 +55,7 @@ GIVEN_NAMES = [
         "Felix Fernando Florian Francesco Francis Francisco Frank Franz François Fred Frederick Friedrich Fritz "
         "Gabriel Gary Georg George Gerald Gerard Gerhard Giovanni Giuseppe Gonzalo Greg Gregory Guillaume Gérard "
         "Günter Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry Herbert Hermann Horst Howard Hugo Ian "
-        "Ibrahim Isaac Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jeff Jeffrey Jeremy Jerry Jesse Jim "
+        "Ibrahim Isaac Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jean Jeff Jeffrey Jeremy Jerry Jesse Jim "
         "Joachim Joe Johann Johannes John Johnny Jonathan Jorge Joseph Joshua José João Juan Julien Justin Jürgen "
         "Karl Keith Kenneth Kevin Klaus Kurt Larry Lars Laurent Lawrence Leonard Louis Luca Lucas Luigi Luis Lukas "
         "Manfred Manuel Marc Marco Marcus Mario Mark Markus Martin Matthew Matthias Michael Michel Miguel Mike "
@@ -76,6 +78,8 @@ GIVEN_NAMES = [
         "Станислав Степан Тимур Фёдор Юрий Яков Ярослав"
     ).split(),
 ]
+#: Initials of one script each.
+INITIALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 #: Forms of address that a name follows; they stay, and with them the gender they tell.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra"]
 #: Syllables of invented surnames, by script; the hash's hex digits choose among them.
@@ -147,7 +151,7 @@ def _email(entity: Column, key: str, width: int) -> Column:
 def _secret(entity: Column, key: str) -> Column:
     """Hex digits as many as the secret's, after a prefix that tells its kind."""
     prefix = F.regexp_extract(entity, r"^(AKIA|gh[a-z]_|sk-)", 1)
-    digest = F.repeat(_hash(entity, key, "secret"), 16)
+    digest = F.repeat(_hash(entity, key, "secret"), F.ceil(F.length(entity) / 64).cast("int"))
     drawn = F.concat(prefix, digest).substr(F.lit(1), F.length(entity))
     return F.when(F.upper(entity) == entity, F.upper(drawn)).otherwise(drawn)
 
@@ -189,15 +193,16 @@ def _number(entity: Column, key: str) -> Column:
     return F.concat(code, F.array_join(places, ""))
 
 
+def _exchanged(words: Iterable[str], key: str) -> dict[str, str]:
+    """Another one of ``words`` for each, the next in an order that only the key reveals."""
+    order = sorted(words, key=lambda word: sha256(f"{key}\0order\0{word}".encode()).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _name(entity: Column, key: str, width: int) -> Column:
     """Word by word, so that a surname alone and with a given name agree."""
-    given = {
-        name: line[(i + 1 + sum(map(ord, key)) % (len(line) - 1)) % len(line)]
-        for line in GIVEN_NAMES
-        for i, name in enumerate(line)
-    }
-    letters = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
-    turned = [line[n:] + line[:n] for line in letters for n in (1 + sum(map(ord, key)) % (len(line) - 1),)]
+    given = {name: other for line in GIVEN_NAMES for name, other in _exchanged(line, key).items()}
+    letters = {letter: other for line in INITIALS for letter, other in _exchanged(line, key).items()}
     known = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
 
     def word(part: Column) -> Column:
@@ -205,7 +210,7 @@ def _name(entity: Column, key: str, width: int) -> Column:
         syllables = F.when(part.rlike(r"\p{IsCyrillic}"), F.lit(SYLLABLES["cyrillic"])).otherwise(F.lit(SYLLABLES["latin"]))
         made = F.array_join(F.transform(digits, lambda digit: syllables[F.conv(digit, 16, 10).cast("int")]), "")
         title = F.regexp_replace(part, r"\.$", "").isin(TITLES)
-        initial = F.translate(part, "".join(letters), "".join(turned))
+        initial = F.translate(part, "".join(letters), "".join(letters.values()))
         return F.when(title, part).when(part.rlike(r"^\p{Lu}\.$"), initial).otherwise(F.coalesce(F.try_element_at(known, part), F.initcap(made)))
 
     return F.array_join(F.transform(F.split(entity, " "), lambda x: F.array_join(F.transform(F.split(x, "-"), word), "-")), " ")

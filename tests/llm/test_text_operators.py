@@ -92,6 +92,14 @@ def test_tokens_equal_the_public_tokenizer_and_decode_back(spark):
         assert row["decoded"] == (text or "")
 
 
+def test_counted_tokens_are_those_of_the_encoding(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    texts = [*ODD, "it's 12345 words\n\n  " * 100_000, " " * 1_000_000, "a" * 100_000]
+    docs = bpe.encode_documents(documents(spark, texts), ranks)
+    rows = docs.select(F.size("ids").alias("n"), bpe.token_count(spark, "text", ranks).alias("counted")).collect()
+    assert [r["counted"] for r in rows] == [r["n"] for r in rows]
+
+
 def test_long_texts_are_cut_where_a_piece_begins():
     text = "one two  three\n four, five's " * 50
     assert "".join(bpe.cut(text, 40)) == text
@@ -267,6 +275,19 @@ def test_short_notices_are_found(spark, notice, licence):
 # Personal data
 
 
+def test_long_secrets_keep_their_length_and_names_follow_the_key(spark):
+    secrets = ["0123456789abcdef" * 200, "7" * 2000, "AKIA" + "Q7" * 8]
+    docs = documents(spark, secrets).select("text", privacy.surrogate(F.col("text"), "k").alias("s"))
+    rows = docs.collect()
+    assert all(len(r["s"]) == len(r["text"]) and r["s"] != r["text"] for r in rows)
+    names = privacy.GIVEN_NAMES[1]
+    one, other = (privacy._exchanged(names, key) for key in ("k", "l"))
+    assert sorted(one.values()) == sorted(names) and all(a != b for a, b in one.items())
+    # One known pair must not tell the others: the step through the list differs from name to name.
+    steps = {(names.index(b) - names.index(a)) % len(names) for a, b in one.items()}
+    assert len(steps) > len(names) / 4 and one != other
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = [
         "Mail ann.34@mail7.example.com or +1 (017) 555-7713, card 4785380592391139, host 152.143.123.131.",
