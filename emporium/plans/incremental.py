@@ -60,14 +60,18 @@ MARTS = {
 
 
 def path_version(spark: SparkSession, path: str) -> str | None:
-    """Identity of a file or folder: total size, number of files and time of change; None if it is missing."""
+    """Identity of a file, or of all files below a folder: names, sizes and times of change; None if it is missing."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return None
-    summary = fs.getContentSummary(hadoop_path)
-    changed = fs.getFileStatus(hadoop_path).getModificationTime()
-    return f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}"
+    status = fs.getFileStatus(hadoop_path)
+    if not status.isDirectory():
+        return f"{path}|{status.getLen()}|{status.getModificationTime()}"
+    # Object stores keep no time for folders. Spark lists the files in parallel and reads none of them.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return f"{path}|{files.agg(F.count(F.lit(1)), F.sum(each)).first()}"
 
 
 def _digest(*parts: str | None) -> str:

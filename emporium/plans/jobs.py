@@ -7,19 +7,25 @@ that scheduled runs over the same snapshot are reproducible.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import history, sampling
 from emporium.operators.merge import merge_upsert
 from emporium.plans import (
+    accounts,
     approximate,
     audits,
     forecast,
     identity,
     incremental,
     marts,
+    prices,
+    propensity,
     quality,
+    recommendations,
     reports,
     segments,
 )
@@ -310,6 +316,43 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.product_demand_forecast(r.dim_products, r.fct_orders, r.fct_order_items, PINNED_AS_OF)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought in the same order, for every product."""
+    lines = Sources(spark, source_dir).order_items
+    return recommendations.products_bought_together(relations(spark, source_dir).raw_products, lines)
+
+
+def price_paid_against_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the list price of the time, to find sales charged too low or too high."""
+    lines, orders = Sources(spark, source_dir).order_items, relations(spark, source_dir).raw_orders
+    return prices.price_paid_against_list_price(lines, orders, product_price_history(spark, source_dir))
+
+
+PROPENSITY_AT = datetime(2025, 12, 9)
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that a customer orders within 30 days, to choose whom to contact."""
+    r = relations(spark, source_dir)
+    return propensity.purchase_propensity(r.raw_customers, r.raw_orders, PROPENSITY_AT)
+
+
+def consolidate_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the accounts of one person or household and move their orders to the master customer.
+
+    Stores ``consolidated.customers``, ``consolidated.account_masters`` and
+    ``consolidated.orders``, and returns the customers.
+    """
+    r = relations(spark, source_dir)
+    customers = stored(r.raw_customers)
+    masters = materialize_table(
+        accounts.account_masters(identity.customer_identity_clusters(customers)), "consolidated.account_masters"
+    )
+    orders = materialize_table(accounts.orders_of_masters(r.raw_orders, masters), "consolidated.orders")
+    merged = accounts.with_lifetime_value(accounts.master_customers(customers, masters), orders)
+    return materialize_table(merged, "consolidated.customers")
+
+
 # Audits ----------------------------------------------------------------------------------
 
 

@@ -15,8 +15,14 @@ from emporium.streaming.upsert import ChangeLog
 
 
 def state_dir(spark: SparkSession, source_dir: str, base: str, batch: str) -> str:
-    """The lasting folder for the changes streamed on top of one extract; a new extract starts anew."""
-    identity = f"{path_version(spark, source_path(source_dir, base))}|{source_path(source_dir, batch)}"
+    """The lasting folder for the changes streamed on top of one extract.
+
+    A new extract starts anew, and so does a batch that is a single file and was
+    replaced. A batch that is a folder goes on with the files added to it.
+    """
+    path = source_path(source_dir, batch)
+    changes = path if is_folder(spark, path) else path_version(spark, path)
+    identity = f"{path_version(spark, source_path(source_dir, base))}|{changes}"
     return f"{state_root(spark)}/streams/{batch}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
 

@@ -159,7 +159,7 @@ def test_forecast_matches_least_squares(spark):
         "total_item_amount", F.col("price_at_purchase") * F.col("quantity"))
     dims = spark.createDataFrame([("a",), ("b",), ("c",)], "product_id string")
     got = {r.product_id: r for r in forecast.product_demand_forecast(
-        dims, fo, fi, as_of, history_days=days, horizon_days=5).collect()}
+        dims, fo, fi, as_of, horizon_days=5).collect()}
     for pid, series in (("a", [2 + t for t in range(days)]), ("b", [4 if t in (3, 7) else 0 for t in range(days)])):
         slope, intercept = np.polyfit(np.arange(days), np.array(series, dtype=float), 1)
         expected = max(0.0, sum(intercept + slope * t for t in range(days, days + 5)))

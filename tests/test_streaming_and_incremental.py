@@ -62,6 +62,19 @@ def test_stream_resumes_over_a_batch_of_several_files(spark, sf001):
     assert log.changes().count() == collected == s.order_updates.count()
 
 
+def test_a_replaced_batch_file_is_read_again(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    shutil.copy2(source_path(sf001, "customer_orders"), folder)
+    batch = pq.read_table(source_path(sf001, "order_updates"))
+    half = batch.num_rows // 2
+    for part in (batch.slice(0, half), batch.slice(half)):
+        pq.write_table(part, source_path(folder, "order_updates"))
+        s = Sources(spark, folder)
+        for _ in range(2):  # a restart over an unchanged file applies nothing twice
+            found = changes.streamed(spark, folder, "customer_orders", "order_updates")
+            assert _rows(found) == _rows(merge_upsert(s.orders, s.order_updates))
+
+
 def test_a_late_file_with_an_old_time_is_read(spark):
     folder, state = (tempfile.mkdtemp(prefix="emporium-test-", dir="/tmp") for _ in range(2))
     log = changes.ChangeLog(spark, spark.range(1).schema, state)
