@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.merge import merge_upsert
 from emporium.plans import quality
+from emporium.plans.descriptions import DESCRIPTIONS
 from emporium.plans.warehouse import (
     RAW_TABLES,
     Relations,
@@ -33,7 +35,13 @@ from emporium.plans.warehouse import (
     stored_relations,
     unsold_products_view_sql,
 )
-from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view, table_property
+from emporium.sources.catalog import (
+    materialize_table,
+    materialize_tables,
+    materialize_view,
+    table_property,
+    with_comments,
+)
 from emporium.sources.tables import Sources, source_path
 
 INPUTS, CHECKED = "emporium.inputs", "emporium.checked"
@@ -78,6 +86,19 @@ def _digest(*parts: str | None) -> str:
     return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:16]
 
 
+def input_versions(
+    spark: SparkSession, source_dir: str, batch_dir: str | None = None, with_batches: bool = True
+) -> dict[str, str]:
+    """For each table, a digest that changes exactly when something it is built from does."""
+    versions = {}
+    for relation, (base, batch) in EXTRACTS.items():
+        change = path_version(spark, source_path(batch_dir or source_dir, batch)) if batch and with_batches else None
+        versions[relation] = _digest(path_version(spark, source_path(source_dir, base)), change)
+    for layer in (MODELED, MARTS):
+        versions |= {table: _digest(*[versions[i] for i in inputs]) for table, inputs in layer.items()}
+    return versions
+
+
 def bring_up_to_date(
     spark: SparkSession,
     source_dir: str,
@@ -85,11 +106,15 @@ def bring_up_to_date(
     as_of: datetime | str | None,
     batch_dir: str | None = None,
     rebuild: bool = False,
+    with_batches: bool = True,
+    gate: Callable[[dict[str, DataFrame]], bool] | None = None,
 ) -> tuple[Relations, dict[str, str]]:
     """Store every table whose inputs changed (all with ``rebuild``); return the relations and their versions.
 
     ``batch_dir`` holds the change batches, by default ``source_dir``; missing
-    batches are left out.
+    batches are left out, and all of them without ``with_batches``. ``gate``
+    sees the stored dimensions and facts before any mart is touched. If it
+    returns False, the marts stay as they are and get no version.
     """
     extracts, batches = Sources(spark, source_dir), Sources(spark, batch_dir or source_dir)
     versions: dict[str, str] = {}
@@ -99,13 +124,18 @@ def bring_up_to_date(
         return rebuild or table_property(spark, table, INPUTS) != version
 
     def store(built: dict[str, tuple[DataFrame, str]]) -> None:
-        materialize_tables({k: (df, table, {INPUTS: versions[k]}) for k, (df, table) in built.items()})
+        materialize_tables(
+            {
+                k: (with_comments(df, DESCRIPTIONS[k]), table, {INPUTS: versions[k]})
+                for k, (df, table) in built.items()
+            }
+        )
 
     raw = {}
     for relation, (base, batch) in EXTRACTS.items():
         table = names.raw(RAW_TABLES[relation])
         identity = path_version(spark, source_path(source_dir, base))
-        change = batch and path_version(spark, source_path(batch_dir or source_dir, batch))
+        change = path_version(spark, source_path(batch_dir or source_dir, batch)) if batch and with_batches else None
         if outdated(relation, table, _digest(identity, change)):
             if batch is None:
                 rows = load_raw_order_items(extracts.order_items)
@@ -124,12 +154,15 @@ def bring_up_to_date(
         (MARTS, lambda r: mart_layer(r, as_of), names.analytics),
     ]
     for layer, build, name_of in layers:
+        if layer is MARTS and gate and not gate(stored):
+            break
         built = build(stored)
         stale = [k for k, of in layer.items() if outdated(k, name_of(k), _digest(*[versions[i] for i in of]))]
         store({k: (built[k], name_of(k)) for k in stale})
         stored |= {k: spark.table(name_of(k)) for k in layer}
     items, products = names.modeled(spark, "fct_order_items"), names.modeled(spark, "dim_products")
-    materialize_view(spark, names.analytics("unsold_products"), unsold_products_view_sql(products, items, as_of))
+    view = unsold_products_view_sql(products, items, as_of)
+    materialize_view(spark, names.analytics("unsold_products"), view, DESCRIPTIONS["unsold_products"])
     versions["unsold_products"] = _digest(versions["dim_products"], versions["fct_order_items"], str(as_of))
     return stored_relations(spark, names), versions
 
@@ -162,3 +195,29 @@ def incremental_refresh(
     names = names or TableNames()
     stored, versions = bring_up_to_date(spark, source_dir, names, as_of, batch_dir)
     return quality.table_report(stored, refresh_report(spark, stored, versions, names))
+
+
+def gated_refresh(
+    spark: SparkSession, source_dir: str, names: TableNames | None = None, as_of: datetime | str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse, but stop before the marts when a check on the dimensions or facts fails.
+
+    After a stop, the stored marts keep their last good rows. The results of
+    the checks that ran are stored as ``refresh_checks`` beside the marts.
+    Returns for each relation ``table_name, row_count, refreshed,
+    failed_checks``; the last is null where no check ran.
+    """
+    names = names or TableNames()
+    table = names.analytics("refresh_checks")
+
+    def sound(star: dict[str, DataFrame]) -> bool:
+        report = materialize_table(quality.star_report(Relations(**star)), table)
+        return report.where(~F.col("passed")).isEmpty()
+
+    stored, versions = bring_up_to_date(spark, source_dir, names, as_of, rebuild=True, gate=sound)
+    checks = spark.table(table)
+    if set(MARTS) <= set(versions):
+        checks = materialize_table(checks.unionByName(quality.mart_report(stored)), table)
+    failed = checks.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    counts = quality.row_counts(stored).withColumn("refreshed", F.col("table_name").isin(*versions))
+    return counts.join(failed, "table_name", "left").select("table_name", "row_count", "refreshed", "failed_checks")

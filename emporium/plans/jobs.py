@@ -18,6 +18,7 @@ from emporium.plans import (
     accounts,
     approximate,
     audits,
+    dictionary,
     forecast,
     identity,
     incremental,
@@ -26,7 +27,9 @@ from emporium.plans import (
     propensity,
     quality,
     recommendations,
+    report_history,
     reports,
+    run_changes,
     segments,
 )
 from emporium.plans.warehouse import (
@@ -40,8 +43,8 @@ from emporium.plans.warehouse import (
 )
 from emporium.schemas import SOURCE_SCHEMAS
 from emporium.sources.catalog import materialize_table, materialize_tables, materialize_view
-from emporium.session import stored
-from emporium.sources import reload
+from emporium.session import state_root, stored
+from emporium.sources import reload, runs
 from emporium.sources.tables import Sources
 from emporium.streaming import changes
 
@@ -192,12 +195,17 @@ def refresh_warehouse(
     source_dir: str,
     names: TableNames = NAMES,
     as_of: str | None = PINNED_AS_OF,
+    stop_on_failed_checks: bool = False,
 ) -> DataFrame:
     """Merge, model, build marts, check, store the report; return the per-table summary.
 
     Every step fully replaces its tables from the same inputs, so a rerun
-    after a stop at any point converges to the same stored tables.
+    after a stop at any point converges to the same stored tables. With
+    ``stop_on_failed_checks``, the marts keep their last good rows when a check
+    on the dimensions or facts fails; see ``incremental.gated_refresh``.
     """
+    if stop_on_failed_checks:
+        return incremental.gated_refresh(spark, source_dir, names, as_of)
     stored, versions = incremental.bring_up_to_date(spark, source_dir, names, as_of, rebuild=True)
     return quality.table_report(stored, incremental.refresh_report(spark, stored, versions, names))
 
@@ -207,6 +215,40 @@ def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataF
     return incremental.incremental_refresh(spark, source_dir, NAMES, PINNED_AS_OF)
 
 
+def gated_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse built from the extracts alone with the change batches, stopping before the marts if a check fails."""
+    names = TableNames("gated_raw", "gated_analytics", "gated")
+    spark.sql("CREATE DATABASE IF NOT EXISTS gated")
+    incremental.bring_up_to_date(spark, source_dir, names, PINNED_AS_OF, with_batches=False)
+    return refresh_warehouse(spark, source_dir, names, stop_on_failed_checks=True)
+
+
+NIGHTS = [datetime(2026, 1, day) for day in range(1, 9)]
+
+
+def quality_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the nightly runs of a week and return their quality reports from the history."""
+    history = report_history.ReportHistory(spark, f"{state_root(spark)}/quality_report_history")
+    report_history.replay(Sources(spark, source_dir), NIGHTS, history, PINNED_AS_OF)
+    return history.reports().where(F.col("run_time").isin(*[F.lit(night).cast("timestamp_ntz") for night in NIGHTS]))
+
+
+def warehouse_run_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a run from the extracts alone and one with the change batches; return every row that differs between them."""
+    kept = runs.Runs(spark, f"{state_root(spark)}/warehouse_runs")
+    earlier, later = (
+        run_changes.publish_run(spark, source_dir, kept, PINNED_AS_OF, with_batches) for with_batches in (False, True)
+    )
+    kept.expire(keep=2)
+    return run_changes.changed_rows(earlier, later)
+
+
+def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the published warehouse with its type, its description and how well it is filled."""
+    published, _ = incremental.bring_up_to_date(spark, source_dir, NAMES, PINNED_AS_OF)
+    return dictionary.data_dictionary(published)
+
+
 def reload_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop, recreate with declared types and reload the four source tables in database ``source``."""
     s = Sources(spark, source_dir)

@@ -246,16 +246,40 @@ def quality_report_for(r: Relations, tables: set[str]) -> DataFrame:
     return union_all(parts) if parts else r.dim_customers.sparkSession.createDataFrame([], REPORT_SCHEMA)
 
 
-def table_report(relations: Relations, report: DataFrame) -> DataFrame:
-    """Rows and failed checks per published relation (eleven rows), in one job."""
-    counts = union_all(
+STAR = ("dim_customers", "dim_products", "fct_orders", "fct_order_items")
+
+
+def star_report(r: Relations) -> DataFrame:
+    """Report rows of all checks on the dimensions and facts; reads no mart."""
+    return _part_of_report(r, on_star=True)
+
+
+def mart_report(r: Relations) -> DataFrame:
+    """Report rows of all checks that ``star_report`` leaves out."""
+    return _part_of_report(r, on_star=False)
+
+
+def _part_of_report(r: Relations, on_star: bool) -> DataFrame:
+    parts = [run_column_checks(getattr(r, spec.table_name), spec) for spec in DECLARED_CHECKS
+             if (spec.table_name in STAR) == on_star]
+    parts += [CUSTOM_CHECKS[name](r) for name, inputs in CUSTOM_CHECK_INPUTS.items() if (set(inputs) <= set(STAR)) == on_star]
+    return union_all(parts)
+
+
+def row_counts(relations: Relations) -> DataFrame:
+    """``table_name, row_count`` of each relation."""
+    return union_all(
         [
             df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             for name, df in relations.items()
         ]
     )
+
+
+def table_report(relations: Relations, report: DataFrame) -> DataFrame:
+    """Rows and failed checks per published relation (eleven rows), in one job."""
     failed = report.where(~F.col("passed")).groupBy("table_name").agg(F.count(F.lit(1)).alias("failed_checks"))
-    return counts.join(failed, "table_name", "left").select(
+    return row_counts(relations).join(failed, "table_name", "left").select(
         "table_name",
         F.col("row_count").cast("bigint"),
         F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint").alias("failed_checks"),
