@@ -8,6 +8,7 @@ that scheduled runs over the same snapshot are reproducible.
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from emporium.plans import (
     identity,
     incremental,
     marts,
+    nightly,
     prices,
     propensity,
     quality,
@@ -233,6 +235,16 @@ def quality_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.reports().where(F.col("run_time").isin(*[F.lit(night).cast("timestamp_ntz") for night in NIGHTS]))
 
 
+def nightly_mart_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep raw tables and marts current through a week of nightly changes; return what each night changed in the marts.
+
+    The tables are kept for these inputs, so a later call goes on after the last complete night.
+    """
+    inputs = sorted(incremental.input_versions(spark, source_dir).values())
+    kept = f"{state_root(spark)}/nightly-{sha256(''.join(inputs).encode()).hexdigest()[:16]}"
+    return nightly.run_nights(spark, Sources(spark, source_dir), NIGHTS, kept)
+
+
 def warehouse_run_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish a run from the extracts alone and one with the change batches; return every row that differs between them."""
     kept = runs.Runs(spark, f"{state_root(spark)}/warehouse_runs")
