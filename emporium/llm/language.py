@@ -8,11 +8,11 @@ a penalty. The document's language is the one that covers most letters.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ UNKNOWN = "und"
 RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 _BUCKETS = 1 << 15
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _SLICE_CHARS = 1 << 20
 #: A language admits a script that holds at least this share of its letters.
 _SCRIPT_SHARE = 0.01

@@ -115,7 +115,7 @@ def test_language_spans_follow_a_switch(spark):
     russian = "дом и сад и другая вещь о которой они думали"
     docs = documents(spark, [english, german, russian, None, "no label"], lang=["en", "de", "ru", "en", None])
     model = language.fit(docs)
-    texts = [f"{english}. {german} {german}", "Сад", "123 !!", None, "", "漢字", german]
+    texts = [f"{english}. {german} {german}", "Сад", "123 ½ ①²", None, "", "漢字", german]
     rows = language.identify_documents(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in rows[:5]] == ["de", "ru", "und", "und", "und"]
     assert [s["lang"] for s in rows[0]["spans"]] == ["en", "de"]
