@@ -272,6 +272,72 @@ def test_short_notices_are_found(spark, notice, licence):
     assert licenses.scan(documents(spark, [notice])).first()["licenses"] == [licence]
 
 
+GNU_HEADER = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+    "License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later "
+    "version.\n\nIt is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of FITNESS FOR A PARTICULAR PURPOSE. See the GNU {}General Public License for more details.\n\nYou should have "
+    "received a copy of the GNU {}General Public License along with this program; if not, write to the Foundation."
+)
+BSD_2 = (
+    "Copyright (c) 2020, Somebody\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+    " * modification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must "
+    "retain the above copyright notice, this list.\n2. Redistributions in binary form must reproduce the above copyright notice."
+)
+FEE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+NOTICES = [
+    (GNU_HEADER.format(";", "", ";", "2", "", ""), ["GPL-2.0-or-later"]),
+    (GNU_HEADER.format(":", "", ",", "3", "", ""), ["GPL-3.0-or-later"]),
+    (GNU_HEADER.format(";", "Lesser ", ";", "2.1", "Lesser ", "Lesser "), ["LGPL-2.1-or-later"]),
+    (GNU_HEADER.format(":", "Affero ", ",", "3", "Affero ", "Affero "), ["AGPL-3.0-or-later"]),
+    ("Under version 2 of the GNU General Public License.", ["GPL-2.0"]),
+    ("Under version 2 or later of the GPL.", ["GPL-2.0-or-later"]),
+    ("GPLv2+", ["GPL-2.0-or-later"]),
+    (BSD_2, ["BSD-2-Clause"]),
+    (f"{BSD_2}\n3. Names may not... may be used to endorse or promote products derived from this software.", ["BSD-3-Clause"]),
+    (f"{FEE}, provided that the above copyright notice appears in all copies.", ["ISC"]),
+    (f"{FEE}.", ["0BSD"]),
+    (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely.",
+        ["Zlib"],
+    ),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("Available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"]),
+    ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file', ["Apache-2.0"]),
+    ("Licensed under MIT/Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("Copyright 2020 Somebody. All rights reserved.", ["Proprietary"]),
+    ("Die Lizenz mit der Apache 2.0 mit uns und mit BSD.", ["Apache-2.0"]),
+]
+
+
+def test_headers_and_notices_are_named_exactly(spark):
+    found = licenses.scan(documents(spark, [notice for notice, _ in NOTICES])).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [licences for _, licences in NOTICES]
+
+
+def test_spdx_lines_are_named_exactly(spark):
+    names = (
+        "MIT Apache-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later "
+        "LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later BSD-2-Clause BSD-3-Clause ISC MPL-2.0 EPL-1.0 "
+        "EPL-2.0 CC0-1.0 Unlicense Zlib BSL-1.0 0BSD WTFPL Artistic-2.0 CDDL-1.0 EUPL-1.2 MS-PL"
+    ).split()
+    lines = [f"// SPDX-License-Identifier: {name}\nimport os\n" for name in names]
+    lines += [f"# SPDX-License-Identifier: {a} OR {b}\n" for a, b in combinations(names[:1] + names[3:4] + names[14:16], 2)]
+    want = [{name} for name in names] + [{a, b} for a, b in combinations(names[:1] + names[3:4] + names[14:16], 2)]
+    assert [set(r["licenses"]) for r in licenses.scan(documents(spark, lines)).orderBy("doc_id").collect()] == want
+
+
+def test_identifiers_follow_the_text(spark):
+    text = "Under the BSD 3-Clause, the MIT License and GPLv3. All rights reserved. In the public domain; Apache 2.0"
+    found = documents(spark, [text]).select(licenses.sentence_ids("text").alias("ids")).first()["ids"]
+    assert found == ["bsd-3-name", "mit-name", "gpl", "version-3.0", "all-rights", "public-domain", "apache-2-name"]
+
+
 # Personal data
 
 
