@@ -137,11 +137,18 @@ def score_documents(
     empty. Columns of these names are replaced; all rows and other columns
     stay.
     """
+    return pool_evidence(docs, text_log_odds("text", model), host, section)
+
+
+def pool_evidence(
+    docs: DataFrame, log_odds: Column, host: Column | str = "source", section: Column | str = "lang"
+) -> DataFrame:
+    """As ``score_documents``, from log odds that are known already; ``docs`` needs no texts then."""
     docs = docs.drop("quality_score", "keep")
     host = F.col(host) if isinstance(host, str) else host
     section = F.col(section) if isinstance(section, str) else section
     own = F.struct(
-        text_log_odds("text", model).alias("log_odds"),
+        log_odds.alias("log_odds"),
         F.coalesce(host.cast("string"), F.lit("")).alias("host"),
         F.coalesce(section.cast("string"), F.lit("")).alias("section"),
     )

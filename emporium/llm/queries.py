@@ -82,7 +82,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by its text and by the source and language section it stands in."""
     docs = read(spark, folder, "documents")
     model = quality.fit(docs, read(spark, folder, "labels"))
-    return quality.score_documents(docs, model).select("doc_id", "quality_score", "keep")
+    # Each text is read once; only its log odds are grouped and joined.
+    rated = stored(docs.select("doc_id", "source", "lang", quality.text_log_odds("text", model).alias("log_odds")))
+    return quality.pool_evidence(rated, F.col("log_odds")).select("doc_id", "quality_score", "keep")
 
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
