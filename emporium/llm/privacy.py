@@ -4,14 +4,16 @@ An entity found in a text gets a replacement that depends on a secret key and
 the entity alone, so the same person or number has the same surrogate in all
 documents. Numbers keep their format: their digits go through a keyed Feistel
 network, which maps distinct numbers to distinct numbers. Given names move to
-another name of the same gender and script, surnames become invented ones in
-their script, and addresses, hosts and secrets are drawn from a keyed hash.
+another name of the same gender and script (those that both genders bear to
+another of that kind), surnames become invented ones in their script, and
+addresses, hosts and secrets are drawn from a keyed hash.
 Where a hash decides, all distinct entities of the corpus are checked for
 collisions first, and the surrogates are made longer until none is left.
 
 A name is found after a form of address or from a common given name on. Each
 part of it is then replaced wherever it stands alone in the same text. Names
-that never occur in either way stay, as do names in other scripts than Latin
+that never occur in either way stay, as do places called by a given name (San
+Francisco Bay, Victoria Falls), names in other scripts than Latin
 and Cyrillic, names in capitals only, postal addresses, dates of birth, and
 national telephone numbers written without any separator.
 """
@@ -31,15 +33,15 @@ from emporium.session import stored
 GIVEN_NAMES = [
     (
         "Abigail Adriana Agnes Agnieszka Aisha Alejandra Alexandra Alice Alicia Alison Amanda Amelia Amy Amélie Ana "
-        "Andrea Angela Angelika Anita Anja Ann Anna Anne Annette Antonia Ashley Audrey Ava Barbara Beatrice Beatriz "
-        "Bernadette Bettina Beverly Birgit Brenda Brigitte Camille Carla Carmen Carol Carolina Caroline Carolyn "
+        "Angela Angelika Anita Anja Ann Anna Anne Annette Antonia Ashley Audrey Ava Barbara Beatrice Beatriz "
+        "Bernadette Bettina Beverly Birgit Brenda Brigitte Carla Carmen Carol Carolina Caroline Carolyn "
         "Catherine Cecilia Chantal Charlotte Cheryl Chiara Chloé Christina Christine Cindy Claire Clara Claudia "
         "Cristina Cynthia Céline Daniela Danielle Deborah Debra Denise Diana Diane Donna Dorothy Edith Eleanor Elena "
         "Elisabeth Elizabeth Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fernanda Fiona Frances Franziska "
         "Françoise Gabriela Gabriele Gisela Giulia Gloria Hannah Heather Heidi Heike Helen Helena Helga Hélène Ingrid "
         "Irene Isabel Isabella Isabelle Jacqueline Jane Janet Janice Jasmin Jennifer Jessica Joan Joanna "
         "Josephine Joyce Juana Judith Judy Julia Julie Juliette Karen Karin Katarzyna Katherine Kathleen Kathryn "
-        "Katja Kelly Kimberly Laura Lauren Lena Leonie Linda Lisa Lucia Lucy Lucía Luisa Magdalena Manon Margaret "
+        "Katja Kimberly Laura Lauren Lena Leonie Linda Lisa Lucia Lucy Lucía Luisa Magdalena Manon Margaret "
         "Margarita Maria Marie Marilyn Marion Marta Martha Martina Martine Mary María Megan Melanie Melissa Mia "
         "Michelle Monica Monika Monique Mónica Nancy Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela "
         "Patricia Paula Petra Pilar Priya Rachel Raquel Rebecca Renate Rita Rosa Rosemary Ruth Sabine Samantha Sandra "
@@ -48,21 +50,21 @@ GIVEN_NAMES = [
         "Yvonne Zoe Zoé"
     ).split(),
     (
-        "Aaron Abdul Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre Alfred "
+        "Aaron Abdul Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alexander Alexandre Alfred "
         "Ali Andreas Andrew André Andrés Anthony Antoine Antonio Arthur Arturo Benjamin Bernard Bernd Bill Björn Bob "
         "Brandon Brian Bruce Bruno Carl Carlos Charles Christian Christoph Christopher Craig Daniel Dave David Dennis "
         "Diego Dieter Dietmar Dirk Donald Douglas Dylan Eduardo Edward Emmanuel Enrique Eric Erik Ernst Ethan Eugene "
         "Felix Fernando Florian Francesco Francis Francisco Frank Franz François Fred Frederick Friedrich Fritz "
         "Gabriel Gary Georg George Gerald Gerard Gerhard Giovanni Giuseppe Gonzalo Greg Gregory Guillaume Gérard "
         "Günter Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry Herbert Hermann Horst Howard Hugo Ian "
-        "Ibrahim Isaac Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jean Jeff Jeffrey Jeremy Jerry Jesse Jim "
+        "Ibrahim Isaac Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jeff Jeffrey Jeremy Jerry Jesse Jim "
         "Joachim Joe Johann Johannes John Johnny Jonathan Jorge Joseph Joshua José João Juan Julien Justin Jürgen "
         "Karl Keith Kenneth Kevin Klaus Kurt Larry Lars Laurent Lawrence Leonard Louis Luca Lucas Luigi Luis Lukas "
         "Manfred Manuel Marc Marco Marcus Mario Mark Markus Martin Matthew Matthias Michael Michel Miguel Mike "
         "Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah Olaf Oliver Olivier Oscar Otto Pablo Pascal Patrick "
         "Paul Pedro Peter Philip Philippe Pierre Rafael Ralf Ralph Raymond Ricardo Richard Robert Roberto Roger "
         "Roland Ronald Roy Russell Ryan Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steve Steven Stéphane "
-        "Sven Terry Theodore Thierry Thomas Thorsten Tim Timothy Tobias Todd Tom Tony Uwe Victor Vincent Walter "
+        "Sven Theodore Thierry Thomas Thorsten Tim Timothy Tobias Todd Tom Tony Uwe Victor Vincent Walter "
         "Werner William Wolfgang Xavier Yves Zachary Álvaro Ángel"
     ).split(),
     (
@@ -77,11 +79,22 @@ GIVEN_NAMES = [
         "Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Руслан Святослав Семён Сергей "
         "Станислав Степан Тимур Фёдор Юрий Яков Ярослав"
     ).split(),
+    # Both genders bear these, so that a surrogate fits any form of address.
+    (
+        "Alex Alexis Andrea Camille Casey Chris Claude Dominique Jamie Jean Jordan Kelly Kerry Kim Leslie Lynn Maxime Morgan "
+        "Nikita Robin Sam Sasha Shannon Stacy Taylor Terry Tracy"
+    ).split(),
 ]
 #: Initials of one script each.
 INITIALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 #: Forms of address that a name follows; they stay, and with them the gender they tell.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra"]
+#: Words that make a place of the given name after or before them.
+PLACE_BEFORE = "San Santa Santo São Saint St. Lake Mount Port Fort Cape".split()
+PLACE_AFTER = (
+    "Airport Avenue Bay Beach Boulevard City College County Creek Falls Harbour Harbor Hornets Hospital Island Islands "
+    "Peninsula Railway River Road Square Station Street University Valley"
+).split()
 #: Syllables of invented surnames, by script; the hash's hex digits choose among them.
 SYLLABLES = {
     "latin": "ba do fe gi ka lo ma ne pi ra so tu va we yo zi".split(),
@@ -100,6 +113,12 @@ def _one_of(words: set[str]) -> str:
 
 
 _GIVEN = _one_of({name for line in GIVEN_NAMES for name in line})
+_NO_PLACE = rf"(?=\p{{Lu}})(?<!(?:{'|'.join(PLACE_BEFORE).replace('.', '[.]')}) )"
+#: A given name, perhaps a double one, then more of them or initials, then a surname.
+_PERSON = (
+    rf"{_NO_PLACE}{_GIVEN}(?:-\p{{L}}+)?(?: {_GIVEN}(?!\p{{L}})| \p{{Lu}}\.)*"
+    rf" (?!(?:{'|'.join(PLACE_AFTER)})(?!\p{{L}})){_NAME}"
+)
 #: Kinds of entities and their patterns; where two begin at one place, the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -108,7 +127,7 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
     r"|(?<!\d[.,/-])(?:\d{3}\.\d{3}\.\d{4}|\d{3} \d{3} \d{4}|0\d(?:[ .-]\d{2}){4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}))(?!\d)",
     "account": r"(?:[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?|\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "name": rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} )?{_NAME}|{_GIVEN}(?: {_GIVEN}(?!\p{{L}})| \p{{Lu}}\.)* {_NAME})(?!\p{{L}})",
+    "name": rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME} )?{_NAME}|{_PERSON})(?!\p{{L}})",
 }
 _ENTITY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
 #: A capitalised word, which may be part of a name found elsewhere in the text.
@@ -206,12 +225,16 @@ def _name(entity: Column, key: str, width: int) -> Column:
     known = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
 
     def word(part: Column) -> Column:
-        digits = F.filter(F.split(F.substring(_hash(part, key, "name"), 1, width), ""), lambda c: c != "")
+        # The second half of a double name may be in lower case, and stays so.
+        small = part.rlike(r"^\p{Ll}")
+        proper = F.when(small, F.initcap(part)).otherwise(part)
+        digits = F.filter(F.split(F.substring(_hash(proper, key, "name"), 1, width), ""), lambda c: c != "")
         syllables = F.when(part.rlike(r"\p{IsCyrillic}"), F.lit(SYLLABLES["cyrillic"])).otherwise(F.lit(SYLLABLES["latin"]))
         made = F.array_join(F.transform(digits, lambda digit: syllables[F.conv(digit, 16, 10).cast("int")]), "")
         title = F.regexp_replace(part, r"\.$", "").isin(TITLES)
         initial = F.translate(part, "".join(letters), "".join(letters.values()))
-        return F.when(title, part).when(part.rlike(r"^\p{Lu}\.$"), initial).otherwise(F.coalesce(F.try_element_at(known, part), F.initcap(made)))
+        other = F.coalesce(F.try_element_at(known, proper), F.initcap(made))
+        return F.when(title, part).when(part.rlike(r"^\p{Lu}\.$"), initial).when(small, F.lower(other)).otherwise(other)
 
     return F.array_join(F.transform(F.split(entity, " "), lambda x: F.array_join(F.transform(F.split(x, "-"), word), "-")), " ")
 

@@ -186,6 +186,36 @@ def test_quality_keeps_every_row_and_column(spark):
     assert scored.where("quality_score is null or not quality_score between 0 and 1").count() == 0
 
 
+def test_site_evidence_matches_a_plain_version(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, f"h{h}", f"s{h}{s}", float(draw.normal(h - 1, 1))) for i, (h, s) in enumerate(draw.integers(0, 4, (400, 2)))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, log_odds double")
+    found = {r["doc_id"]: r["quality_score"] for r in quality.pool_evidence(docs, F.col("log_odds")).collect()}
+
+    p = 1 / (1 + np.exp(-np.array([r[3] for r in rows])))
+
+    def groups(column):
+        return {name: p[[r[column] == name for r in rows]] for name in {r[column] for r in rows}}
+
+    def strength(of):
+        sizes, means = (np.array([f(g) for g in of.values()]) for f in (len, np.mean))
+        within = sum(((g - g.mean()) ** 2).sum() for g in of.values()) / (len(p) - len(of))
+        between = (sizes * (means - p.mean()) ** 2).sum() - (len(of) - 1) * within
+        spread = between / (len(p) - (sizes**2).sum() / len(p))
+        return min(max(within / max(spread, 1e-9), 1), 1e6)
+
+    def logit(x):
+        return np.log(x / (1 - x))
+
+    hosts, sections = groups(1), groups(2)
+    of_host, of_section = strength(hosts), strength(sections)
+    host = {name: (g.sum() + of_host * p.mean()) / (len(g) + of_host) for name, g in hosts.items()}
+    for i, h, s, own in rows:
+        site = (sections[s].sum() + of_section * host[h]) / (len(sections[s]) + of_section)
+        total = own + quality.SITE_WEIGHT * (logit(site) - logit(p.mean()))
+        assert found[i] == pytest.approx(1 / (1 + np.exp(-total)), abs=1e-9)
+
+
 # Packing
 
 
@@ -399,3 +429,19 @@ def test_common_names_later_mentions_and_national_numbers_are_replaced(spark):
     words = new[0].replace(",", "").split()
     assert words[9] == f"{words[1]}'s" and words[13] == words[5] and words[15] == f"{words[3]}."
     assert new[3] == texts[3]
+
+
+def test_double_names_are_replaced_and_places_stay(spark):
+    texts = [
+        "Mr Jean-luc Picard met Anne-marie Dupont and Jean-Luc Godard. Picard left.",
+        "San Francisco Bay, Victoria Falls, the Charlotte Hornets and St. John River.",
+    ]
+    new = [r["text"] for r in privacy.replace_entities(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert new[1] == texts[1]
+    words = new[0].replace(".", "").split()
+    first, second = words[1].split("-")
+    # Jean is a name of men and women, and so is what stands for it.
+    assert first in privacy.GIVEN_NAMES[-1] and second.islower() and words[7] == f"{first}-{second.capitalize()}"
+    assert words[4].split("-")[0] in privacy.GIVEN_NAMES[0] and words[9] == words[2]
+    for old in ("Jean", "Picard", "Anne", "marie", "Dupont", "Godard", "Luc"):
+        assert old not in new[0]
