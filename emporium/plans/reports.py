@@ -250,11 +250,12 @@ def country_category_revenue(
     )
     categories = dim_products.select("product_id", "category")
     joined = per_order_product.join(order_country, "order_id").join(categories, "product_id")
-    return joined.groupBy("country", "category").agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("buyers"),
+    # An order has one customer, so that counting groups level by level counts distinct orders and buyers.
+    sums = [F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("units").cast("bigint").alias("units")]
+    per_order = joined.groupBy("country", "category", "customer_id", "order_id").agg(*sums)
+    per_buyer = per_order.groupBy("country", "category", "customer_id").agg(*sums, F.count(F.lit(1)).alias("orders"))
+    return per_buyer.groupBy("country", "category").agg(
+        *sums, F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("buyers")
     )
 
 
