@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from emporium.operators.merge import reduce_mostly_unique
+from emporium.plans import marts
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -10,6 +11,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lines(spark, rows: int = 100):
+    return spark.range(rows).selectExpr(
+        "concat('l', id) AS order_item_id", "concat('o', id div 3) AS order_id", "concat('p', id % 7) AS product_id",
+        "1L AS quantity", "cast(2 AS decimal(10,2)) AS price_at_purchase", "cast(2 AS decimal(20,2)) AS total_item_amount",
+        "timestamp_ntz'2025-01-01 00:00:00' AS updated_at",
+    )
+
+
 def test_rows_with_unique_keys_are_not_shuffled(spark):
     rows = spark.range(2_000_000).selectExpr("if(id = 5, '4', cast(id AS string)) AS id", "id AS version", "id AS updated_at")
     reduced = reduce_mostly_unique(rows)
@@ -21,3 +30,9 @@ def test_rows_with_unique_keys_are_not_shuffled(spark):
 def test_rows_without_a_key_all_stay(spark):
     rows = spark.sql("SELECT * FROM VALUES (null, 1), (null, 1), ('a', 1), ('a', 2) AS t(id, updated_at)")
     assert sorted(map(str, map(tuple, reduce_mostly_unique(rows).collect()))) == ["('a', 2)", "(None, 1)", "(None, 1)"]
+
+
+def test_amounts_are_not_shuffled_by_order(spark):
+    """Counting a product's orders moves ids alone."""
+    exchanged = [line for line in plan(marts.product_sales_stats(lines(spark))).splitlines() if "order_id" in line and "partial_sum" in line]
+    assert not exchanged
