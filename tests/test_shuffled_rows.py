@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from emporium.operators.merge import reduce_mostly_unique
-from emporium.plans import marts
+from emporium.plans import marts, propensity
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -36,3 +36,10 @@ def test_amounts_are_not_shuffled_by_order(spark):
     """Counting a product's orders moves ids alone."""
     exchanged = [line for line in plan(marts.product_sales_stats(lines(spark))).splitlines() if "order_id" in line and "partial_sum" in line]
     assert not exchanged
+
+
+def test_like_customers_are_counted_before_they_meet(spark):
+    past = spark.range(1000).selectExpr(*[f"cast(id % 3 AS double) AS {name}" for name in propensity.FEATURES], "id % 2 = 0 AS ordered")
+    found = propensity.counted(past)
+    assert "Coalesce" not in plan(found)
+    assert found.rdd.getNumPartitions() == 1 and found.count() == 6
