@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from emporium.operators.merge import reduce_mostly_unique
-from emporium.plans import marts, propensity
+from emporium.plans import marts, propensity, recommendations
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -43,3 +43,11 @@ def test_like_customers_are_counted_before_they_meet(spark):
     found = propensity.counted(past)
     assert "Coalesce" not in plan(found)
     assert found.rdd.getNumPartitions() == 1 and found.count() == 6
+
+
+def test_pairs_of_products_are_pairs_of_numbers(spark):
+    catalogue = spark.sql("SELECT * FROM VALUES ('b'), ('a'), ('c') AS t(id)")
+    bought = spark.sql("SELECT * FROM VALUES ('o', 'c'), ('o', 'a'), ('o', 'b') AS t(order_id, product_id)")
+    numbered, names = recommendations.baskets(catalogue, bought)
+    assert dict(numbered.dtypes)["product_id"] == "bigint"
+    assert [r["name"] for r in names.orderBy("product_id").collect()] == ["a", "b", "c"]
