@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from emporium.operators.merge import reduce_mostly_unique
-from emporium.plans import marts, propensity, recommendations
+from emporium.plans import marts, propensity, recommendations, reports
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -11,6 +13,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as they are for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def lines(spark, rows: int = 100):
     return spark.range(rows).selectExpr(
         "concat('l', id) AS order_item_id", "concat('o', id div 3) AS order_id", "concat('p', id % 7) AS product_id",
@@ -51,3 +61,12 @@ def test_pairs_of_products_are_pairs_of_numbers(spark):
     numbered, names = recommendations.baskets(catalogue, bought)
     assert dict(numbered.dtypes)["product_id"] == "bigint"
     assert [r["name"] for r in names.orderBy("product_id").collect()] == ["a", "b", "c"]
+
+
+def test_lines_are_shuffled_by_product_and_by_order_alone(spark, no_broadcast):
+    orders = spark.range(30).selectExpr("concat('o', id) AS order_id", "'c' AS customer_id")
+    customers = spark.sql("SELECT 'c' AS customer_id, 'X' AS country")
+    products = spark.range(7).selectExpr("concat('p', id) AS product_id", "'Toys' AS category")
+    found = reports.country_category_revenue(lines(spark, 90), orders, customers, products)
+    assert not [line for line in plan(found).splitlines() if "hashpartitioning(order_id" in line and "product_id" in line]
+    assert [tuple(map(str, r)) for r in found.collect()] == [("X", "Toys", "180.00", "90", "30", "1")]
