@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from emporium.operators.merge import reduce_mostly_unique
@@ -70,3 +72,12 @@ def test_lines_are_shuffled_by_product_and_by_order_alone(spark, no_broadcast):
     found = reports.country_category_revenue(lines(spark, 90), orders, customers, products)
     assert not [line for line in plan(found).splitlines() if "hashpartitioning(order_id" in line and "product_id" in line]
     assert [tuple(map(str, r)) for r in found.collect()] == [("X", "Toys", "180.00", "90", "30", "1")]
+
+
+def test_rows_stored_meanwhile_are_removed(spark):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    with stored_meanwhile(spark) as store:
+        assert store(spark.range(5)).count() == 5
+        assert set(os.listdir(folder)) > before
+    assert set(os.listdir(folder)) == before
