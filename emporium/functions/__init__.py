@@ -2,6 +2,7 @@
 
 from emporium.functions.columns import (
     calendar_days,
+    compact_id,
     exact_mean,
     full_match,
     month_start,
@@ -11,6 +12,7 @@ from emporium.functions.columns import (
 
 __all__ = [
     "calendar_days",
+    "compact_id",
     "exact_mean",
     "full_match",
     "month_start",

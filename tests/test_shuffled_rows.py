@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from emporium.functions import compact_id
+from emporium.operators.checks import run_column_checks
 from emporium.operators.merge import reduce_mostly_unique
-from emporium.plans import marts, propensity, recommendations, reports
+from emporium.plans import marts, propensity, quality, recommendations, reports
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -81,3 +84,20 @@ def test_rows_stored_meanwhile_are_removed(spark):
         assert store(spark.range(5)).count() == 5
         assert set(os.listdir(folder)) > before
     assert set(os.listdir(folder)) == before
+
+
+def test_ids_are_counted_by_their_bytes(spark):
+    """Every text keeps a value of its own, whatever it looks like (made-up ids)."""
+    uuid = "0b5c1f0e-7d1a-4c55-9a44-0123456789ab"
+    texts = [uuid, uuid.upper(), uuid.replace("-", ""), uuid + "\n", uuid[:-1] + "g", " " + uuid, "ff", "", "é", uuid, None]
+    packed = spark.createDataFrame([(t,) for t in texts], "id string").select("id", compact_id("id").alias("packed"))
+    assert packed.distinct().count() == packed.select("packed").distinct().count() == 10
+    assert packed.where(packed.id == uuid).selectExpr("length(packed)").distinct().collect() == [(17,)]
+    assert packed.where("id is null and packed is null").count() == 1
+
+
+def test_ids_are_shuffled_by_their_bytes(spark, no_broadcast):
+    spec = next(s for s in quality.DECLARED_CHECKS if s.table_name == "fct_order_items")
+    for df in (run_column_checks(lines(spark), spec), marts.product_sales_stats(lines(spark))):
+        assert "hashpartitioning(" in plan(df)
+        assert not re.search(r"hashpartitioning\((product_id#\d+, )?(order_item_id|order_id)#", plan(df))
