@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions import compact_id
 from emporium.operators.checks import union_all
 from emporium.plans.warehouse import Relations
 
@@ -19,6 +20,8 @@ def column_entries(df: DataFrame, table: str) -> list[DataFrame]:
     for position, field in enumerate(df.schema, 1):
         value = F.col(f"`{field.name}`")
         is_double = field.dataType.typeName() == "double"
+        if field.dataType.typeName() == "string":
+            value = compact_id(value)
         # Doubles are only counted, as different sums of the same amounts can differ in their last digit.
         values = df.groupBy((value.isNull() if is_double else value).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
         absent = F.col("value") if is_double else F.col("value").isNull()

@@ -10,7 +10,7 @@ import pytest
 from emporium.functions import compact_id
 from emporium.operators.checks import run_column_checks
 from emporium.operators.merge import reduce_mostly_unique
-from emporium.plans import marts, propensity, quality, recommendations, reports
+from emporium.plans import dictionary, marts, propensity, quality, recommendations, reports
 from emporium.session import checkpoint_dir, stored_meanwhile
 
 
@@ -98,6 +98,7 @@ def test_ids_are_counted_by_their_bytes(spark):
 
 def test_ids_are_shuffled_by_their_bytes(spark, no_broadcast):
     spec = next(s for s in quality.DECLARED_CHECKS if s.table_name == "fct_order_items")
-    for df in (run_column_checks(lines(spark), spec), marts.product_sales_stats(lines(spark))):
+    (entry,) = dictionary.column_entries(lines(spark).select("order_id"), "lines")
+    for df in (run_column_checks(lines(spark), spec), marts.product_sales_stats(lines(spark)), entry):
         assert "hashpartitioning(" in plan(df)
         assert not re.search(r"hashpartitioning\((product_id#\d+, )?(order_item_id|order_id)#", plan(df))
